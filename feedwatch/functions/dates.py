@@ -60,13 +60,17 @@ def business_days_between(last, as_of) -> Column:
     Empty ranges (last after as_of, or only a weekend) count zero weekdays and
     give -1.
     """
+    last = _col(last)
     span = weekday_index(F.date_add(_col(as_of), 1)) - weekday_index(last)
-    return (F.greatest(span, F.lit(0)) - 1).cast("int")
+    # greatest() skips nulls, so a missing date is handled explicitly.
+    return F.when(last.isNotNull(), F.greatest(span, F.lit(0)) - 1).cast("int")
 
 
 def weekdays_strictly_between(a, b) -> Column:
     """Monday-to-Friday dates d with a < d < b (0 when there are none)."""
-    return F.greatest(weekday_index(b) - weekday_index(F.date_add(_col(a), 1)), F.lit(0)).cast("int")
+    a, b = _col(a), _col(b)
+    span = weekday_index(b) - weekday_index(F.date_add(a, 1))
+    return F.when(a.isNotNull() & b.isNotNull(), F.greatest(span, F.lit(0))).cast("int")
 
 
 def is_weekday(d) -> Column:

@@ -32,6 +32,7 @@ def scan_delivery_csv(spark: SparkSession, path: str, rename: dict[str, str] | N
     schema = _renamed_schema(schemas.DELIVERIES, rename)
     df = (spark.read.schema(schema)
           .option("header", True).option("encoding", "UTF-8")
+          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
           .option("dateFormat", DATE_FORMAT).option("timestampNTZFormat", TIMESTAMP_FORMAT)
           .option("mode", "FAILFAST")
           .csv(path))
@@ -41,9 +42,14 @@ def scan_delivery_csv(spark: SparkSession, path: str, rename: dict[str, str] | N
 
 
 def sink_delivery_csv(deliveries: DataFrame, path: str) -> None:
-    """Write deliveries as CSV with a header per file, replacing the folder's contents."""
+    """Write deliveries as CSV with a header per file, replacing the folder's contents.
+
+    Spark's CSV writer trims values by default; trimming is switched off so
+    ids with trailing spaces survive the round trip.
+    """
     (deliveries.write.mode("overwrite")
      .option("header", True).option("encoding", "UTF-8")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("dateFormat", DATE_FORMAT).option("timestampNTZFormat", TIMESTAMP_FORMAT)
      .csv(path))
 
