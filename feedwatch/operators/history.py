@@ -64,7 +64,8 @@ def late_by_day(deliveries: DataFrame, exemptions: DataFrame | None, start: dt.d
             .agg(F.count(F.lit(1)).alias("pairs"),
                  F.count_if("_late").alias("late_pairs"),
                  F.sum(F.when(F.col("_late"), overdue)).cast("long").alias("overdue_sum"),
-                 F.max(F.when(F.col("_late"), overdue)).alias("max_overdue")))
+                 F.max(F.when(F.col("_late"), overdue)).alias("max_overdue"),
+                 F.max("last_file_date").alias("last_seen")))
 
 
 def roster_row_counts(roster: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from feedwatch import schemas
 from feedwatch.operators import curation, dispatch as dsp, freshness as fr, history, ingest, quality
-from feedwatch.operators import reminders as rm, resume, volume
+from feedwatch.operators import cadence, reminders as rm, resume, risk, volume
 from feedwatch.operators.transport import RuleTransport
 from feedwatch.plans import daily
 from feedwatch.policy import Policy
@@ -242,6 +242,19 @@ def delivery_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return volume.delivery_gaps(T.deliveries(spark, folder), 3)
 
 
+def expected_next_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Cadence and expected next file of every roster distributor that has delivered."""
+    roster_deliveries = T.deliveries(spark, folder).join(fr.roster_ids(T.roster(spark, folder)), "distributor_id",
+                                                         "left_semi")
+    return cadence.expected_next_delivery(roster_deliveries, AS_OF, 3)
+
+
+def late_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Train on weekly history and score the week after the run date."""
+    roster, deliveries, exemptions = _inputs(spark, folder)
+    return risk.late_risk(roster, deliveries, exemptions, T.dispatch_log(spark, folder), AS_OF)
+
+
 # --- history replay -------------------------------------------------------------------------
 
 def sla_history_by_day(spark: SparkSession, folder: str) -> DataFrame:
