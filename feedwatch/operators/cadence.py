@@ -11,11 +11,17 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwatch.functions import dates as D
-from feedwatch.operators.volume import delivery_dates
+from feedwatch.operators.volume import consecutive, date_sets
+
+
+def _lower_median(sorted_values: Column) -> Column:
+    """Element at position ceil(n/2) of a sorted array; null for an empty array."""
+    n = F.size(sorted_values)
+    return F.when(n > 0, F.element_at(sorted_values, F.ceil(n / 2).cast("int")))
 
 
 def expected_next_delivery(deliveries: DataFrame, as_of: dt.date, sla_days: int = 3,
@@ -27,17 +33,16 @@ def expected_next_delivery(deliveries: DataFrame, as_of: dt.date, sla_days: int
     usual cadence would only bring the next file after the SLA deadline, and
     'on_track' otherwise. Future-dated files (after as_of) are ignored.
     """
-    dates = delivery_dates(deliveries).where(F.col("file_date") <= F.lit(as_of))
-    w = Window.partitionBy("distributor_id").orderBy("file_date")
-    steps = dates.withColumn("_prev", F.lag("file_date").over(w)).withColumn(
-        "_step", D.weekday_index("file_date") - D.weekday_index("_prev"))
-    median = "percentile_disc(0.5) WITHIN GROUP (ORDER BY {})"
-    per_id = steps.groupBy("distributor_id").agg(
-        F.max("file_date").alias("last_file_date"),
-        F.count(F.lit(1)).alias("delivery_days"),
-        F.expr(median.format("CASE WHEN file_date >= date'{0}' AND _step > 0 THEN _step END"
-                             .format(as_of - dt.timedelta(days=lookback_days)))).alias("_recent"),
-        F.expr(median.format("CASE WHEN _step > 0 THEN _step END")).alias("_all"))
+    recent_from = as_of - dt.timedelta(days=lookback_days)
+    sets = date_sets(deliveries.where(F.col("file_date") <= F.lit(as_of)), ["distributor_id"])
+    pairs = consecutive()
+    step = lambda p: D.weekday_index(p["next"]) - D.weekday_index(p["start"])
+    all_steps = F.array_sort(F.filter(F.transform(pairs, step), lambda x: x > 0))
+    recent_steps = F.array_sort(F.filter(
+        F.transform(F.filter(pairs, lambda p: p["next"] >= F.lit(recent_from)), step), lambda x: x > 0))
+    per_id = sets.select(
+        "distributor_id", F.array_max("dates").alias("last_file_date"), F.size("dates").cast("long").alias("delivery_days"),
+        _lower_median(recent_steps).alias("_recent"), _lower_median(all_steps).alias("_all"))
     cadence = F.greatest(F.coalesce(F.col("_recent"), F.col("_all"), F.lit(1)), F.lit(1)).cast("int")
     last = F.col("last_file_date")
     next_date = D.weekday_at(D.weekday_index(last) + F.col("cadence_business_days"))

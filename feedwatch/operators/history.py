@@ -13,10 +13,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwatch.functions import dates as D
+from feedwatch.operators.volume import consecutive, date_sets
 
 
 def weekday_dates(start: dt.date, end: dt.date) -> list[dt.date]:
@@ -34,16 +35,14 @@ def run_dates(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
 def pair_days(deliveries: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """(distributor_id, tax_id, as_of, last_file_date) for every weekday as_of in [start, end]
     on which the pair has delivered at least once (file_date <= as_of)."""
-    daily = (deliveries.where(F.col("distributor_id").isNotNull() & F.col("file_date").isNotNull()
-                              & (F.col("file_date") <= F.lit(end)))
-             .select("distributor_id", "tax_id", "file_date").distinct())
-    w = Window.partitionBy("distributor_id", "tax_id").orderBy("file_date")
-    intervals = daily.withColumn("_next", F.lead("file_date").over(w))
-    lo = F.greatest(F.col("file_date"), F.lit(start))
-    hi = F.least(F.coalesce(F.date_sub("_next", 1), F.lit(end)), F.lit(end))
+    dated = deliveries.where(F.col("file_date") <= F.lit(end))
+    intervals = date_sets(dated, ["distributor_id", "tax_id"]).select(
+        "distributor_id", "tax_id", F.explode(consecutive()).alias("_iv"))
+    f, nxt = F.col("_iv.start"), F.col("_iv.next")
+    lo = F.greatest(f, F.lit(start))
+    hi = F.least(F.coalesce(F.date_sub(nxt, 1), F.lit(end)), F.lit(end))
     covered = intervals.where(lo <= hi).select(
-        "distributor_id", "tax_id", F.col("file_date").alias("last_file_date"),
-        F.explode(F.sequence(lo, hi)).alias("as_of"))
+        "distributor_id", "tax_id", f.alias("last_file_date"), F.explode(F.sequence(lo, hi)).alias("as_of"))
     return covered.where(D.is_weekday("as_of"))
 
 

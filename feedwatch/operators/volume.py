@@ -8,7 +8,7 @@ per distinct value rather than every row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwatch.functions import dates as D
@@ -65,17 +65,30 @@ def delivery_dates(deliveries: DataFrame) -> DataFrame:
     return _dated(deliveries).select("distributor_id", "file_date").distinct()
 
 
-def delivery_gaps(deliveries: DataFrame, sla_days: int = 3) -> DataFrame:
-    """Gaps between consecutive delivery dates that skip at least sla_days business days.
+def date_sets(deliveries: DataFrame, keys: list[str], name: str = "dates") -> DataFrame:
+    """Per key, the sorted array of its distinct file dates.
 
-    The window runs over distinct dates per distributor, bounded by the
-    calendar span rather than by the number of files.
+    The set is built with a partial aggregate, so a distributor holding a
+    large share of the rows is reduced per map task, and its size is bounded
+    by the number of calendar days, not by the number of files. One shuffle
+    replaces a distinct followed by a window.
     """
-    w = Window.partitionBy("distributor_id").orderBy("file_date")
-    pairs = delivery_dates(deliveries).select(
-        "distributor_id", F.col("file_date").alias("gap_start"), F.lead("file_date").over(w).alias("gap_end"))
+    return _dated(deliveries).groupBy(*keys).agg(F.array_sort(F.collect_set("file_date")).alias(name))
+
+
+def consecutive(dates: str = "dates") -> Column:
+    """Array of (start, next) structs for consecutive elements; next is null for the last one."""
+    arr = F.col(dates)
+    return F.transform(arr, lambda d, i: F.struct(d.alias("start"), F.get(arr, i + 1).alias("next")))
+
+
+def delivery_gaps(deliveries: DataFrame, sla_days: int = 3) -> DataFrame:
+    """Gaps between consecutive delivery dates that skip at least sla_days business days."""
+    pairs = date_sets(deliveries, ["distributor_id"]).select(
+        "distributor_id", F.explode(consecutive()).alias("_p"))
+    gaps = pairs.select("distributor_id", F.col("_p.start").alias("gap_start"), F.col("_p.next").alias("gap_end"))
     missing = D.weekdays_strictly_between(F.col("gap_start"), F.col("gap_end"))
-    return pairs.where(F.col("gap_end").isNotNull()).withColumn("missing_business_days", missing) \
+    return gaps.where(F.col("gap_end").isNotNull()).withColumn("missing_business_days", missing) \
         .where(F.col("missing_business_days") >= sla_days)
 
 
