@@ -37,23 +37,26 @@ def committed_version(spark: SparkSession, root: str) -> int | None:
     return row[0] if row else None
 
 
-def read_state(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    version = committed_version(spark, root)
+def read_state(spark: SparkSession, root: str, schema: T.StructType, version: int | None = -1) -> DataFrame:
+    """The committed state (or the given version of it); empty when nothing is committed."""
+    if version == -1:
+        version = committed_version(spark, root)
     if version is None:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{root}/state/version={version}")
 
 
-def read_ledger(spark: SparkSession, root: str) -> DataFrame:
-    version = committed_version(spark, root)
+def read_ledger(spark: SparkSession, root: str, version: int | None = -1) -> DataFrame:
+    if version == -1:
+        version = committed_version(spark, root)
     if version is None:
         return spark.createDataFrame([], LEDGER_SCHEMA)
     return spark.read.schema(LEDGER_SCHEMA).parquet(f"{root}/ledger/version={version}")
 
 
-def commit(spark: SparkSession, root: str, state: DataFrame, ledger: DataFrame) -> int:
+def commit(spark: SparkSession, root: str, state: DataFrame, ledger: DataFrame, previous: int | None) -> int:
     """Write a new version of the state, then its ledger (the commit marker)."""
-    version = (committed_version(spark, root) or 0) + 1
+    version = (previous or 0) + 1
     state.write.mode("overwrite").parquet(f"{root}/state/version={version}")
     ledger.distinct().write.mode("overwrite").parquet(f"{root}/ledger/version={version}")
     return version
@@ -74,7 +77,8 @@ def merge_rollup_batch(root: str, deliveries: DataFrame, roster: DataFrame) -> i
     or None when there was nothing new to merge.
     """
     spark = deliveries.sparkSession
-    merged_days = read_ledger(spark, root)
+    current = committed_version(spark, root)
+    merged_days = read_ledger(spark, root, current)
     batch = deliveries.withColumn("batch", F.date_format(F.to_date("loaded_at"), "yyyy-MM-dd"))
     fresh = batch.join(merged_days, "batch", "left_anti")
     new_days = fresh.select("batch").distinct()
@@ -84,9 +88,9 @@ def merge_rollup_batch(root: str, deliveries: DataFrame, roster: DataFrame) -> i
         F.max("invoice_date").alias("last_invoice_date"), F.max("file_date").alias("last_file_date"),
         F.sum("row_count").cast("long").alias("total_rows"))
     partial = partial.join(roster_ids(roster), "distributor_id", "left_semi")
-    stored = read_state(spark, root, schemas.ROLLUP)
+    stored = read_state(spark, root, schemas.ROLLUP, current)
     state = _combine_rollup(stored.unionByName(partial)).select(*ROLLUP_COLUMNS)
-    return commit(spark, root, state, merged_days.unionByName(new_days))
+    return commit(spark, root, state, merged_days.unionByName(new_days), current)
 
 
 def _resent_candidates(rows: DataFrame) -> DataFrame:
@@ -116,12 +120,13 @@ def merge_resent_batch(root: str, deliveries: DataFrame, batch_name: str) -> int
     ``keyless_rows``). A batch name already in the ledger is skipped.
     """
     spark = deliveries.sparkSession
-    ledger = read_ledger(spark, root)
+    current = committed_version(spark, root)
+    ledger = read_ledger(spark, root, current)
     if not ledger.where(F.col("batch") == batch_name).isEmpty():
         return None
     keyed = deliveries.where(F.col("distributor_id").isNotNull() & F.col("file_name").isNotNull()) \
         .withColumn("versions", F.lit(1).cast("long"))
-    stored = read_state(spark, root, RESENT_SCHEMA)
+    stored = read_state(spark, root, RESENT_SCHEMA, current)
     state = _resent_candidates(stored.unionByName(keyed.select(*RESENT_COLUMNS)))
     new_ledger = ledger.unionByName(spark.range(1).select(F.lit(batch_name).alias("batch")))
-    return commit(spark, root, state, new_ledger)
+    return commit(spark, root, state, new_ledger, current)

@@ -37,6 +37,7 @@ PREVIOUS_RUN = dt.date(2024, 12, 20)
 REMIND_FROM = dt.date(2024, 12, 1)
 REMIND_TO = dt.date(2024, 12, 31)
 SKIP_IDS = ("D00000101", "D00000104")
+INCREMENTAL_SPLIT = dt.date(2024, 12, 1)
 
 
 def _inputs(spark: SparkSession, folder: str):
@@ -359,15 +360,12 @@ def latest_resent_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_rollup_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge load days in two steps (earlier days first), then re-run the last step."""
+    """Merge load days before December 2024, then the later days, then re-run the last step."""
     root = new_work_dir(spark, "rollup_merge")
     deliveries = T.deliveries(spark, folder)
     roster = T.roster(spark, folder)
     load_day = F.to_date("loaded_at")
-    middle = deliveries.agg(F.percentile_approx(F.unix_date(load_day), 0.5)).first()[0]
-    if middle is not None:
-        cut = dt.date(1970, 1, 1) + dt.timedelta(days=int(middle))
-        curation.merge_rollup_batch(root, deliveries.where(load_day <= F.lit(cut)), roster)
+    curation.merge_rollup_batch(root, deliveries.where(load_day < F.lit(INCREMENTAL_SPLIT)), roster)
     curation.merge_rollup_batch(root, deliveries, roster)
     curation.merge_rollup_batch(root, deliveries, roster)
     return curation.read_state(spark, root, schemas.ROLLUP)
