@@ -126,5 +126,36 @@ def late_set_changes(roster: DataFrame, deliveries: DataFrame, exemptions: DataF
     return per_id.select("distributor_id", change.alias("change"), F.col("days_overdue_now").cast("int"))
 
 
+def sla_breach_streaks(roster: DataFrame, deliveries: DataFrame, exemptions: DataFrame,
+                       start: dt.date, end: dt.date, sla_days: int = 3) -> DataFrame:
+    """Per roster distributor: late weekday runs in [start, end], the longest run of
+    consecutive late weekdays, and the streak still open on ``end``.
+
+    Consecutive late weekdays share the value (weekday number - rank), so each
+    streak is one group; the window runs per distributor over at most the
+    number of weekdays in the range.
+    """
+    from pyspark.sql import Window
+
+    late_days = (late_by_day(deliveries, exemptions, start, end, sla_days)
+                 .where(F.col("late_pairs") > 0).select("distributor_id", "as_of"))
+    w = Window.partitionBy("distributor_id").orderBy("as_of")
+    islands = late_days.withColumn("_island", D.weekday_index("as_of") - F.row_number().over(w))
+    streaks = islands.groupBy("distributor_id", "_island").agg(
+        F.count(F.lit(1)).alias("_len"), F.min("as_of").alias("_first"), F.max("as_of").alias("_last"))
+    last_run = max(d for d in weekday_dates(start, end)) if weekday_dates(start, end) else end
+    open_streak = F.col("_last") == F.lit(last_run)
+    per_id = streaks.groupBy("distributor_id").agg(
+        F.sum("_len").alias("days_late"), F.max("_len").alias("longest_streak"),
+        F.max(F.when(open_streak, F.col("_len"))).alias("current_streak"),
+        F.max(F.when(open_streak, F.col("_first"))).alias("current_streak_start"))
+    ids = roster.where(F.col("distributor_id").isNotNull()).select("distributor_id").distinct()
+    zero = F.lit(0).cast("long")
+    return ids.join(per_id, "distributor_id", "left").select(
+        "distributor_id", F.coalesce("days_late", zero).alias("days_late"),
+        F.coalesce("longest_streak", zero).alias("longest_streak"),
+        F.coalesce("current_streak", zero).alias("current_streak"), "current_streak_start")
+
+
 def roster_ids_only(roster: DataFrame) -> DataFrame:
     return roster.select("distributor_id").where(F.col("distributor_id").isNotNull())

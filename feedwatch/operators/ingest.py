@@ -83,3 +83,16 @@ def landing_file_summary(lines: DataFrame) -> DataFrame:
         F.count_if("_blank").alias("blank"),
         F.count_if(F.col("_accepted")).alias("accepted"),
         F.count_if(~F.col("_accepted")).alias("rejected"))
+
+
+def quarantine_report(lines: DataFrame) -> DataFrame:
+    """Rejected landing lines per file and reason, with the first offending line's text.
+
+    The text is what a person sends back to the distributor that dropped the file.
+    """
+    rejected = parse_landing_lines(lines).where(~F.col("accepted")).select("file_path", "line_no", "reject_reason")
+    with_text = rejected.join(lines.select("file_path", "line_no", "line"), ["file_path", "line_no"])
+    return with_text.groupBy("file_path", "reject_reason").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.min("line_no").alias("first_line_no"),
+        F.min(F.struct("line_no", "line"))["line"].alias("first_line"))

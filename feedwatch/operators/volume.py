@@ -60,6 +60,18 @@ def volume_anomaly_flags(deliveries: DataFrame, factor: int = 5) -> DataFrame:
         "distributor_id", "file_date", "file_name", "row_count", "median_rows", "flag")
 
 
+# A hub's branch files are named <base code>_<yyyyMMdd>_<branch>.<extension>.
+BRANCH_PATTERN = "_[0-9]{8}_([^_./]+)[.][A-Za-z]+$"
+
+
+def hub_branch_volume(deliveries: DataFrame) -> DataFrame:
+    """Files and data rows per distributor, branch and file date, for branch-suffixed file names."""
+    branch = F.regexp_extract(F.col("file_name"), BRANCH_PATTERN, 1)
+    return (_dated(deliveries).withColumn("branch", branch).where(F.col("branch") != "")
+            .groupBy("distributor_id", "branch", "file_date")
+            .agg(F.count(F.lit(1)).alias("files"), F.sum("row_count").cast("long").alias("total_rows")))
+
+
 def delivery_dates(deliveries: DataFrame) -> DataFrame:
     """Distinct (distributor, file date) pairs: the daily grain every cadence job starts from."""
     return _dated(deliveries).select("distributor_id", "file_date").distinct()

@@ -239,6 +239,10 @@ def volume_anomaly_flags(spark: SparkSession, folder: str) -> DataFrame:
     return volume.volume_anomaly_flags(T.deliveries(spark, folder))
 
 
+def hub_branch_volume(spark: SparkSession, folder: str) -> DataFrame:
+    return volume.hub_branch_volume(T.deliveries(spark, folder))
+
+
 def delivery_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return volume.delivery_gaps(T.deliveries(spark, folder), 3)
 
@@ -272,6 +276,10 @@ def compliance_rate_by_distributor(spark: SparkSession, folder: str) -> DataFram
     return history.compliance_rate(*_inputs(spark, folder), HISTORY_FROM, HISTORY_TO)
 
 
+def sla_breach_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    return history.sla_breach_streaks(*_inputs(spark, folder), HISTORY_FROM, HISTORY_TO)
+
+
 def late_set_changes(spark: SparkSession, folder: str) -> DataFrame:
     return history.late_set_changes(*_inputs(spark, folder), PREVIOUS_RUN, AS_OF)
 
@@ -282,6 +290,10 @@ def landing_file_summary(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.landing_file_summary(T.landing_lines(spark, folder))
 
 
+def landing_quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.quarantine_report(T.landing_lines(spark, folder))
+
+
 def ingest_landing_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Parse landing lines once, quarantine the rejects and append the accepted rows."""
     work = new_work_dir(spark, "ingest")
