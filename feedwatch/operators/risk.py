@@ -84,9 +84,6 @@ def train_and_score(examples: DataFrame, score_week: dt.date, holdout_weeks: int
     """
     labelled = examples.where(F.col("labelled") & (F.date_add("week", 4) < F.lit(score_week)))
     cut = score_week - dt.timedelta(days=7 * holdout_weeks)
-    # Logistic regression passes over its input once per iteration: keep the
-    # (distributor, week) examples, a small aggregate, in executor memory.
-    labelled = labelled.persist()
     train = labelled.where(F.col("week") < F.lit(cut))
     test = labelled.where((F.col("week") >= F.lit(cut)) & (F.col("week") < F.lit(score_week)))
     pipeline = Pipeline(stages=[
@@ -96,7 +93,6 @@ def train_and_score(examples: DataFrame, score_week: dt.date, holdout_weeks: int
     model = pipeline.fit(train)
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction") \
         .evaluate(model.transform(test)) if not test.isEmpty() else None
-    labelled.unpersist()
     return model, auc
 
 
@@ -108,6 +104,10 @@ def late_risk(roster: DataFrame, deliveries: DataFrame, exemptions: DataFrame, e
     examples = weekly_examples(roster, deliveries, exemptions, entries, start, score_week, sla_days)
     examples = examples.where((F.col("week") <= F.lit(score_week))
                               & ((F.col("week") == F.lit(score_week)) | (F.date_add("week", 4) <= F.lit(as_of))))
+    # The examples (one row per distributor and week, a small aggregate) feed the
+    # scaler, every optimizer iteration, the evaluation and the scoring: keep them
+    # in executor memory instead of replaying the history for each pass.
+    examples = examples.persist()
     model, auc = train_and_score(examples, score_week, holdout_weeks)
     scored = model.transform(examples.where(F.col("week") == F.lit(score_week)))
     return scored.select(
