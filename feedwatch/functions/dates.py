@@ -30,6 +30,11 @@ def _col(c) -> Column:
     return F.col(c)
 
 
+def wall_clock(ts: dt.datetime) -> Column:
+    """A timestamp without time zone, exactly as written (independent of any zone setting)."""
+    return F.lit(ts.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def date_lit(d: dt.date | str) -> Column:
     if isinstance(d, str):
         d = dt.date.fromisoformat(d)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedwatch import schemas
+from feedwatch.functions.dates import wall_clock
 from feedwatch.functions.status import DRY_RUN_STATUSES, error_message, failed, succeeded
 from feedwatch.functions.text import unicode_trim
 from feedwatch.operators import transport as transport_module
@@ -48,7 +49,7 @@ def dry_run_entries(payloads: DataFrame, run_id: str, run_ts: dt.datetime) -> Da
         F.when(F.col("_problem").isNull(), F.lit("simulated"))
          .otherwise(F.concat(F.lit("error: "), F.col("_problem"))).alias("status"),
         F.col("_problem").alias("error"),
-        F.lit(run_ts).cast("timestamp_ntz").alias("ts"))
+        wall_clock(run_ts).alias("ts"))
 
 
 def live_entries(payloads: DataFrame, run_id: str, run_ts: dt.datetime, transport,
@@ -75,7 +76,7 @@ def live_entries(payloads: DataFrame, run_id: str, run_ts: dt.datetime, transpor
     sent = to_send.repartition(n, "key").mapInPandas(transport_module.send_partitions(transport), out_schema)
     entries = checked.unionByName(sent)
     return entries.select(F.lit(run_id).alias("run_id"), "distributor_id", "to", "cc", "subject", "status",
-                          "error", F.lit(run_ts).cast("timestamp_ntz").alias("ts"))
+                          "error", wall_clock(run_ts).alias("ts"))
 
 
 def dispatch(payloads: DataFrame, audit_dir: str, run_id: str, run_ts: dt.datetime,

@@ -69,10 +69,11 @@ def sink_audit_json(entries: DataFrame, path: str) -> None:
     """Write audit entries as JSON lines, one partition per run id.
 
     Runs already in the folder are left alone; a run written again replaces
-    only its own partition. Rows are first grouped by run so each run's
-    partition is written as one file rather than one per task.
+    only its own partition. Rows are range-partitioned on (run, distributor,
+    time) first: a normal run lands in one task and one file, while a run
+    holding a large share of the log is split over several tasks.
     """
-    (entries.repartition("run_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (entries.repartitionByRange("run_id", "distributor_id", "ts").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_id").option("ignoreNullFields", "false")
      .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
      .json(path))
