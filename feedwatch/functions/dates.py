@@ -65,10 +65,10 @@ def business_days_between(last, as_of) -> Column:
     Empty ranges (last after as_of, or only a weekend) count zero weekdays and
     give -1.
     """
-    last = _col(last)
-    span = weekday_index(F.date_add(_col(as_of), 1)) - weekday_index(last)
-    # greatest() skips nulls, so a missing date is handled explicitly.
-    return F.when(last.isNotNull(), F.greatest(span, F.lit(0)) - 1).cast("int")
+    last, as_of = _col(last), _col(as_of)
+    span = weekday_index(F.date_add(as_of, 1)) - weekday_index(last)
+    # greatest() skips nulls, so missing dates are handled explicitly.
+    return F.when(last.isNotNull() & as_of.isNotNull(), F.greatest(span, F.lit(0)) - 1).cast("int")
 
 
 def weekdays_strictly_between(a, b) -> Column:
@@ -97,6 +97,26 @@ def compact(d) -> Column:
     return F.date_format(_col(d), "yyyyMMdd")
 
 
+def weekday_name(d) -> Column:
+    """The weekday's English name, e.g. 'Wednesday'."""
+    return F.date_format(_col(d), "EEEE")
+
+
+def iso_timestamp(ts) -> Column:
+    """A timestamp as ISO 8601 text with microseconds."""
+    return F.date_format(_col(ts), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+
+
+def resend_period(last, as_of) -> tuple[Column, Column]:
+    """The period a late distributor must resend: the day after its last file through as_of."""
+    return F.date_add(_col(last), 1), _col(as_of)
+
+
+def delivery_file_name(base_code, file_date) -> Column:
+    """The expected name of a delivered file: '<base_code>_<yyyyMMdd>.csv'."""
+    return F.concat(_col(base_code), F.lit("_"), compact(file_date), F.lit(".csv"))
+
+
 def calendar_age(d, as_of) -> Column:
     """Calendar days from d to as_of."""
     return F.datediff(_col(as_of), _col(d))

@@ -223,6 +223,35 @@ def reminder_suppression(late: DataFrame, entries: DataFrame, as_of: dt.date, qu
         F.coalesce(F.to_date("last_reminded_ts") >= F.lit(since), F.lit(False)).alias("suppressed"))
 
 
+def reminder_effectiveness(entries: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """For each successful reminder (per distributor and run), the next file delivered after it.
+
+    An as-of join written as a union and a window: reminder days and distinct
+    delivery days of a distributor are stacked, and each reminder takes the
+    first delivery day after it. Both sides are on the daily grain, so the
+    per-distributor window is bounded by the calendar and the number of runs.
+    """
+    from pyspark.sql import Window
+
+    from feedwatch.functions import dates as D
+    from feedwatch.operators.volume import delivery_dates
+
+    reminded = (entries.where(succeeded() & (F.col("distributor_id") != "???"))
+                .groupBy("distributor_id", "run_id").agg(F.min("ts").alias("reminded_at"))
+                .withColumn("day", F.to_date("reminded_at")))
+    files = delivery_dates(deliveries).select("distributor_id", F.col("file_date").alias("day"))
+    stacked = reminded.withColumn("_file", F.lit(None).cast("date")).unionByName(
+        files.withColumns({"run_id": F.lit(None).cast("string"), "reminded_at": F.lit(None).cast("timestamp_ntz"),
+                           "_file": F.col("day")}))
+    # Files of the reminder day itself were sent before the reminder: order them first.
+    w = Window.partitionBy("distributor_id").orderBy(F.col("day"), F.col("_file").isNull().cast("int")) \
+        .rowsBetween(1, Window.unboundedFollowing)
+    nxt = stacked.withColumn("next_file_date", F.min("_file").over(w)).where(F.col("run_id").isNotNull())
+    return nxt.select(
+        "distributor_id", "run_id", "reminded_at", "next_file_date",
+        D.business_days_between(F.col("day"), F.col("next_file_date")).alias("business_days_to_file"))
+
+
 def attempted_identities(entries: DataFrame, run_id: str) -> DataFrame:
     """Logged attempts of one run per payload identity (id, to, subject)."""
     return (entries.where(F.col("run_id") == run_id)

@@ -100,7 +100,7 @@ def delivery_file_name_check(deliveries: DataFrame, roster: DataFrame) -> DataFr
     """
     codes = roster.where(F.col("distributor_id").isNotNull()).select("distributor_id", "base_code").distinct()
     joined = deliveries.select("distributor_id", "file_date", "file_name").join(codes, "distributor_id")
-    expected = F.concat(F.col("base_code"), F.lit("_"), D.compact("file_date"), F.lit(".csv"))
+    expected = D.delivery_file_name("base_code", "file_date")
     name = F.substring_index(F.col("file_name"), "/", -1)
     stem = F.concat(F.col("base_code"), F.lit("_"), D.compact("file_date"), F.lit("_"))
     check = (F.when(F.col("file_name").isNull() | F.col("file_date").isNull() | F.col("base_code").isNull(), "missing")

@@ -178,6 +178,10 @@ def reminder_suppression(spark: SparkSession, folder: str) -> DataFrame:
     return dsp.reminder_suppression(late, T.dispatch_log(spark, folder), AS_OF, 2)
 
 
+def reminder_effectiveness(spark: SparkSession, folder: str) -> DataFrame:
+    return dsp.reminder_effectiveness(T.dispatch_log(spark, folder), T.deliveries(spark, folder))
+
+
 def distributor_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return volume.distributor_scorecard(T.roster(spark, folder), T.deliveries(spark, folder),
                                         T.dispatch_log(spark, folder))

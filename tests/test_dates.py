@@ -51,10 +51,22 @@ def test_days_between_matches_count(spark, cases):
 
 
 def test_null_dates_stay_null(spark):
-    df = spark.createDataFrame([(None, dt.date(2024, 1, 17))], "last date, as_of date")
-    r = df.select(D.business_days_between("last", "as_of").alias("b"),
-                  D.weekdays_strictly_between("last", "as_of").alias("s")).first()
-    assert r.b is None and r.s is None
+    df = spark.createDataFrame([(None, dt.date(2024, 1, 17)), (dt.date(2024, 1, 17), None)], "last date, as_of date")
+    for r in df.select(D.business_days_between("last", "as_of").alias("b"),
+                       D.weekdays_strictly_between("last", "as_of").alias("s")).collect():
+        assert r.b is None and r.s is None
+
+
+def test_named_formats(spark):
+    df = spark.createDataFrame([(dt.date(2024, 1, 17), "ab12", dt.datetime(2024, 1, 17, 7, 5, 9, 120))],
+                               "d date, code string, ts timestamp_ntz")
+    start, end = D.resend_period("d", F.lit(dt.date(2024, 1, 31)))
+    r = df.select(D.weekday_name("d").alias("w"), D.day_first("d").alias("f"), D.compact("d").alias("c"),
+                  D.delivery_file_name("code", "d").alias("n"), D.iso_timestamp("ts").alias("i"),
+                  start.alias("s"), end.alias("e")).first()
+    assert (r.w, r.f, r.c, r.n) == ("Wednesday", "17/01/2024", "20240117", "ab12_20240117.csv")
+    assert r.i == "2024-01-17T07:05:09.000120"
+    assert (r.s, r.e) == (dt.date(2024, 1, 18), dt.date(2024, 1, 31))
 
 
 def test_documented_examples(spark):
