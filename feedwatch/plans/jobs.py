@@ -402,14 +402,13 @@ def streaming_delivery_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_late_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the rollup, then read the late set off the current rollup."""
+    """Keep the late flags of 2024-12-31 current as delivery files stream in; return the open alerts."""
     work = new_work_dir(spark, "stream_alerts")
-    roster, deliveries, exemptions = _inputs(spark, folder)
+    roster, _, exemptions = _inputs(spark, folder)
     stream = streaming.delivery_stream(spark, _delivery_source(folder))
-    q = streaming.start_delivery_rollup(stream, roster, f"{work}/rollup", f"{work}/checkpoint")
+    q = streaming.start_late_alerts(stream, roster, exemptions, f"{work}/alerts", f"{work}/checkpoint", AS_OF)
     q.awaitTermination()
-    rollup = changelog.read_latest(spark, f"{work}/rollup", schemas.ROLLUP, ["distributor_id", "tax_id"])
-    return fr.late_from_rollup(roster, rollup, exemptions, Policy(as_of=AS_OF))
+    return streaming.read_late_alerts(roster, f"{work}/alerts", AS_OF)
 
 
 def streaming_daily_load_counts(spark: SparkSession, folder: str) -> DataFrame:

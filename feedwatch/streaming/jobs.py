@@ -62,6 +62,61 @@ def start_delivery_rollup(stream: DataFrame, roster: DataFrame, table_path: str,
     return _run(writer, available_now)
 
 
+ALERT_SCHEMA = T.StructType([
+    T.StructField("distributor_id", T.StringType()), T.StructField("tax_id", T.StringType()),
+    T.StructField("last_file_date", T.DateType()), T.StructField("total_rows", T.LongType()),
+    T.StructField("is_late", T.BooleanType())])
+
+
+def start_late_alerts(stream: DataFrame, roster: DataFrame, exemptions: DataFrame | None, table_path: str,
+                      checkpoint: str, as_of, sla_days: int = 3, available_now: bool = True) -> StreamingQuery:
+    """Keep one alert flag per (distributor, tax id) current as files stream in.
+
+    Each micro-batch carries the updated rollup of the keys that received
+    files; their late flag is recomputed against the run date's cutoff and
+    written as that batch's partition, so a file that arrives clears its
+    alert in the same batch. Exempt distributors are never flagged.
+    """
+    from feedwatch.functions.dates import python_cutoff
+
+    cutoff = python_cutoff(as_of, sla_days)
+    rollup = (stream.join(roster_ids(roster), "distributor_id", "left_semi")
+              .groupBy("distributor_id", "tax_id")
+              .agg(F.max("file_date").alias("last_file_date"), F.sum("row_count").cast("long").alias("total_rows")))
+    exempt = None
+    if exemptions is not None:
+        exempt = exemptions.select("distributor_id").where(F.col("distributor_id").isNotNull()).distinct() \
+            .withColumn("_exempt", F.lit(True))
+    write = write_batch(table_path)
+
+    def flag(batch: DataFrame, batch_id: int) -> None:
+        rows = batch
+        late = F.coalesce(F.col("last_file_date") < F.lit(cutoff), F.lit(False))
+        if exempt is not None:
+            rows = rows.join(exempt, "distributor_id", "left")
+            late = late & F.col("_exempt").isNull()
+        write(rows.select("distributor_id", "tax_id", "last_file_date", "total_rows", late.alias("is_late")),
+              batch_id)
+
+    writer = (rollup.writeStream.outputMode("update").foreachBatch(flag)
+              .option("checkpointLocation", checkpoint))
+    return _run(writer, available_now)
+
+
+def read_late_alerts(roster: DataFrame, table_path: str, as_of, sla_days: int = 3) -> DataFrame:
+    """The open alerts, fanned out over the roster rows of each distributor."""
+    from feedwatch.functions.dates import business_days_between, python_cutoff
+    from feedwatch.streaming.changelog import read_latest
+
+    spark = roster.sparkSession
+    alerts = read_latest(spark, table_path, ALERT_SCHEMA, ["distributor_id", "tax_id"]).where("is_late")
+    joined = roster.select("distributor_id", "distributor_name").join(alerts, "distributor_id")
+    return joined.select(
+        "distributor_id", "distributor_name", "tax_id", "last_file_date", "total_rows",
+        F.lit(python_cutoff(as_of, sla_days)).alias("cutoff"),
+        business_days_between(F.col("last_file_date"), F.lit(as_of)).alias("days_overdue"))
+
+
 def start_daily_load_counts(stream: DataFrame, table_path: str, checkpoint: str, late_after_days: int = 2,
                             available_now: bool = True) -> StreamingQuery:
     """Files, data rows and late-arriving files per distributor and load day."""

@@ -69,3 +69,26 @@ def test_load_counts_and_dispatch_stream(spark, scratch, sf001):
     entries = streaming.read_stream_audit(spark, audit)
     assert entries.count() == outbox.count()
     assert entries.where(F.col("ts").isNull()).count() == 0
+
+
+def test_arriving_file_clears_alert(spark, scratch):
+    from feedwatch.sources.inline import inline_rows
+    as_of = dt.date(2024, 12, 31)
+    roster = inline_rows(spark, [{"distributor_id": "A", "distributor_name": "Alpha"},
+                                 {"distributor_id": "B", "distributor_name": "Beta"},
+                                 {"distributor_id": "B", "distributor_name": "Beta copy"}], schemas.ROSTER)
+    old = [("A", "1", None, dt.date(2024, 12, 2), 5, "a.csv", dt.datetime(2024, 12, 2, 8)),
+           ("B", "2", None, dt.date(2024, 12, 3), 5, "b.csv", dt.datetime(2024, 12, 3, 8))]
+    spark.createDataFrame(old, schemas.DELIVERIES).coalesce(1).write.parquet(f"{scratch}/in/drop-0")
+    table, ckpt = f"{scratch}/alerts", f"{scratch}/ckpt"
+    streaming.start_late_alerts(streaming.delivery_stream(spark, f"{scratch}/in/drop-*"), roster, None, table, ckpt,
+                                as_of).awaitTermination()
+    first = sorted((r.distributor_id, r.distributor_name) for r in streaming.read_late_alerts(roster, table, as_of).collect())
+    assert first == [("A", "Alpha"), ("B", "Beta"), ("B", "Beta copy")]
+    new = [("A", "1", None, dt.date(2024, 12, 30), 7, "a2.csv", dt.datetime(2024, 12, 30, 8))]
+    spark.createDataFrame(new, schemas.DELIVERIES).coalesce(1).write.parquet(f"{scratch}/in/drop-1")
+    streaming.start_late_alerts(streaming.delivery_stream(spark, f"{scratch}/in/drop-*"), roster, None, table, ckpt,
+                                as_of).awaitTermination()
+    left = streaming.read_late_alerts(roster, table, as_of).collect()
+    assert sorted(r.distributor_id for r in left) == ["B", "B"]
+    assert {r.days_overdue for r in left} == {20}
