@@ -309,7 +309,7 @@ def ingest_landing_deliveries(spark: SparkSession, folder: str) -> DataFrame:
         .join(lines, ["file_path", "line_no"])
     rejects.write.mode("overwrite").json(f"{work}/quarantine")
     table = f"feedwatch_{uuid.uuid4().hex[:12]}.deliveries"
-    catalog.create_delivery_table(spark, table, location=f"{work}/table")
+    catalog.create_delivery_table(spark, table, location=f"{work}/table", schema_location=f"{work}/schema")
     accepted = written.where("accepted").select(
         "distributor_id", "tax_id", "invoice_date", "file_date", "row_count", "file_name",
         F.localtimestamp().alias("loaded_at"))
@@ -320,8 +320,10 @@ def ingest_landing_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 # --- tables, files and sinks ---------------------------------------------------------------------
 
 def _new_table(spark: SparkSession, purpose: str) -> str:
+    """A new typed delivery table whose schema and data folders live in the shared folder."""
+    work = new_work_dir(spark, purpose)
     table = f"feedwatch_{uuid.uuid4().hex[:12]}.deliveries"
-    catalog.create_delivery_table(spark, table, location=new_work_dir(spark, purpose))
+    catalog.create_delivery_table(spark, table, location=f"{work}/table", schema_location=f"{work}/schema")
     return table
 
 
