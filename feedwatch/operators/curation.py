@@ -1,11 +1,16 @@
 """Curated tables maintained by merging batches into stored state.
 
-State is copy-on-write: every merge writes a complete new version of the
-table under ``<root>/state/version=N`` and then the set of merged batch keys
-under ``<root>/ledger/version=N``. The ledger is written last, so it marks a
+The stored rollup (one row per distributor and tax id, so small) is
+copy-on-write: every merge writes a complete new version under
+``<root>/state/version=N`` and then the set of merged batch keys under
+``<root>/ledger/version=N``. The ledger is written last, so it marks a
 version as committed; a version whose ledger is missing (a crash between the
-two writes) is ignored and simply rewritten by the next merge. Every version
-is a written table, which also cuts the lineage between merges.
+two writes) is ignored and rewritten by the next merge. Every version is a
+written table, which also cuts the lineage between merges.
+
+The latest-version-per-file table has a row per delivered file, as large as
+the log itself, so it is merge-on-read instead: each batch is written once as
+its own partition and readers fold the partitions (see ``merge_resent_batch``).
 """
 
 from __future__ import annotations
@@ -113,20 +118,33 @@ def keyless_rows(deliveries: DataFrame) -> DataFrame:
     return deliveries.where(F.col("distributor_id").isNull() | F.col("file_name").isNull())
 
 
-def merge_resent_batch(root: str, deliveries: DataFrame, batch_name: str) -> int | None:
+def merge_resent_batch(root: str, deliveries: DataFrame, batch_name: str) -> str | None:
     """Upsert one batch of deliveries into the curated latest-version-per-file table.
 
-    Rows with a null distributor_id or file_name are left out (see
-    ``keyless_rows``). A batch name already in the ledger is skipped.
+    The table is merge-on-read: a batch writes only its own rows, reduced to
+    one per (distributor_id, file_name), into ``<root>/batches/batch=<name>``;
+    ``read_resent`` folds all batches with the same maximum. A merge therefore
+    costs the size of the batch, not of the table, and re-running a batch
+    name is skipped (its partition already holds the same rows). Rows with a
+    null distributor_id or file_name are left out (see ``keyless_rows``).
     """
     spark = deliveries.sparkSession
-    current = committed_version(spark, root)
-    ledger = read_ledger(spark, root, current)
-    if not ledger.where(F.col("batch") == batch_name).isEmpty():
+    target = f"{root}/batches/batch={batch_name}"
+    try:
+        spark.read.schema(RESENT_SCHEMA).parquet(target)
         return None
+    except AnalysisException:
+        pass
     keyed = deliveries.where(F.col("distributor_id").isNotNull() & F.col("file_name").isNotNull()) \
         .withColumn("versions", F.lit(1).cast("long"))
-    stored = read_state(spark, root, RESENT_SCHEMA, current)
-    state = _resent_candidates(stored.unionByName(keyed.select(*RESENT_COLUMNS)))
-    new_ledger = ledger.unionByName(spark.range(1).select(F.lit(batch_name).alias("batch")))
-    return commit(spark, root, state, new_ledger, current)
+    _resent_candidates(keyed.select(*RESENT_COLUMNS)).write.parquet(target)
+    return batch_name
+
+
+def read_resent(spark: SparkSession, root: str) -> DataFrame:
+    """The curated table: the winning version of every file over all merged batches."""
+    try:
+        rows = spark.read.schema(RESENT_SCHEMA).parquet(f"{root}/batches")
+    except AnalysisException:
+        return spark.createDataFrame([], RESENT_SCHEMA)
+    return _resent_candidates(rows.select(*RESENT_COLUMNS))

@@ -374,7 +374,7 @@ def latest_resent_files(spark: SparkSession, folder: str) -> DataFrame:
     half = F.pmod(F.xxhash64(F.col("file_name")), F.lit(2))
     curation.merge_resent_batch(root, deliveries.where(half == 1), "batch-1")
     curation.merge_resent_batch(root, deliveries.where(half == 0), "batch-0")
-    return curation.read_state(spark, root, curation.RESENT_SCHEMA)
+    return curation.read_resent(spark, root)
 
 
 def incremental_rollup_merge(spark: SparkSession, folder: str) -> DataFrame:

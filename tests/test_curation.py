@@ -45,7 +45,7 @@ def test_resent_merge_order_does_not_matter(spark, scratch):
     curation.merge_resent_batch(f"{scratch}/y", deliveries.where(~half), "odd")
     curation.merge_resent_batch(f"{scratch}/y", deliveries.where(half), "even")
     curation.merge_resent_batch(f"{scratch}/z", deliveries, "all")
-    x, y, z = (rows(curation.read_state(spark, f"{scratch}/{k}", curation.RESENT_SCHEMA)) for k in "xyz")
+    x, y, z = (rows(curation.read_resent(spark, f"{scratch}/{k}")) for k in "xyz")
     assert x == y == z
     keyed = deliveries.where(F.col("distributor_id").isNotNull() & F.col("file_name").isNotNull())
     assert sum(r[-1] * n for r, n in x.items()) == keyed.count()
