@@ -88,7 +88,11 @@ def send_partitions(transport):
         for pdf in batches:
             statuses, errors = [], []
             for key, body, dist in zip(pdf["key"], pdf["body"], pdf["distributor_id"]):
-                err = transport.send(body, key, dist)
+                try:
+                    err = transport.send(body, key, dist)
+                except Exception as exc:
+                    # Any failure is that payload's outcome; the other payloads still go out.
+                    err = str(exc) or exc.__class__.__name__
                 statuses.append("sent" if err is None else f"error: {err}")
                 errors.append(err)
             out = pdf.drop(columns=["key", "body"])

@@ -114,3 +114,19 @@ def test_audit_record_details_sorted(spark):
     rec = dsp.audit_records(log_rows(spark).where(F.col("run_id") == "r2")).first()
     keys = [(d.ts, d.distributor_id, d.to, d.subject or "", d.status) for d in rec.details]
     assert keys == sorted(keys) and len(keys) == 4
+
+
+class ExplodingTransport:
+    """A transport stand-in that raises for one distributor (made up for the test)."""
+
+    def send(self, body, key, distributor_id):
+        if distributor_id == "D2":
+            raise ConnectionError("connection reset")
+        return None
+
+
+def test_transport_exception_is_a_row_failure(spark, scratch):
+    df = payloads(spark, [payload("D1"), payload("D2"), payload("D3")])
+    out = dsp.dispatch(df, f"{scratch}/audit", RUN, TS, dry_run=False, transport=ExplodingTransport())
+    got = sorted((r.distributor_id, r.status, r.error) for r in out.collect())
+    assert got == [("D1", "sent", None), ("D2", "error: connection reset", "connection reset"), ("D3", "sent", None)]
