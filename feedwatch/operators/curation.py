@@ -1,11 +1,10 @@
 """Curated tables maintained by merging batches into stored state.
 
 The stored rollup (one row per distributor and tax id, so small) is
-copy-on-write: every merge writes a complete new version under
-``<root>/state/version=N`` and then the set of merged batch keys under
-``<root>/ledger/version=N``. The ledger is written last, so it marks a
-version as committed; a version whose ledger is missing (a crash between the
-two writes) is ignored and rewritten by the next merge. Every version is a
+copy-on-write: every merge writes a complete new generation of the state and
+of the set of merged batch keys, then a marker that commits both (see
+``sources.generations``). A merge that fails half way leaves no marker and is
+never read; earlier generations are never deleted. Every generation is a
 written table, which also cuts the lineage between merges.
 
 The latest-version-per-file table has a row per delivered file, as large as
@@ -22,6 +21,7 @@ from pyspark.sql import types as T
 
 from feedwatch import schemas
 from feedwatch.operators.freshness import ROLLUP_COLUMNS, roster_ids
+from feedwatch.sources import generations
 
 RESENT_COLUMNS = ["distributor_id", "file_name", "tax_id", "invoice_date", "file_date", "row_count",
                   "loaded_at", "versions"]
@@ -33,37 +33,34 @@ RESENT_SCHEMA = T.StructType([
 LEDGER_SCHEMA = T.StructType([T.StructField("batch", T.StringType())])
 
 
-def committed_version(spark: SparkSession, root: str) -> int | None:
-    try:
-        row = spark.read.schema(T.StructType(LEDGER_SCHEMA.fields + [T.StructField("version", T.IntegerType())])) \
-            .parquet(f"{root}/ledger").agg(F.max("version")).first()
-    except AnalysisException:
-        return None
-    return row[0] if row else None
+def committed_version(spark: SparkSession, root: str) -> str | None:
+    """The committed generation of the stored state, or None before the first merge."""
+    return generations.current_generation(spark, root)
 
 
-def read_state(spark: SparkSession, root: str, schema: T.StructType, version: int | None = -1) -> DataFrame:
-    """The committed state (or the given version of it); empty when nothing is committed."""
-    if version == -1:
+def read_state(spark: SparkSession, root: str, schema: T.StructType, version: str | None = "") -> DataFrame:
+    """The committed state (or the given generation of it); empty when nothing is committed."""
+    if version == "":
         version = committed_version(spark, root)
     if version is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{root}/state/version={version}")
+    return spark.read.schema(schema).parquet(f"{root}/state/{generations.GENERATION}={version}")
 
 
-def read_ledger(spark: SparkSession, root: str, version: int | None = -1) -> DataFrame:
-    if version == -1:
+def read_ledger(spark: SparkSession, root: str, version: str | None = "") -> DataFrame:
+    if version == "":
         version = committed_version(spark, root)
     if version is None:
         return spark.createDataFrame([], LEDGER_SCHEMA)
-    return spark.read.schema(LEDGER_SCHEMA).parquet(f"{root}/ledger/version={version}")
+    return spark.read.schema(LEDGER_SCHEMA).parquet(f"{root}/ledger/{generations.GENERATION}={version}")
 
 
-def commit(spark: SparkSession, root: str, state: DataFrame, ledger: DataFrame, previous: int | None) -> int:
-    """Write a new version of the state, then its ledger (the commit marker)."""
-    version = (previous or 0) + 1
-    state.write.mode("overwrite").parquet(f"{root}/state/version={version}")
-    ledger.distinct().write.mode("overwrite").parquet(f"{root}/ledger/version={version}")
+def commit(spark: SparkSession, root: str, state: DataFrame, ledger: DataFrame) -> str:
+    """Write a new generation of the state and its ledger, then commit it with a marker."""
+    version = generations.new_generation()
+    generations.write_rows(state, f"{root}/state", version)
+    generations.write_rows(ledger.distinct(), f"{root}/ledger", version)
+    generations.commit(spark, root, version)
     return version
 
 
@@ -74,7 +71,7 @@ def _combine_rollup(rows: DataFrame) -> DataFrame:
         F.sum("total_rows").cast("long").alias("total_rows"))
 
 
-def merge_rollup_batch(root: str, deliveries: DataFrame, roster: DataFrame) -> int | None:
+def merge_rollup_batch(root: str, deliveries: DataFrame, roster: DataFrame) -> str | None:
     """Fold deliveries whose load day is not yet merged into the stored rollup.
 
     Batches are calendar days of ``loaded_at``. Days already in the ledger are
@@ -95,7 +92,7 @@ def merge_rollup_batch(root: str, deliveries: DataFrame, roster: DataFrame) -> i
     partial = partial.join(roster_ids(roster), "distributor_id", "left_semi")
     stored = read_state(spark, root, schemas.ROLLUP, current)
     state = _combine_rollup(stored.unionByName(partial)).select(*ROLLUP_COLUMNS)
-    return commit(spark, root, state, merged_days.unionByName(new_days), current)
+    return commit(spark, root, state, merged_days.unionByName(new_days))
 
 
 def _resent_candidates(rows: DataFrame) -> DataFrame:

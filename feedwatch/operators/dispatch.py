@@ -22,6 +22,7 @@ from feedwatch.functions.status import DRY_RUN_STATUSES, error_message, failed,
 from feedwatch.functions.text import unicode_trim
 from feedwatch.operators import transport as transport_module
 from feedwatch.session import ensure_checkpoint_dir
+from feedwatch.sources import generations
 
 cloudpickle.register_pickle_by_value(transport_module)
 
@@ -79,15 +80,27 @@ def live_entries(payloads: DataFrame, run_id: str, run_ts: dt.datetime, transpor
                           "error", wall_clock(run_ts).alias("ts"))
 
 
+ENTRY_SCHEMA = T.StructType(schemas.AUDIT_ENTRY.fields + [T.StructField("batch_id", T.StringType())])
+RECORD_SCHEMA = T.StructType([
+    T.StructField("run_id", T.StringType()), T.StructField("run_ts", T.TimestampNTZType()),
+    T.StructField("mode", T.StringType()), T.StructField("total_payloads", T.LongType()),
+    T.StructField("sent", T.LongType()), T.StructField("errors", T.LongType()),
+    T.StructField("details", T.ArrayType(T.StructType(
+        [f for f in schemas.AUDIT_ENTRY.fields if f.name in DETAIL_FIELDS])))])
+JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
 def dispatch(payloads: DataFrame, audit_dir: str, run_id: str, run_ts: dt.datetime,
              dry_run: bool = True, transport=None, parallelism: int | None = None,
              replace_run: bool = False) -> DataFrame:
-    """Dispatch every payload and append its entries under ``audit_dir/entries``.
+    """Dispatch every payload and add its entries to the run's log under ``audit_dir/entries``.
 
     Returns a read of this call's entries. With no payloads nothing is
-    written. The run's nested audit record is rewritten under
-    ``audit_dir/records`` after the entries. ``replace_run`` replaces the
-    run's earlier entries instead of adding to them.
+    written. The run's nested audit record is then rewritten under
+    ``audit_dir/records``. ``replace_run`` starts a new generation of the
+    run's log, so earlier entries of the run no longer count; otherwise the
+    entries join the run's current generation (as a resumed run does).
+    Nothing is deleted either way.
     """
     spark = payloads.sparkSession
     if payloads.isEmpty():
@@ -99,9 +112,9 @@ def dispatch(payloads: DataFrame, audit_dir: str, run_id: str, run_ts: dt.dateti
             raise ValueError("a live dispatch needs a transport")
         entries = live_entries(payloads, run_id, run_ts, transport, parallelism)
     batch = uuid.uuid4().hex
-    write_entries(entries.withColumn("batch_id", F.lit(batch)), audit_dir, replace_run)
+    write_entries(entries.withColumn("batch_id", F.lit(batch)), audit_dir, run_id, replace_run)
     written = read_entries(spark, audit_dir).where(F.col("run_id") == run_id)
-    write_audit_record(written, audit_dir, "dry_run" if dry_run else "live")
+    write_audit_record(written, audit_dir, "dry_run" if dry_run else "live", run_id)
     return written.where(F.col("batch_id") == batch).select(*schemas.AUDIT_COLUMNS)
 
 
@@ -109,29 +122,36 @@ def empty_entries(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], schemas.AUDIT_ENTRY)
 
 
-def write_entries(entries: DataFrame, audit_dir: str, replace_run: bool = False) -> None:
-    """Append entries as JSON lines, one partition folder per run id."""
-    writer = entries.write.partitionBy("run_id").option("ignoreNullFields", "false") \
-        .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-    if replace_run:
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def _run_key(spark: SparkSession, run_id: str) -> DataFrame:
+    return spark.range(1).select(F.lit(run_id).alias("run_id"))
+
+
+def write_entries(entries: DataFrame, audit_dir: str, run_id: str, replace_run: bool = False) -> None:
+    """Add one run's entries as JSON lines under ``audit_dir/entries/run_id=<run>``."""
+    spark = entries.sparkSession
+    path = f"{audit_dir}/entries"
+    current = None if replace_run else generations.current_generation(
+        spark, path, T.StructType([T.StructField("run_id", T.StringType())]), {"run_id": run_id})
+    if current is None:
+        generations.append_generation(entries, path, ["run_id"], "json", JSON_OPTIONS, _run_key(spark, run_id))
     else:
-        writer = writer.mode("append")
-    writer.json(f"{audit_dir}/entries")
+        generations.write_rows(entries, path, current, ["run_id"], "json", JSON_OPTIONS)
 
 
 def read_entries(spark: SparkSession, audit_dir: str) -> DataFrame:
-    schema = T.StructType([f for f in schemas.AUDIT_ENTRY.fields if f.name != "run_id"]
-                          + [T.StructField("batch_id", T.StringType()), T.StructField("run_id", T.StringType())])
-    return spark.read.schema(schema).option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS") \
-        .json(f"{audit_dir}/entries")
+    """The current entries of every run (with the batch that wrote them)."""
+    return generations.read_current(spark, f"{audit_dir}/entries", ENTRY_SCHEMA, ["run_id"], "json", JSON_OPTIONS)
 
 
-def write_audit_record(entries: DataFrame, audit_dir: str, mode: str) -> None:
-    """Rewrite the nested one-row record of each run present in ``entries``."""
+def write_audit_record(entries: DataFrame, audit_dir: str, mode: str, run_id: str) -> None:
+    """Replace the nested one-row record of the run with one built from ``entries``."""
     record = audit_records(entries).withColumn("mode", F.lit(mode))
-    record.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id") \
-        .option("ignoreNullFields", "false").json(f"{audit_dir}/records")
+    generations.append_generation(record, f"{audit_dir}/records", ["run_id"], "json", JSON_OPTIONS,
+                                  _run_key(entries.sparkSession, run_id))
+
+
+def read_audit_records(spark: SparkSession, audit_dir: str) -> DataFrame:
+    return generations.read_current(spark, f"{audit_dir}/records", RECORD_SCHEMA, ["run_id"], "json", JSON_OPTIONS)
 
 
 def audit_records(entries: DataFrame) -> DataFrame:

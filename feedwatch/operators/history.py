@@ -15,11 +15,16 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedwatch.functions import dates as D
 from feedwatch.operators.volume import consecutive, date_sets
 
 
+HISTORY_SCHEMA = T.StructType([T.StructField("as_of", T.DateType())] + [
+    T.StructField(c, T.LongType()) for c in ["monitored", "late", "never_delivered", "overdue_days_total"]])
+
+
 def weekday_dates(start: dt.date, end: dt.date) -> list[dt.date]:
     days = (end - start).days + 1
     return [start + dt.timedelta(days=i) for i in range(max(days, 0))

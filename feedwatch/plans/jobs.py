@@ -24,7 +24,7 @@ from feedwatch.operators.transport import RuleTransport
 from feedwatch.plans import daily
 from feedwatch.policy import Policy
 from feedwatch.session import new_work_dir
-from feedwatch.sources import catalog, files, tables as T
+from feedwatch.sources import catalog, files, generations, tables as T
 from feedwatch.streaming import changelog, jobs as streaming
 
 AS_OF = dt.date(2024, 12, 31)
@@ -111,7 +111,7 @@ def reminder_payloads(spark: SparkSession, folder: str) -> DataFrame:
     payloads = rm.build_payloads(late, policy)
     out = new_work_dir(spark, "reminder_payloads")
     files.sink_payload_json(payloads, out)
-    return files.scan_payload_json(spark, out)
+    return files.read_payload_output(spark, out)
 
 
 def encode_payload_json(spark: SparkSession, folder: str) -> DataFrame:
@@ -270,10 +270,8 @@ def sla_history_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill the check per weekday; one output partition per run date."""
     hist = history.sla_history_by_day(*_inputs(spark, folder), HISTORY_FROM, HISTORY_TO)
     out = new_work_dir(spark, "sla_history")
-    hist.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("as_of").parquet(out)
-    written = spark.read.parquet(out)
-    return written.select(F.col("as_of").cast("date").alias("as_of"), "monitored", "late", "never_delivered",
-                          "overdue_days_total")
+    generations.append_generation(hist, out, ["as_of"])
+    return generations.read_current(spark, out, history.HISTORY_SCHEMA, ["as_of"])
 
 
 def compliance_rate_by_distributor(spark: SparkSession, folder: str) -> DataFrame:
@@ -307,7 +305,7 @@ def ingest_landing_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     lines = T.landing_lines(spark, folder)
     rejects = written.where(~F.col("accepted")).select("file_path", "line_no", "reject_reason") \
         .join(lines, ["file_path", "line_no"])
-    rejects.write.mode("overwrite").json(f"{work}/quarantine")
+    rejects.write.json(f"{work}/quarantine")
     table = f"feedwatch_{uuid.uuid4().hex[:12]}.deliveries"
     catalog.create_delivery_table(spark, table, location=f"{work}/table", schema_location=f"{work}/schema")
     accepted = written.where("accepted").select(
@@ -349,13 +347,13 @@ def overwrite_delivery_table(spark: SparkSession, folder: str) -> DataFrame:
 def sink_delivery_csv(spark: SparkSession, folder: str) -> DataFrame:
     out = new_work_dir(spark, "deliveries_csv")
     files.sink_delivery_csv(T.deliveries(spark, folder), out)
-    return files.scan_delivery_csv(spark, out)
+    return files.read_delivery_csv_output(spark, out)
 
 
 def sink_payload_json(spark: SparkSession, folder: str) -> DataFrame:
     out = new_work_dir(spark, "payloads_json")
     files.sink_payload_json(T.outbox(spark, folder), out)
-    return files.scan_payload_json(spark, out)
+    return files.read_payload_output(spark, out)
 
 
 def sink_audit_json(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from feedwatch import schemas
+from feedwatch.sources import generations
 
 DATE_FORMAT = "yyyy-MM-dd"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -41,17 +42,25 @@ def scan_delivery_csv(spark: SparkSession, path: str, rename: dict[str, str] | N
     return df
 
 
-def sink_delivery_csv(deliveries: DataFrame, path: str) -> None:
-    """Write deliveries as CSV with a header per file, replacing the folder's contents.
+CSV_OPTIONS = {"header": "true", "encoding": "UTF-8", "dateFormat": DATE_FORMAT,
+               "timestampNTZFormat": TIMESTAMP_FORMAT,
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
-    Spark's CSV writer trims values by default; trimming is switched off so
-    ids with trailing spaces survive the round trip.
+
+def sink_delivery_csv(deliveries: DataFrame, path: str) -> str:
+    """Write deliveries as CSV with a header per file, replacing the output's previous contents.
+
+    The new rows become the output's current generation; earlier generations
+    stay on disk untouched (see ``generations``) and ``read_delivery_csv_output``
+    sees only the new one. Spark's CSV writer trims values by default;
+    trimming is switched off so ids with trailing spaces survive.
     """
-    (deliveries.write.mode("overwrite")
-     .option("header", True).option("encoding", "UTF-8")
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .option("dateFormat", DATE_FORMAT).option("timestampNTZFormat", TIMESTAMP_FORMAT)
-     .csv(path))
+    return generations.append_generation(deliveries, path, fmt="csv", options=CSV_OPTIONS)
+
+
+def read_delivery_csv_output(spark: SparkSession, path: str) -> DataFrame:
+    """The current contents of a folder written by ``sink_delivery_csv``."""
+    return generations.read_current(spark, path, schemas.DELIVERIES, fmt="csv", options=CSV_OPTIONS)
 
 
 def scan_payload_json(spark: SparkSession, path: str, json_array: bool = False) -> DataFrame:
@@ -60,27 +69,37 @@ def scan_payload_json(spark: SparkSession, path: str, json_array: bool = False)
     return df.select(*[f.name for f in schemas.PAYLOAD.fields])
 
 
-def sink_payload_json(payloads: DataFrame, path: str) -> None:
-    """Write payloads as JSON lines keeping null fields and non-ASCII text, replacing earlier output."""
-    payloads.write.mode("overwrite").option("ignoreNullFields", "false").option("encoding", "UTF-8").json(path)
+JSON_OPTIONS = {"ignoreNullFields": "false", "encoding": "UTF-8"}
+AUDIT_JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
+def sink_payload_json(payloads: DataFrame, path: str) -> str:
+    """Write payloads as JSON lines keeping null fields and non-ASCII text, replacing earlier output.
+
+    Every object carries all six top-level keys. Earlier outputs stay on disk
+    as older generations; ``read_payload_output`` sees the current one.
+    """
+    return generations.append_generation(payloads, path, fmt="json", options=JSON_OPTIONS)
+
+
+def read_payload_output(spark: SparkSession, path: str) -> DataFrame:
+    return generations.read_current(spark, path, schemas.PAYLOAD, fmt="json", options=JSON_OPTIONS)
 
 
-def sink_audit_json(entries: DataFrame, path: str) -> None:
-    """Write audit entries as JSON lines, one partition per run id.
+def sink_audit_json(entries: DataFrame, path: str) -> str:
+    """Write audit entries as JSON lines, one partition folder per run id.
 
-    Runs already in the folder are left alone; a run written again replaces
-    only its own partition. Rows are range-partitioned on (run, distributor,
-    time) first: a normal run lands in one task and one file, while a run
-    holding a large share of the log is split over several tasks.
+    Runs already in the folder are left alone; a run written again is
+    replaced by the new generation of that run only. Rows are range
+    partitioned on (run, distributor, time) first: a normal run lands in one
+    task and one file, while a run holding a large share of the log is split
+    over several tasks.
     """
-    (entries.repartitionByRange("run_id", "distributor_id", "ts").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id").option("ignoreNullFields", "false")
-     .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-     .json(path))
+    ordered = entries.repartitionByRange("run_id", "distributor_id", "ts")
+    return generations.append_generation(ordered, path, keys=["run_id"], fmt="json", options=AUDIT_JSON_OPTIONS)
 
 
 def scan_audit_json(spark: SparkSession, path: str) -> DataFrame:
-    schema = T.StructType([f for f in schemas.AUDIT_ENTRY.fields if f.name != "run_id"]
-                          + [T.StructField("run_id", T.StringType())])
-    df = spark.read.schema(schema).option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(path)
-    return df.select(*schemas.AUDIT_COLUMNS)
+    """The current entries of every run in a folder written by ``sink_audit_json``."""
+    return generations.read_current(spark, path, schemas.AUDIT_ENTRY, keys=["run_id"], fmt="json",
+                                    options=AUDIT_JSON_OPTIONS).select(*schemas.AUDIT_COLUMNS)

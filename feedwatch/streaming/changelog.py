@@ -1,12 +1,12 @@
 """Keyed tables kept current by a streaming aggregation.
 
 A streaming aggregation in update mode emits, per micro-batch, the full
-current aggregate of every key that changed. Each batch's rows are written to
-``<table>/batch_id=N`` with an overwrite of that one partition, so a batch
-replayed after a restart rewrites the same files instead of adding a second
-copy. Reading the table takes, per key, the row of the highest batch: a
-partial aggregate, so no key is gathered into one task. Only changed keys are
-written per batch, never the whole table.
+current aggregate of every key that changed. Each batch's rows are appended
+to ``<table>/batch_id=N``. A batch replayed after a restart carries the same
+rows again, which changes nothing: reading the table takes, per key, the row
+of the highest batch (identical copies tie), as a partial aggregate, so no
+key is gathered into one task. Only changed keys are written per batch,
+never the whole table, and nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -18,12 +18,11 @@ from pyspark.sql import types as T
 
 
 def write_batch(path: str):
-    """foreachBatch sink writing one idempotent partition per micro-batch."""
+    """foreachBatch sink appending each micro-batch's rows under its batch id."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(path))
+         .write.mode("append").partitionBy("batch_id").parquet(path))
 
     return sink
 

@@ -40,7 +40,7 @@ def test_dry_run_entries(spark, scratch):
                          ("D000010", "simulated", None, ""), ("D000011", "error: missing recipient", "missing recipient", ""),
                          ("D000012", "error: missing subject", "missing subject", "")]
     assert all(r.ts == TS and r.run_id == RUN for r in out)
-    record = spark.read.json(f"{scratch}/audit/records").first()
+    record = dsp.read_audit_records(spark, f"{scratch}/audit").first()
     assert (record.mode, record.total_payloads, record.sent, record.errors) == ("dry_run", 5, 3, 2)
 
 

@@ -27,11 +27,15 @@ def deliveries(spark):
 
 def test_csv_round_trip_replaces_folder(spark, scratch):
     out = f"{scratch}/csv"
-    files.sink_delivery_csv(deliveries(spark).limit(1), out)
+    first = files.sink_delivery_csv(deliveries(spark).limit(1), out)
     files.sink_delivery_csv(deliveries(spark), out)
-    back = files.scan_delivery_csv(spark, out)
+    back = files.read_delivery_csv_output(spark, out)
     assert rows(back) == rows(deliveries(spark))
     assert dict(back.dtypes)["tax_id"] == "string"
+    # The earlier output is replaced for readers but left on disk.
+    assert os.path.isdir(f"{out}/generation={first}".removeprefix("file:"))
+    files.sink_delivery_csv(deliveries(spark).limit(0), out)
+    assert files.read_delivery_csv_output(spark, out).count() == 0
 
 
 def test_csv_with_source_headers(spark, scratch):
@@ -51,10 +55,10 @@ def test_payload_json_keeps_nulls_and_text(spark, scratch):
     df = spark.createDataFrame(data, schemas.PAYLOAD)
     out = f"{scratch}/payloads"
     files.sink_payload_json(df, out)
-    files.sink_payload_json(df, out)
-    back = files.scan_payload_json(spark, out)
+    current = files.sink_payload_json(df, out)
+    back = files.read_payload_output(spark, out)
     assert rows(back) == rows(df)
-    texts = [line for line in spark.read.text(out).collect()]
+    texts = [line for line in spark.read.text(f"{out}/generation={current}").collect()]
     assert len(texts) == 2
     for t in texts:
         obj = json.loads(t.value)
