@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from feedwatch.functions import dates as D
 from feedwatch.operators.ordering import with_global_position
 from feedwatch.policy import Policy
+from feedwatch.session import ensure_checkpoint_dir
 
 ROLLUP_COLUMNS = ["distributor_id", "tax_id", "last_invoice_date", "last_file_date", "total_rows"]
 LATE_COLUMNS = ["distributor_id", "distributor_name", "tax_id", "last_file_date", "total_rows",
@@ -48,6 +49,22 @@ def rollup_all(deliveries: DataFrame) -> DataFrame:
                  F.sum("row_count").cast("long").alias("total_rows")))
 
 
+def counted_rollup(deliveries: DataFrame) -> DataFrame:
+    """``rollup_all`` plus each group's row count, written once to the shared checkpoint folder.
+
+    Jobs that need several figures from one run (the daily run, the stage
+    counts) derive them all from this small table, so the delivery log is
+    scanned once per run rather than once per figure.
+    """
+    ensure_checkpoint_dir(deliveries.sparkSession)
+    return (deliveries.groupBy("distributor_id", "tax_id")
+            .agg(F.max("invoice_date").alias("last_invoice_date"),
+                 F.max("file_date").alias("last_file_date"),
+                 F.sum("row_count").cast("long").alias("total_rows"),
+                 F.count(F.lit(1)).alias("delivery_rows"))
+            .checkpoint(eager=True))
+
+
 def delivery_rollup(deliveries: DataFrame, roster: DataFrame) -> DataFrame:
     """Rollup of the deliveries of roster distributors (exact id match)."""
     return rollup_all(deliveries).join(roster_ids(roster), "distributor_id", "left_semi") \
@@ -101,8 +118,13 @@ def flag_late(consolidated: DataFrame, as_of: dt.date, sla_days: int) -> DataFra
 def late_rows(roster: DataFrame, deliveries: DataFrame, exemptions: DataFrame | None,
               policy: Policy) -> DataFrame:
     """Consolidated rows past the cutoff, minus exempt ids, with every roster column."""
+    return late_rows_from_rollup(roster, rollup_all(deliveries), exemptions, policy)
+
+
+def late_rows_from_rollup(roster: DataFrame, rollup: DataFrame, exemptions: DataFrame | None,
+                          policy: Policy) -> DataFrame:
     roster = skip_distributors(roster, policy.skip)
-    flagged = flag_late(consolidate(roster, deliveries), policy.as_of, policy.sla_days)
+    flagged = flag_late(consolidate_rollup(roster, rollup), policy.as_of, policy.sla_days)
     late = flagged.where("is_late")
     if exemptions is not None:
         late = late.join(exempt_ids(exemptions), "distributor_id", "left_anti")
@@ -112,11 +134,7 @@ def late_rows(roster: DataFrame, deliveries: DataFrame, exemptions: DataFrame |
 def late_from_rollup(roster: DataFrame, rollup: DataFrame, exemptions: DataFrame | None,
                      policy: Policy = Policy()) -> DataFrame:
     """The late set computed from a maintained rollup instead of the raw deliveries."""
-    roster = skip_distributors(roster, policy.skip)
-    late = flag_late(consolidate_rollup(roster, rollup), policy.as_of, policy.sla_days).where("is_late")
-    if exemptions is not None:
-        late = late.join(exempt_ids(exemptions), "distributor_id", "left_anti")
-    return late.select(*LATE_COLUMNS)
+    return late_rows_from_rollup(roster, rollup, exemptions, policy).select(*LATE_COLUMNS)
 
 
 def late_distributors(roster: DataFrame, deliveries: DataFrame, exemptions: DataFrame | None,
@@ -176,13 +194,19 @@ def age_bucket_counts(deliveries: DataFrame, as_of: dt.date) -> DataFrame:
 
 def run_summary(roster: DataFrame, deliveries: DataFrame, exemptions: DataFrame,
                 policy: Policy = Policy()) -> DataFrame:
-    """Monitored, on time, late, exemptions listed, payloads and mode, in one row.
+    """Monitored, on time, late, exemptions listed, payloads and mode, in one row."""
+    return summary_from_rollup(roster, rollup_all(deliveries), exemptions, policy)
+
+
+def summary_from_rollup(roster: DataFrame, rollup: DataFrame, exemptions: DataFrame,
+                        policy: Policy = Policy()) -> DataFrame:
+    """The run summary from an already computed rollup.
 
     Consolidated rows and exemption ids are stacked into one input so a single
     aggregate produces every figure.
     """
     roster = skip_distributors(roster, policy.skip)
-    flagged = flag_late(consolidate(roster, deliveries), policy.as_of, policy.sla_days)
+    flagged = flag_late(consolidate_rollup(roster, rollup), policy.as_of, policy.sla_days)
     exempt = exempt_ids(exemptions).distinct().withColumn("_exempt", F.lit(True))
     marked = flagged.join(exempt, "distributor_id", "left").select(
         F.lit(1).alias("_monitored"),
@@ -202,18 +226,21 @@ def run_summary(roster: DataFrame, deliveries: DataFrame, exemptions: DataFrame,
 
 def row_counts(roster: DataFrame, deliveries: DataFrame, exemptions: DataFrame,
                policy: Policy = Policy()) -> DataFrame:
-    """Rows at each stage of the daily check."""
+    """Rows at each stage of the daily check, from one pass over the delivery log."""
+    rollup = counted_rollup(deliveries)
+    on_roster = rollup.join(roster_ids(roster), "distributor_id", "left_semi")
+    late = late_rows_from_rollup(roster, rollup, exemptions, policy)
     stages = [
-        ("roster", roster),
-        ("deliveries", deliveries),
-        ("rollup", delivery_rollup(deliveries, roster)),
-        ("consolidated", consolidate(roster, deliveries)),
-        ("late", late_rows(roster, deliveries, exemptions, policy)),
+        ("roster", roster.agg(F.count(F.lit(1)).alias("rows"))),
+        ("deliveries", rollup.agg(F.coalesce(F.sum("delivery_rows"), F.lit(0)).cast("long").alias("rows"))),
+        ("rollup", on_roster.agg(F.count(F.lit(1)).alias("rows"))),
+        ("consolidated", consolidate_rollup(skip_distributors(roster, policy.skip), rollup)
+         .agg(F.count(F.lit(1)).alias("rows"))),
+        ("late", late.agg(F.count(F.lit(1)).alias("rows"))),
+        ("payloads", late.agg(F.count(F.lit(1)).alias("rows"))),
     ]
-    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("stage"), "rows")
-             for name, df in stages]
-    late = parts[-1].select(F.lit("payloads").alias("stage"), "rows")
-    out = parts[0]
-    for p in parts[1:] + [late]:
-        out = out.unionByName(p)
+    out = None
+    for name, df in stages:
+        part = df.select(F.lit(name).alias("stage"), "rows")
+        out = part if out is None else out.unionByName(part)
     return out
