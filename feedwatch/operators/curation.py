@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from feedwatch import schemas
 from feedwatch.operators.freshness import ROLLUP_COLUMNS, roster_ids
+from feedwatch.session import ensure_checkpoint_dir
 from feedwatch.sources import generations
 
 RESENT_COLUMNS = ["distributor_id", "file_name", "tax_id", "invoice_date", "file_date", "row_count",
@@ -75,24 +76,29 @@ def merge_rollup_batch(root: str, deliveries: DataFrame, roster: DataFrame) -> s
     """Fold deliveries whose load day is not yet merged into the stored rollup.
 
     Batches are calendar days of ``loaded_at``. Days already in the ledger are
-    skipped, so re-running a merge changes nothing. Returns the new version,
-    or None when there was nothing new to merge.
+    skipped, so re-running a merge changes nothing. The batch is read once:
+    it is reduced per (distributor, tax id, load day) and checkpointed, and
+    the new days, the partial rollup and the emptiness test all come from
+    that small table. Returns the new generation, or None when there was
+    nothing new to merge.
     """
     spark = deliveries.sparkSession
+    ensure_checkpoint_dir(spark)
     current = committed_version(spark, root)
     merged_days = read_ledger(spark, root, current)
     batch = deliveries.withColumn("batch", F.date_format(F.to_date("loaded_at"), "yyyy-MM-dd"))
-    fresh = batch.join(merged_days, "batch", "left_anti")
-    new_days = fresh.select("batch").distinct()
-    if new_days.isEmpty():
+    per_day = (batch.join(merged_days, "batch", "left_anti")
+               .groupBy("distributor_id", "tax_id", "batch")
+               .agg(F.max("invoice_date").alias("last_invoice_date"), F.max("file_date").alias("last_file_date"),
+                    F.sum("row_count").cast("long").alias("total_rows"))
+               .checkpoint(eager=True))
+    if per_day.isEmpty():
         return None
-    partial = fresh.groupBy("distributor_id", "tax_id").agg(
-        F.max("invoice_date").alias("last_invoice_date"), F.max("file_date").alias("last_file_date"),
-        F.sum("row_count").cast("long").alias("total_rows"))
-    partial = partial.join(roster_ids(roster), "distributor_id", "left_semi")
+    fresh_days = per_day.select("batch").distinct()
+    partial = per_day.drop("batch").join(roster_ids(roster), "distributor_id", "left_semi")
     stored = read_state(spark, root, schemas.ROLLUP, current)
     state = _combine_rollup(stored.unionByName(partial)).select(*ROLLUP_COLUMNS)
-    return commit(spark, root, state, merged_days.unionByName(new_days))
+    return commit(spark, root, state, merged_days.unionByName(fresh_days))
 
 
 def _resent_candidates(rows: DataFrame) -> DataFrame:

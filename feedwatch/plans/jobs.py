@@ -21,6 +21,7 @@ from feedwatch import schemas
 from feedwatch.operators import curation, dispatch as dsp, freshness as fr, history, ingest, quality
 from feedwatch.operators import cadence, reminders as rm, resume, risk, volume
 from feedwatch.operators.transport import RuleTransport
+from feedwatch.functions.dates import wall_clock
 from feedwatch.plans import daily
 from feedwatch.policy import Policy
 from feedwatch.session import new_work_dir
@@ -380,8 +381,8 @@ def incremental_rollup_merge(spark: SparkSession, folder: str) -> DataFrame:
     root = new_work_dir(spark, "rollup_merge")
     deliveries = T.deliveries(spark, folder)
     roster = T.roster(spark, folder)
-    load_day = F.to_date("loaded_at")
-    curation.merge_rollup_batch(root, deliveries.where(load_day < F.lit(INCREMENTAL_SPLIT)), roster)
+    split = wall_clock(dt.datetime.combine(INCREMENTAL_SPLIT, dt.time()))
+    curation.merge_rollup_batch(root, deliveries.where(F.col("loaded_at") < split), roster)
     curation.merge_rollup_batch(root, deliveries, roster)
     curation.merge_rollup_batch(root, deliveries, roster)
     return curation.read_state(spark, root, schemas.ROLLUP)
