@@ -32,7 +32,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_kind", kind)
 
 
-def parse_data_lines(classified: DataFrame) -> DataFrame:
+def parse_data_lines(classified: DataFrame, keep_line: bool = False) -> DataFrame:
     fields = F.split(F.col("line"), ",", -1)
     f = [fields.getItem(i) for i in range(6)]
     file_date = _strict_date(f[3])
@@ -57,12 +57,13 @@ def parse_data_lines(classified: DataFrame) -> DataFrame:
         keep(_strict_date(f[2])).alias("invoice_date"),
         keep(file_date).alias("file_date"),
         keep(row_count).alias("row_count"),
-        keep(F.nullif(f[5], F.lit(""))).alias("file_name"))
+        keep(F.nullif(f[5], F.lit(""))).alias("file_name"),
+        *([F.col("line")] if keep_line else []))
 
 
-def parse_landing_lines(lines: DataFrame) -> DataFrame:
-    """One typed row per data line, accepted or rejected with its reason."""
-    return parse_data_lines(classify_lines(lines))
+def parse_landing_lines(lines: DataFrame, keep_line: bool = False) -> DataFrame:
+    """One typed row per data line, accepted or rejected with its reason (and its text if asked)."""
+    return parse_data_lines(classify_lines(lines), keep_line)
 
 
 def landing_file_summary(lines: DataFrame) -> DataFrame:
@@ -90,9 +91,8 @@ def quarantine_report(lines: DataFrame) -> DataFrame:
 
     The text is what a person sends back to the distributor that dropped the file.
     """
-    rejected = parse_landing_lines(lines).where(~F.col("accepted")).select("file_path", "line_no", "reject_reason")
-    with_text = rejected.join(lines.select("file_path", "line_no", "line"), ["file_path", "line_no"])
-    return with_text.groupBy("file_path", "reject_reason").agg(
+    rejected = parse_landing_lines(lines, keep_line=True).where(~F.col("accepted"))
+    return rejected.groupBy("file_path", "reject_reason").agg(
         F.count(F.lit(1)).alias("lines"),
         F.min("line_no").alias("first_line_no"),
         F.min(F.struct("line_no", "line"))["line"].alias("first_line"))

@@ -300,12 +300,10 @@ def landing_quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_landing_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Parse landing lines once, quarantine the rejects and append the accepted rows."""
     work = new_work_dir(spark, "ingest")
-    parsed = ingest.parse_landing_lines(T.landing_lines(spark, folder))
+    parsed = ingest.parse_landing_lines(T.landing_lines(spark, folder), keep_line=True)
     parsed.write.parquet(f"{work}/parsed")
     written = spark.read.parquet(f"{work}/parsed")
-    lines = T.landing_lines(spark, folder)
-    rejects = written.where(~F.col("accepted")).select("file_path", "line_no", "reject_reason") \
-        .join(lines, ["file_path", "line_no"])
+    rejects = written.where(~F.col("accepted")).select("file_path", "line_no", "reject_reason", "line")
     rejects.write.json(f"{work}/quarantine")
     table = f"feedwatch_{uuid.uuid4().hex[:12]}.deliveries"
     catalog.create_delivery_table(spark, table, location=f"{work}/table", schema_location=f"{work}/schema")
