@@ -110,3 +110,30 @@ def delivery_file_name_check(deliveries: DataFrame, roster: DataFrame) -> DataFr
              .otherwise("other"))
     return joined.select("distributor_id", "file_date", "file_name", expected.alias("expected_name"),
                          check.alias("check"))
+
+
+def tax_id_switch_dates(deliveries: DataFrame) -> DataFrame:
+    """For distributors with two or more tax ids: each tax id's date range, and whether the
+    ranges follow one another ('switch') or overlap ('mixed').
+
+    A switch means the distributor changed tax id; overlapping ranges point
+    to files sent under the wrong id. The window runs over the few tax ids of
+    one distributor, never over its files.
+    """
+    from pyspark.sql import Window
+
+    per_tax = (deliveries.where(F.col("distributor_id").isNotNull() & F.col("tax_id").isNotNull())
+               .groupBy("distributor_id", "tax_id")
+               .agg(F.min("file_date").alias("first_file_date"), F.max("file_date").alias("last_file_date"),
+                    F.count(F.lit(1)).alias("files")))
+    ordered = Window.partitionBy("distributor_id").orderBy(
+        F.col("first_file_date").asc_nulls_last(), F.col("tax_id"))
+    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    everyone = Window.partitionBy("distributor_id")
+    flagged = per_tax.withColumns({
+        "n_tax_ids": F.count(F.lit(1)).over(everyone),
+        "_overlaps": F.coalesce(F.col("first_file_date") <= F.max("last_file_date").over(earlier), F.lit(False)),
+    })
+    pattern = F.when(F.max(F.col("_overlaps").cast("int")).over(everyone) == 1, "mixed").otherwise("switch")
+    return flagged.where(F.col("n_tax_ids") >= 2).withColumn("pattern", pattern).select(
+        "distributor_id", "tax_id", "first_file_date", "last_file_date", "files", "pattern")

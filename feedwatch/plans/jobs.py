@@ -198,6 +198,10 @@ def tax_id_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.tax_id_conflicts(T.deliveries(spark, folder))
 
 
+def tax_id_switch_dates(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.tax_id_switch_dates(T.deliveries(spark, folder))
+
+
 def roster_tax_id_check(spark: SparkSession, folder: str) -> DataFrame:
     return quality.roster_tax_id_check(T.roster(spark, folder), T.deliveries(spark, folder))
 

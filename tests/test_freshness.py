@@ -112,3 +112,17 @@ def test_order_by_staleness_positions(spark):
     assert [r.position for r in ordered] == list(range(1, 101))
     keys = [(r.last_file_date, r.distributor_id, r.tax_id is not None, r.tax_id or "") for r in ordered]
     assert keys == sorted(keys)
+
+
+def test_tax_id_switch_or_mix(spark):
+    from feedwatch.operators import quality
+    d = lambda m, day: dt.date(2024, m, day)
+    deliveries = delivery_rows(spark, [
+        {"distributor_id": "S", "tax_id": "1", "file_date": d(1, 2)}, {"distributor_id": "S", "tax_id": "1", "file_date": d(3, 1)},
+        {"distributor_id": "S", "tax_id": "2", "file_date": d(3, 4)}, {"distributor_id": "S", "tax_id": "2", "file_date": d(6, 1)},
+        {"distributor_id": "M", "tax_id": "1", "file_date": d(1, 2)}, {"distributor_id": "M", "tax_id": "1", "file_date": d(5, 1)},
+        {"distributor_id": "M", "tax_id": "2", "file_date": d(3, 4)},
+        {"distributor_id": "O", "tax_id": "1", "file_date": d(1, 2)}, {"distributor_id": "O", "tax_id": None, "file_date": d(1, 3)},
+    ])
+    got = {(r.distributor_id, r.tax_id): (r.files, r.pattern) for r in quality.tax_id_switch_dates(deliveries).collect()}
+    assert got == {("S", "1"): (2, "switch"), ("S", "2"): (2, "switch"), ("M", "1"): (2, "mixed"), ("M", "2"): (1, "mixed")}
