@@ -26,6 +26,7 @@ LATE_COLUMNS = ["distributor_id", "distributor_name", "tax_id", "last_file_date"
 
 
 def roster_ids(roster: DataFrame) -> DataFrame:
+    """Non-null roster ids (repeats kept; semi and anti joins do not multiply rows)."""
     return roster.select("distributor_id").where(F.col("distributor_id").isNotNull())
 
 
@@ -97,7 +98,8 @@ def consolidated_status(roster: DataFrame, deliveries: DataFrame) -> DataFrame:
         D.day_first("last_file_date").alias("last_file_text"))
 
 
-def exempt_ids(exemptions) -> DataFrame | list:
+def exempt_ids(exemptions: DataFrame) -> DataFrame:
+    """Exempt distributor ids; a null id in the exemption list exempts nobody."""
     return exemptions.select("distributor_id").where(F.col("distributor_id").isNotNull())
 
 
