@@ -72,6 +72,23 @@ def hub_branch_volume(deliveries: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("files"), F.sum("row_count").cast("long").alias("total_rows")))
 
 
+def branch_delivery_gaps(deliveries: DataFrame, sla_days: int = 3) -> DataFrame:
+    """Gaps of at least sla_days business days between consecutive delivery dates of each hub branch.
+
+    A hub can look on time while one of its branches has stopped sending;
+    this looks at each branch's own dates.
+    """
+    branch = F.regexp_extract(F.col("file_name"), BRANCH_PATTERN, 1)
+    branched = deliveries.withColumn("branch", branch).where(F.col("branch") != "")
+    pairs = date_sets(branched, ["distributor_id", "branch"]).select(
+        "distributor_id", "branch", F.explode(consecutive()).alias("_p"))
+    gaps = pairs.select("distributor_id", "branch", F.col("_p.start").alias("gap_start"),
+                        F.col("_p.next").alias("gap_end"))
+    missing = D.weekdays_strictly_between(F.col("gap_start"), F.col("gap_end"))
+    return gaps.where(F.col("gap_end").isNotNull()).withColumn("missing_business_days", missing) \
+        .where(F.col("missing_business_days") >= sla_days)
+
+
 def delivery_dates(deliveries: DataFrame) -> DataFrame:
     """Distinct (distributor, file date) pairs: the daily grain every cadence job starts from."""
     return _dated(deliveries).select("distributor_id", "file_date").distinct()

@@ -252,6 +252,10 @@ def hub_branch_volume(spark: SparkSession, folder: str) -> DataFrame:
     return volume.hub_branch_volume(T.deliveries(spark, folder))
 
 
+def branch_delivery_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return volume.branch_delivery_gaps(T.deliveries(spark, folder), 3)
+
+
 def delivery_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return volume.delivery_gaps(T.deliveries(spark, folder), 3)
 
