@@ -3,6 +3,7 @@
     python -m feedwatch list
     python -m feedwatch run late_distributors --tables /data/feeds --show 20
     python -m feedwatch run daily_volume --tables /data/feeds --out /data/reports/daily_volume
+    python -m feedwatch daily --tables /data/feeds --root /data/runs --as-of 2025-01-07
 
 ``--out`` must not exist yet: results are never written over existing data.
 """
@@ -33,8 +34,20 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     run.add_argument("--show", type=int, default=0, help="print the first N rows")
     run.add_argument("--master", help="Spark master, e.g. local[8]; default from the environment")
+    day = sub.add_parser("daily", help="run the daily check: late set, reminders, dispatch, audit, summary")
+    day.add_argument("--tables", required=True, help="folder holding the feed tables as Parquet")
+    day.add_argument("--root", required=True, help="folder for the run's payloads, audit log and summary")
+    day.add_argument("--as-of", default=None, help="run date, YYYY-MM-DD (default: today)")
+    day.add_argument("--sla-days", type=int, default=3)
+    day.add_argument("--mode", default="test", choices=["test", "production"])
+    day.add_argument("--test-address", default=None, help="recipient of every message in test mode")
+    day.add_argument("--endpoint", default=None, help="send for real to this webhook (default: dry run)")
+    day.add_argument("--skip", nargs="*", default=[], help="distributor ids to leave out of this run")
+    day.add_argument("--master", help="Spark master, e.g. local[8]; default from the environment")
     args = parser.parse_args(argv)
 
+    if args.command == "daily":
+        return run_daily(args)
     todo = available_jobs()
     if args.command == "list":
         for name, fn in todo.items():
@@ -56,5 +69,25 @@ def main(argv: list[str] | None = None) -> int:
     return 0
 
 
+def run_daily(args) -> int:
+    import datetime as dt
+
+    from feedwatch.operators.transport import WebhookTransport
+    from feedwatch.plans import daily
+    from feedwatch.policy import Policy
+    from feedwatch.sources import tables
+
+    extra = {"test_address": args.test_address} if args.test_address else {}
+    policy = Policy(as_of=dt.date.fromisoformat(args.as_of) if args.as_of else dt.date.today(),
+                    sla_days=args.sla_days, mode=args.mode, skip=tuple(args.skip), **extra)
+    spark = build_session(master=args.master)
+    transport = WebhookTransport(args.endpoint) if args.endpoint else None
+    summary = daily.daily_sla_run(tables.roster(spark, args.tables), tables.deliveries(spark, args.tables),
+                                  tables.exemptions(spark, args.tables), args.root, policy,
+                                  dry_run=transport is None, transport=transport)
+    summary.show(truncate=False)
+    return 0
+
+
 if __name__ == "__main__":
     sys.exit(main())

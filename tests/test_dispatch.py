@@ -130,3 +130,14 @@ def test_transport_exception_is_a_row_failure(spark, scratch):
     out = dsp.dispatch(df, f"{scratch}/audit", RUN, TS, dry_run=False, transport=ExplodingTransport())
     got = sorted((r.distributor_id, r.status, r.error) for r in out.collect())
     assert got == [("D1", "sent", None), ("D2", "error: connection reset", "connection reset"), ("D3", "sent", None)]
+
+
+def test_webhook_failure_is_recorded_without_network(spark, scratch):
+    from feedwatch.operators.transport import WebhookTransport
+
+    # An address with a scheme the HTTP client rejects: every send fails locally, no connection is made.
+    transport = WebhookTransport("unsupported-scheme://feeds.example/hook", timeout=1.0)
+    df = payloads(spark, [payload("D1"), payload("D2", to=None)])
+    out = sorted((r.distributor_id, r.status.split(":")[0], r.error is not None)
+                 for r in dsp.dispatch(df, f"{scratch}/audit", RUN, TS, dry_run=False, transport=transport).collect())
+    assert out == [("D1", "error", True), ("D2", "error", True)]
