@@ -97,6 +97,21 @@ def compact(d) -> Column:
     return F.date_format(_col(d), "yyyyMMdd")
 
 
+def parse_date(c) -> Column:
+    """Text or timestamp to a date; a missing value stays missing, and with ANSI mode on
+    (the default) text that is not a date raises instead of turning into null."""
+    return F.to_date(_col(c))
+
+
+def strict_date(text) -> Column:
+    """A date written exactly as yyyy-MM-dd that exists in the calendar, else null.
+
+    Used to validate untrusted files: '2024-1-5', '2024-02-30' or '03/01/2024' give null.
+    """
+    t = _col(text)
+    return F.when(t.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(t, "yyyy-MM-dd"))
+
+
 def weekday_name(d) -> Column:
     """The weekday's English name, e.g. 'Wednesday'."""
     return F.date_format(_col(d), "EEEE")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedwatch.functions.dates import strict_date
 from feedwatch.functions.text import is_blank
 
 # The header line every landing file must start with.
@@ -21,11 +22,6 @@ PARSED_COLUMNS = ["file_path", "line_no", "accepted", "reject_reason", "distribu
                   "invoice_date", "file_date", "row_count", "file_name"]
 
 
-def _strict_date(text):
-    shaped = text.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
-    return F.when(shaped, F.try_to_date(text, "yyyy-MM-dd"))
-
-
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Tag every landing line as header, blank or data (data lines get a parse)."""
     kind = F.when(F.col("line_no") == 1, "header").when(is_blank("line"), "blank").otherwise("data")
@@ -35,8 +31,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 def parse_data_lines(classified: DataFrame, keep_line: bool = False) -> DataFrame:
     fields = F.split(F.col("line"), ",", -1)
     f = [fields.getItem(i) for i in range(6)]
-    file_date = _strict_date(f[3])
-    invoice_ok = (f[2] == "") | _strict_date(f[2]).isNotNull()
+    file_date = strict_date(f[3])
+    invoice_ok = (f[2] == "") | strict_date(f[2]).isNotNull()
     digits = f[4].rlike("^[0-9]+$")
     stripped = F.regexp_replace(f[4], "^0+", "")
     too_big = (F.length(stripped) > 10) | ((F.length(stripped) == 10) & (stripped > F.lit(MAX_INT)))
@@ -54,7 +50,7 @@ def parse_data_lines(classified: DataFrame, keep_line: bool = False) -> DataFram
         "file_path", "line_no", ok.alias("accepted"), reason.alias("reject_reason"),
         keep(f[0]).alias("distributor_id"),
         keep(F.nullif(f[1], F.lit(""))).alias("tax_id"),
-        keep(_strict_date(f[2])).alias("invoice_date"),
+        keep(strict_date(f[2])).alias("invoice_date"),
         keep(file_date).alias("file_date"),
         keep(row_count).alias("row_count"),
         keep(F.nullif(f[5], F.lit(""))).alias("file_name"),

@@ -78,3 +78,16 @@ def test_documented_examples(spark):
     df = spark.createDataFrame([(dt.date(2024, 1, 11), dt.date(2024, 1, 17)), (dt.date(2024, 1, 13), dt.date(2024, 1, 18))],
                                "last date, as_of date")
     assert [r.b for r in df.select(D.business_days_between("last", "as_of").alias("b")).collect()] == [4, 3]
+
+
+def test_parse_and_strict_dates(spark):
+    import pytest
+
+    df = spark.createDataFrame([("2024-02-29",), ("2024-02-30",), ("2024-1-5",), (None,)], "t string")
+    got = [r.d for r in df.select(D.strict_date("t").alias("d")).collect()]
+    assert got == [dt.date(2024, 2, 29), None, None, None]
+    good = spark.createDataFrame([("2024-02-29",), (None,)], "t string")
+    assert [r.d for r in good.select(D.parse_date("t").alias("d")).collect()] == [dt.date(2024, 2, 29), None]
+    if spark.conf.get("spark.sql.ansi.enabled") == "true":
+        with pytest.raises(Exception):
+            spark.createDataFrame([("yesterday",)], "t string").select(D.parse_date("t")).collect()
