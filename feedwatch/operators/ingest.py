@@ -92,3 +92,30 @@ def quarantine_report(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
         F.min("line_no").alias("first_line_no"),
         F.min(F.struct("line_no", "line"))["line"].alias("first_line"))
+
+
+def landing_load_reconciliation(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Per landing file: accepted lines already in the delivery log with the same row count
+    ('loaded'), in the log under the same distributor, file name and file date but another
+    row count ('count_differs'), or not in the log yet ('not_loaded').
+
+    The log is first cut to the landing files' date range (a filter that reaches the Parquet
+    scan), then reduced to distinct keys, so both join sides stay small.
+    """
+    keys = ["distributor_id", "file_name", "file_date"]
+    accepted = parse_landing_lines(lines).where("accepted").select("file_path", "line_no", *keys, "row_count")
+    lo, hi = accepted.agg(F.min("file_date"), F.max("file_date")).first()
+    recent = deliveries.where(F.col("file_date").between(F.lit(lo), F.lit(hi))) if lo is not None \
+        else deliveries.where(F.lit(False))
+    counts = recent.select(*keys, "row_count").distinct()
+    with_count = counts.withColumn("_count", F.lit(True))
+    with_key = counts.select(*keys).distinct().withColumn("_key", F.lit(True))
+    matched = accepted.join(with_key, keys, "left").join(with_count, keys + ["row_count"], "left")
+    status = (F.when(F.col("_count").isNotNull(), "loaded")
+              .when(F.col("_key").isNotNull(), "count_differs").otherwise("not_loaded"))
+    marked = matched.withColumn("status", status)
+    return marked.groupBy("file_path").agg(
+        F.count(F.lit(1)).alias("accepted"),
+        F.count_if(F.col("status") == "loaded").alias("loaded"),
+        F.count_if(F.col("status") == "count_differs").alias("count_differs"),
+        F.count_if(F.col("status") == "not_loaded").alias("not_loaded"))

@@ -305,6 +305,10 @@ def landing_quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.quarantine_report(T.landing_lines(spark, folder))
 
 
+def landing_load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.landing_load_reconciliation(T.landing_lines(spark, folder), T.deliveries(spark, folder))
+
+
 def ingest_landing_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Parse landing lines once, quarantine the rejects and append the accepted rows."""
     work = new_work_dir(spark, "ingest")
