@@ -74,11 +74,11 @@ def run_daily(args) -> int:
 
     from feedwatch.operators.transport import WebhookTransport
     from feedwatch.plans import daily
-    from feedwatch.policy import Policy
+    from feedwatch.policy import Policy, today
     from feedwatch.sources import tables
 
     extra = {"test_address": args.test_address} if args.test_address else {}
-    policy = Policy(as_of=dt.date.fromisoformat(args.as_of) if args.as_of else dt.date.today(),
+    policy = Policy(as_of=dt.date.fromisoformat(args.as_of) if args.as_of else today(),
                     sla_days=args.sla_days, mode=args.mode, skip=tuple(args.skip), **extra)
     spark = build_session(master=args.master)
     transport = WebhookTransport(args.endpoint) if args.endpoint else None

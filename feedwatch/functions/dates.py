@@ -35,12 +35,6 @@ def wall_clock(ts: dt.datetime) -> Column:
     return F.lit(ts.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
-def date_lit(d: dt.date | str) -> Column:
-    if isinstance(d, str):
-        d = dt.date.fromisoformat(d)
-    return F.lit(d)
-
-
 def weekday_index(d) -> Column:
     """W(d): the number of Monday-to-Friday dates in [1970-01-05, d)."""
     k = F.datediff(_col(d), F.lit(EPOCH_MONDAY))

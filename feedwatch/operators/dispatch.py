@@ -22,7 +22,7 @@ from feedwatch.functions.status import DRY_RUN_STATUSES, error_message, failed,
 from feedwatch.functions.text import unicode_trim
 from feedwatch.operators import transport as transport_module
 from feedwatch.session import ensure_checkpoint_dir
-from feedwatch.sources import generations
+from feedwatch.sources import files, generations
 
 cloudpickle.register_pickle_by_value(transport_module)
 
@@ -87,7 +87,7 @@ RECORD_SCHEMA = T.StructType([
     T.StructField("sent", T.LongType()), T.StructField("errors", T.LongType()),
     T.StructField("details", T.ArrayType(T.StructType(
         [f for f in schemas.AUDIT_ENTRY.fields if f.name in DETAIL_FIELDS])))])
-JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+JSON_OPTIONS = files.AUDIT_JSON_OPTIONS
 
 
 def dispatch(payloads: DataFrame, audit_dir: str, run_id: str, run_ts: dt.datetime,
