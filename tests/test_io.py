@@ -145,3 +145,16 @@ def test_workbooks_shared_inline_and_sparse_cells(spark, scratch):
     assert got == [("D1", None, "00012345678901"), ("D2", "42", None), ("D3", None, None)]
     assert all(t == "string" for _, t in df.dtypes)
     assert df.where(F.col("source_file").endswith("one.xlsx")).count() == 2
+
+
+def test_workbook_na_tokens_are_opt_in(spark, scratch):
+    folder = os.path.join(scratch, "na")
+    os.makedirs(folder)
+    sheet = ('<row r="1"><c r="A1" t="inlineStr"><is><t>ID</t></is></c><c r="B1" t="inlineStr"><is><t>EMAIL DTR</t></is></c></row>'
+             '<row r="2"><c r="A2" t="inlineStr"><is><t>D1</t></is></c><c r="B2" t="inlineStr"><is><t>N/A</t></is></c></row>')
+    with open(os.path.join(folder, "book.xlsx"), "wb") as fh:
+        fh.write(xlsx(sheet, []))
+    kept = workbook.scan_roster_workbook(spark, folder, headers=schemas.ROSTER_SOURCE_NAMES).first()
+    nulled = workbook.scan_roster_workbook(spark, folder, headers=schemas.ROSTER_SOURCE_NAMES,
+                                           na_tokens=workbook.SPREADSHEET_NA_TOKENS).first()
+    assert kept.contact_email == "N/A" and nulled.contact_email is None
