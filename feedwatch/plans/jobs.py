@@ -48,60 +48,74 @@ def _inputs(spark: SparkSession, folder: str):
 # --- rollup, consolidation and the SLA check -------------------------------------------
 
 def delivery_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest invoice date, latest file date and total rows per roster distributor and tax id."""
     return fr.delivery_rollup(T.deliveries(spark, folder), T.roster(spark, folder))
 
 
 def consolidated_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Every roster row with its latest dates, day-first text dates, total rows and never-delivered flag."""
     return fr.consolidated_status(T.roster(spark, folder), T.deliveries(spark, folder))
 
 
 def late_distributors(spark: SparkSession, folder: str) -> DataFrame:
+    """Distributors late on 2024-12-31 under the three-business-day SLA, with days overdue."""
     return fr.late_distributors(*_inputs(spark, folder), Policy(as_of=AS_OF))
 
 
 def skip_for_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2024-12-31 late set with two distributors left out of monitoring for this run."""
     return fr.late_distributors(*_inputs(spark, folder), Policy(as_of=AS_OF, skip=SKIP_IDS))
 
 
 def exemption_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Exempt distributors that would be late without their exemption, with its reason."""
     return fr.exemption_effect(*_inputs(spark, folder), Policy(as_of=AS_OF))
 
 
 def business_days_since_last_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Business days from each rollup row's latest file to the run date."""
     return fr.business_days_since_last_file(delivery_rollup(spark, folder), AS_OF)
 
 
 def order_by_staleness(spark: SparkSession, folder: str) -> DataFrame:
+    """The rollup numbered from the stalest latest file to the freshest."""
     return fr.order_by_staleness(delivery_rollup(spark, folder))
 
 
 def never_delivered(spark: SparkSession, folder: str) -> DataFrame:
+    """Roster distributors with no delivery at all."""
     return fr.never_delivered(T.roster(spark, folder), T.deliveries(spark, folder))
 
 
 def delivery_status_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """Every delivery with its calendar-day status on the run date, oldest file first."""
     return fr.delivery_status_listing(T.deliveries(spark, folder), AS_OF)
 
 
 def age_bucket_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliveries aged at most two calendar days, and more than three, on the run date."""
     return fr.age_bucket_counts(T.deliveries(spark, folder), AS_OF)
 
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One-row summary of the 2024-12-31 check: monitored, on time, late, exemptions, payloads, mode."""
     return fr.run_summary(*_inputs(spark, folder), Policy(as_of=AS_OF))
 
 
 def row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows at each stage of the daily check."""
     return fr.row_counts(*_inputs(spark, folder), Policy(as_of=AS_OF))
 
 
 # --- reminders ---------------------------------------------------------------------------
 
 def recipient_routing(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned addresses and the production recipient and copy list of every roster row."""
     return rm.recipient_routing(T.roster(spark, folder))
 
 
 def roster_contact_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality class of each roster row's main contact address."""
     return rm.contact_quality(T.roster(spark, folder))
 
 
@@ -116,16 +130,19 @@ def reminder_payloads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encode_payload_json(spark: SparkSession, folder: str) -> DataFrame:
+    """The JSON text each waiting payload would be posted as, nulls kept."""
     return rm.encode_payload_json(T.outbox(spark, folder))
 
 
 def preview_payload(spark: SparkSession, folder: str) -> DataFrame:
+    """The first waiting payload, without its metadata, for a person to check."""
     return rm.preview_payload(T.outbox(spark, folder), 1)
 
 
 # --- dispatch and the audit log ----------------------------------------------------------
 
 def dispatch_and_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Dry-run dispatch of the outbox: one audit entry per payload, logged under the run id."""
     return dsp.dispatch(T.outbox(spark, folder), new_work_dir(spark, "audit"), RUN_ID, RUN_TS, dry_run=True)
 
 
@@ -138,52 +155,64 @@ def live_dispatch_fake_transport(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resume_dispatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Resume run-20241231-0700: attempt only the payloads the run has not logged yet."""
     return resume.resume_dispatch(T.outbox(spark, folder), T.dispatch_log(spark, folder),
                                   new_work_dir(spark, "audit"), RUN_ID, RESUME_TS, dry_run=True)
 
 
 def daily_sla_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole daily run for 2024-12-31: late set, payload file, dry-run dispatch, audit and summary row."""
     return daily.daily_sla_run(*_inputs(spark, folder), new_work_dir(spark, "daily"), Policy(as_of=AS_OF))
 
 
 def outcome_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every logged attempt labelled OK or ERROR, with its copy list when present."""
     return dsp.outcome_report(T.dispatch_log(spark, folder))
 
 
 def failed_dispatches(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed dispatch attempts with distributor, subject and error message."""
     return dsp.failed_dispatches(T.dispatch_log(spark, folder))
 
 
 def dispatch_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Attempts, successful sends and failures per logged run."""
     return dsp.dispatch_totals(T.dispatch_log(spark, folder))
 
 
 def audit_record(spark: SparkSession, folder: str) -> DataFrame:
+    """One nested audit record per logged run: time, mode, totals and sorted entries."""
     return dsp.audit_records(T.dispatch_log(spark, folder))
 
 
 def dispatch_error_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed attempts grouped by error message, with distributors, runs and time range."""
     return dsp.dispatch_error_breakdown(T.dispatch_log(spark, folder))
 
 
 def retry_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run, distributors whose every attempt failed, with the latest error."""
     return dsp.retry_candidates(T.dispatch_log(spark, folder))
 
 
 def repeat_reminded_distributors(spark: SparkSession, folder: str) -> DataFrame:
+    """Distributors reminded successfully in at least three runs of December 2024."""
     return dsp.repeat_reminded(T.dispatch_log(spark, folder), REMIND_FROM, REMIND_TO, 3)
 
 
 def reminder_suppression(spark: SparkSession, folder: str) -> DataFrame:
+    """Late rows already reminded successfully in the last two days, which today's run can skip."""
     late = fr.late_distributors(*_inputs(spark, folder), Policy(as_of=AS_OF))
     return dsp.reminder_suppression(late, T.dispatch_log(spark, folder), AS_OF, 2)
 
 
 def reminder_effectiveness(spark: SparkSession, folder: str) -> DataFrame:
+    """The next file delivered after each successful reminder, and how many business days it took."""
     return dsp.reminder_effectiveness(T.dispatch_log(spark, folder), T.deliveries(spark, folder))
 
 
 def distributor_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery, tax id and reminder history per roster distributor."""
     return volume.distributor_scorecard(T.roster(spark, folder), T.deliveries(spark, folder),
                                         T.dispatch_log(spark, folder))
 
@@ -191,72 +220,89 @@ def distributor_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 # --- data quality --------------------------------------------------------------------------
 
 def duplicate_roster_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Roster ids listed more than once, which would send duplicate reminders."""
     return quality.duplicate_roster_ids(T.roster(spark, folder))
 
 
 def tax_id_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distributors that delivered under more than one tax id."""
     return quality.tax_id_conflicts(T.deliveries(spark, folder))
 
 
 def tax_id_switch_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Tax id date ranges of multi-tax-id distributors, and whether they switch or overlap."""
     return quality.tax_id_switch_dates(T.deliveries(spark, folder))
 
 
 def roster_tax_id_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Presence, format and agreement with deliveries of each roster row's tax id."""
     return quality.roster_tax_id_check(T.roster(spark, folder), T.deliveries(spark, folder))
 
 
 def future_dated_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliveries dated after the day they were loaded."""
     return quality.future_dated_files(T.deliveries(spark, folder))
 
 
 def late_loaded_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Files loaded more than two days after their file date."""
     return quality.late_loaded_files(T.deliveries(spark, folder), 2)
 
 
 def duplicate_delivery_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery rows loaded more than once with identical content, with their copies."""
     return quality.duplicate_delivery_rows(T.deliveries(spark, folder))
 
 
 def unknown_distributor_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliveries of ids on no roster, per id, with volume and date range."""
     return quality.unknown_distributor_deliveries(T.deliveries(spark, folder), T.roster(spark, folder))
 
 
 def delivery_file_name_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Each delivered file's name against its distributor's '<base_code>_<yyyyMMdd>.csv' convention."""
     return quality.delivery_file_name_check(T.deliveries(spark, folder), T.roster(spark, folder))
 
 
 # --- volume and cadence --------------------------------------------------------------------
 
 def daily_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Files and data rows per distributor and file date."""
     return volume.daily_volume(T.deliveries(spark, folder))
 
 
 def weekday_delivery_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct delivery dates and files per distributor and day of the week."""
     return volume.weekday_delivery_profile(T.deliveries(spark, folder))
 
 
 def approx_distributors_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated number of distinct distributors that delivered on each file date."""
     return volume.approx_distributors_per_day(T.deliveries(spark, folder))
 
 
 def approx_row_count_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 95th percentile of rows per file, per distributor."""
     return volume.approx_row_count_quantiles(T.deliveries(spark, folder))
 
 
 def volume_anomaly_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Files more than five times below or above their distributor's median volume."""
     return volume.volume_anomaly_flags(T.deliveries(spark, folder))
 
 
 def hub_branch_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Files and data rows per distributor, branch and file date for branch-named files."""
     return volume.hub_branch_volume(T.deliveries(spark, folder))
 
 
 def branch_delivery_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Gaps of at least three business days between the deliveries of each hub branch."""
     return volume.branch_delivery_gaps(T.deliveries(spark, folder), 3)
 
 
 def delivery_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Gaps of at least three business days between consecutive delivery dates of each distributor."""
     return volume.delivery_gaps(T.deliveries(spark, folder), 3)
 
 
@@ -284,28 +330,34 @@ def sla_history_by_day(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compliance_rate_by_distributor(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of weekday runs from October to December 2024 on which each distributor was on time."""
     return history.compliance_rate(*_inputs(spark, folder), HISTORY_FROM, HISTORY_TO)
 
 
 def sla_breach_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Late weekday runs per distributor in October to December 2024, with the longest and open streaks."""
     return history.sla_breach_streaks(*_inputs(spark, folder), HISTORY_FROM, HISTORY_TO)
 
 
 def late_set_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Distributors newly late, recovered or still late between 2024-12-20 and 2024-12-31."""
     return history.late_set_changes(*_inputs(spark, folder), PREVIOUS_RUN, AS_OF)
 
 
 # --- landing files ----------------------------------------------------------------------------
 
 def landing_file_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing file: header check and counts of accepted, rejected and blank lines."""
     return ingest.landing_file_summary(T.landing_lines(spark, folder))
 
 
 def landing_quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected landing lines per file and reason, with the first offending line."""
     return ingest.quarantine_report(T.landing_lines(spark, folder))
 
 
 def landing_load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing file: accepted lines already loaded, loaded with another row count, or not loaded."""
     return ingest.landing_load_reconciliation(T.landing_lines(spark, folder), T.deliveries(spark, folder))
 
 
@@ -356,18 +408,21 @@ def overwrite_delivery_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sink_delivery_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the deliveries as CSV and read the current output back."""
     out = new_work_dir(spark, "deliveries_csv")
     files.sink_delivery_csv(T.deliveries(spark, folder), out)
     return files.read_delivery_csv_output(spark, out)
 
 
 def sink_payload_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the waiting payloads as JSON lines with every field, and read them back."""
     out = new_work_dir(spark, "payloads_json")
     files.sink_payload_json(T.outbox(spark, folder), out)
     return files.read_payload_output(spark, out)
 
 
 def sink_audit_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the dispatch log as JSON partitioned by run, and read the current entries back."""
     out = new_work_dir(spark, "audit_json")
     files.sink_audit_json(T.dispatch_log(spark, folder), out)
     return files.scan_audit_json(spark, out)
@@ -405,6 +460,7 @@ def _delivery_source(folder: str) -> str:
 
 
 def streaming_delivery_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """The delivery rollup kept current by a stream over the delivery files."""
     work = new_work_dir(spark, "stream_rollup")
     stream = streaming.delivery_stream(spark, _delivery_source(folder))
     q = streaming.start_delivery_rollup(stream, T.roster(spark, folder), f"{work}/rollup", f"{work}/checkpoint")
@@ -423,6 +479,7 @@ def streaming_late_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_daily_load_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Files, rows and late files per distributor and load day, kept by a stream."""
     work = new_work_dir(spark, "stream_load_counts")
     stream = streaming.delivery_stream(spark, _delivery_source(folder))
     q = streaming.start_daily_load_counts(stream, f"{work}/counts", f"{work}/checkpoint")
@@ -432,6 +489,7 @@ def streaming_daily_load_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_dispatch_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Dry-run dispatch of payloads as they arrive, entries written exactly once."""
     work = new_work_dir(spark, "stream_dispatch")
     stream = streaming.outbox_stream(spark, f"{folder.rstrip('/')}/outbox_payloads*.parquet")
     q = streaming.start_dispatch_audit(stream, f"{work}/entries", f"{work}/checkpoint", RUN_ID)
