@@ -17,3 +17,13 @@ def test_matches_sql_on_sf001(spark, sf001, name):
 @pytest.mark.parametrize("name", sorted(STATED))
 def test_matches_sql_on_odd_tables(spark, odd, name):
     assert_same(getattr(jobs, name)(spark, odd), odd, STATED[name])
+
+
+@pytest.mark.parametrize("name", sorted(STATED))
+def test_matches_sql_on_smallest_tables(spark, name):
+    import os
+
+    from tests.conftest import data_root
+
+    folder = os.path.join(data_root(), "sf0.001")
+    assert_same(getattr(jobs, name)(spark, folder), folder, STATED[name])
