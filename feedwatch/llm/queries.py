@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwatch.llm import decontamination, packing, token_files, toxicity
+from feedwatch.llm import decontamination, near_duplicates, packing, token_files, toxicity
 from feedwatch.llm.tokens import tokenizer_file
 from feedwatch.session import new_work_dir
 
@@ -50,3 +50,8 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     path = new_work_dir(spark, "token-files")
     token_files.write_token_files(_table(spark, folder, "documents"), path, tokenizer_file("word_bpe_49k.json"), end=2)
     return token_files.token_checksums(token_files.read_token_files(spark, path))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near copies that each document belongs to, at 85 % common shingles."""
+    return near_duplicates.near_duplicate_classes(_table(spark, folder, "documents"), percent=85)
