@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwatch.llm import decontamination, near_duplicates, packing, token_files, toxicity
+from feedwatch.llm import decontamination, near_duplicates, packing, similar_vectors, token_files, toxicity
 from feedwatch.llm.tokens import tokenizer_file
 from feedwatch.session import new_work_dir
 
@@ -55,3 +55,8 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near copies that each document belongs to, at 85 % common shingles."""
     return near_duplicates.near_duplicate_classes(_table(spark, folder, "documents"), percent=85)
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and classes of embeddings with a cosine of at least 0.93 under one label."""
+    return similar_vectors.similar_vector_classes(_table(spark, folder, "embeddings"), threshold=0.93)
