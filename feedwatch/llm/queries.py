@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwatch.llm import decontamination, near_duplicates, packing, similar_vectors, token_files, toxicity
+from feedwatch.llm import decontamination, near_duplicates, packing, repeated_passages, similar_vectors, token_files, toxicity
 from feedwatch.llm.tokens import tokenizer_file
 from feedwatch.session import new_work_dir
 
@@ -60,3 +60,9 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Links and classes of embeddings with a cosine of at least 0.93 under one label."""
     return similar_vectors.similar_vector_classes(_table(spark, folder, "embeddings"), threshold=0.93)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 50 words that an earlier one has."""
+    kept = repeated_passages.remove_repeated_passages(_table(spark, folder, "documents"), window=50)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))

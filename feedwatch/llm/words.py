@@ -136,3 +136,14 @@ def parts(batch: pa.RecordBatch, column: str = "text", most: int = 2 << 20) -> I
         to = max(at + 1, int(np.searchsorted(total, total[at] + most, "right")) - 1)
         yield batch.slice(at, to - at)
         at = to
+
+
+def rolling_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """A hash of every run of ``length`` consecutive words, whichever texts they belong to."""
+    n = len(words)
+    if n < length:
+        return np.zeros(0, np.uint64)
+    up, down = (_up, _down) if n <= BLOCK else (_powers(_BASE, n), _powers(pow(_BASE, -1, 1 << 64), n))
+    total = np.zeros(n + 1, np.uint64)
+    np.cumsum(words * up[:n], out=total[1:])
+    return mixed((total[length:] - total[:-length]) * down[:n - length + 1])
