@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwatch.llm import decontamination, near_duplicates, packing, repeated_passages, similar_vectors, token_files, toxicity
+from feedwatch.llm import decontamination, language_model, near_duplicates, packing, repeated_passages, similar_vectors, token_files, toxicity
 from feedwatch.llm.tokens import tokenizer_file
 from feedwatch.session import new_work_dir
 
@@ -66,3 +66,9 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages of 50 words that an earlier one has."""
     kept = repeated_passages.remove_repeated_passages(_table(spark, folder, "documents"), window=50)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of each document under a model of six sevenths of them."""
+    scored = language_model.score_documents(_table(spark, folder, "documents"), training=id_remainder(7) != 2)
+    return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
