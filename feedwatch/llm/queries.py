@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwatch.llm import decontamination, language_model, near_duplicates, packing, repeated_passages, similar_vectors, token_files, toxicity
+from feedwatch.llm import decontamination, language_model, near_duplicates, packing, repeated_passages, similar_vectors, site_quality, surrogates, token_files, toxicity
 from feedwatch.llm.tokens import tokenizer_file
 from feedwatch.session import new_work_dir
 
@@ -72,3 +72,14 @@ def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probability of each document under a model of six sevenths of them."""
     scored = language_model.score_documents(_table(spark, folder, "documents"), training=id_remainder(7) != 2)
     return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents, with personal data and secrets replaced by values of the same kind."""
+    return surrogates.replace_personal_data(_table(spark, folder, "documents"), key="feedwatch training data")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of each document from its text, its source and the source's texts in the same language."""
+    learnt = _table(spark, folder, "labels").where(id_remainder(3) != 1)
+    return site_quality.score_quality(_table(spark, folder, "documents"), learnt, site=F.col("source"), section=F.col("lang"))

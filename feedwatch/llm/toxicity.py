@@ -40,10 +40,10 @@ class Settings:
     sizes: tuple[int, ...] = (3, 4, 5)
     buckets_log2: int = 18
     dimensions: int = 8
-    sample_rows: int = 4000
+    sample_rows: int = 3000
     sample_chars: int = 16_000_000
-    epochs: int = 40
-    rate: float = 0.5
+    epochs: int = 80
+    rate: float = 1.0
     seed: int = 7
 
 
@@ -196,17 +196,18 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, s: Settings) -> lis
 
 
 def score_toxicity(documents: DataFrame, labels: DataFrame, settings: Settings | None = None,
-                   threshold: float = 0.7) -> DataFrame:
+                   threshold: float = 0.7, learn_from: DataFrame | None = None) -> DataFrame:
     """``documents`` with its columns, and ``score`` (0 to 1) and ``predicted`` (0 or 1).
 
     ``labels`` (doc_id, toxic) names the texts to learn from; the caller leaves
-    out those it wants to test on. Only the text is an input of the score. The
+    out those it wants to test on. Their texts are taken from ``learn_from``, or
+    else from ``documents``. Only the text is an input of the score. The
     model is a table of a fixed size, broadcast to the tasks; every text is
     scored whole, in one pass without a shuffle. Columns of ``documents`` that
     are named like a result are replaced.
     """
     s = settings or Settings()
-    sample = labelled_sample(documents, labels, s)
+    sample = labelled_sample(documents if learn_from is None else learn_from, labels, s)
     table, bias = train([t for t, _ in sample], [y for _, y in sample], s)
     model = documents.sparkSession.sparkContext.broadcast((table.astype(np.float32), bias))
     kept = documents.drop("score", "predicted")
