@@ -150,7 +150,7 @@ def _odds(factor: float) -> np.ndarray:
     return odds
 
 
-def score_documents(documents: DataFrame, training: Column, block_bytes: int = 16 << 20, least_blocks: int = 8) -> DataFrame:
+def score_documents(documents: DataFrame, training: Column, block_bytes: int = 8 << 20, least_blocks: int = 8) -> DataFrame:
     """doc_id, training, n_tokens, n_known, train_tokens, base_score and score for each text.
 
     The model learns from the rows where ``training`` is true. Words are cut at
@@ -165,7 +165,7 @@ def score_documents(documents: DataFrame, training: Column, block_bytes: int = 1
                              F.coalesce(training, F.lit(False)).alias("training"))
     total = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 0
     blocks = max(least_blocks, -(-total // block_bytes))
-    ranges = 1 << max(2, int(blocks).bit_length() - 1)
+    ranges = 1 << int(blocks).bit_length()
     # Both uses below need the same exchange, so the texts are shuffled once.
     dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int")).groupBy("block")
     messages = dealt.applyInArrow(lambda t: _ask(t, ranges), MESSAGES)
