@@ -14,14 +14,12 @@ its own partition and readers fold the partitions (see ``merge_resent_batch``).
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedwatch import schemas
 from feedwatch.operators.freshness import ROLLUP_COLUMNS, roster_ids
-from feedwatch.session import ensure_checkpoint_dir
 from feedwatch.sources import generations
 
 RESENT_COLUMNS = ["distributor_id", "file_name", "tax_id", "invoice_date", "file_date", "row_count",
@@ -31,6 +29,7 @@ RESENT_SCHEMA = T.StructType([
     T.StructField("tax_id", T.StringType()), T.StructField("invoice_date", T.DateType()),
     T.StructField("file_date", T.DateType()), T.StructField("row_count", T.IntegerType()),
     T.StructField("loaded_at", T.TimestampNTZType()), T.StructField("versions", T.LongType())])
+BATCH = T.StructType([T.StructField("batch", T.StringType())])
 LEDGER_SCHEMA = T.StructType([T.StructField("batch", T.StringType())])
 
 
@@ -72,33 +71,27 @@ def _combine_rollup(rows: DataFrame) -> DataFrame:
         F.sum("total_rows").cast("long").alias("total_rows"))
 
 
-def merge_rollup_batch(root: str, deliveries: DataFrame, roster: DataFrame) -> str | None:
-    """Fold deliveries whose load day is not yet merged into the stored rollup.
+def merge_rollup_batch(root: str, deliveries: DataFrame, roster: DataFrame, batch_name: str) -> str | None:
+    """Fold one batch of deliveries into the stored rollup.
 
-    Batches are calendar days of ``loaded_at``. Days already in the ledger are
-    skipped, so re-running a merge changes nothing. The batch is read once:
-    it is reduced per (distributor, tax id, load day) and checkpointed, and
-    the new days, the partial rollup and the emptiness test all come from
-    that small table. Returns the new generation, or None when there was
-    nothing new to merge.
+    The caller names the batch (for example "2024-12-31 morning") and passes
+    its rows only, best by a range of ``loaded_at``, which reaches the file
+    scan. The name and the new state are committed together: merging a name
+    again changes nothing, and a merge that was cut short is done anew.
+    Returns the new generation, or None if the name was merged before.
     """
     spark = deliveries.sparkSession
-    ensure_checkpoint_dir(spark)
     current = committed_version(spark, root)
-    merged_days = read_ledger(spark, root, current)
-    batch = deliveries.withColumn("batch", F.date_format(F.to_date("loaded_at"), "yyyy-MM-dd"))
-    per_day = (batch.join(merged_days, "batch", "left_anti")
-               .groupBy("distributor_id", "tax_id", "batch")
+    merged = read_ledger(spark, root, current)
+    if not merged.where(F.col("batch") == batch_name).isEmpty():
+        return None
+    partial = (deliveries.groupBy("distributor_id", "tax_id")
                .agg(F.max("invoice_date").alias("last_invoice_date"), F.max("file_date").alias("last_file_date"),
                     F.sum("row_count").cast("long").alias("total_rows"))
-               .checkpoint(eager=True))
-    if per_day.isEmpty():
-        return None
-    fresh_days = per_day.select("batch").distinct()
-    partial = per_day.drop("batch").join(roster_ids(roster), "distributor_id", "left_semi")
+               .join(roster_ids(roster), "distributor_id", "left_semi"))
     stored = read_state(spark, root, schemas.ROLLUP, current)
     state = _combine_rollup(stored.unionByName(partial)).select(*ROLLUP_COLUMNS)
-    return commit(spark, root, state, merged_days.unionByName(fresh_days))
+    return commit(spark, root, state, merged.unionByName(spark.range(1).select(F.lit(batch_name).alias("batch"))))
 
 
 def _resent_candidates(rows: DataFrame) -> DataFrame:
@@ -127,27 +120,22 @@ def merge_resent_batch(root: str, deliveries: DataFrame, batch_name: str) -> str
     The table is merge-on-read: a batch writes only its own rows, reduced to
     one per (distributor_id, file_name), into ``<root>/batches/batch=<name>``;
     ``read_resent`` folds all batches with the same maximum. A merge therefore
-    costs the size of the batch, not of the table, and re-running a batch
-    name is skipped (its partition already holds the same rows). Rows with a
+    costs the size of the batch, not of the table. A committed batch is not
+    merged again; one that was cut short is, and its leftovers are never read. Rows with a
     null distributor_id or file_name are left out (see ``keyless_rows``).
     """
     spark = deliveries.sparkSession
-    target = f"{root}/batches/batch={batch_name}"
-    try:
-        spark.read.schema(RESENT_SCHEMA).parquet(target)
+    path = f"{root}/batches"
+    if generations.current_generation(spark, path, BATCH, {"batch": batch_name}) is not None:
         return None
-    except AnalysisException:
-        pass
     keyed = deliveries.where(F.col("distributor_id").isNotNull() & F.col("file_name").isNotNull()) \
         .withColumn("versions", F.lit(1).cast("long"))
-    _resent_candidates(keyed.select(*RESENT_COLUMNS)).write.parquet(target)
+    rows = _resent_candidates(keyed.select(*RESENT_COLUMNS)).withColumn("batch", F.lit(batch_name))
+    generations.append_generation(rows, path, ["batch"], key_values=spark.range(1).select(F.lit(batch_name).alias("batch")))
     return batch_name
 
 
 def read_resent(spark: SparkSession, root: str) -> DataFrame:
     """The curated table: the winning version of every file over all merged batches."""
-    try:
-        rows = spark.read.schema(RESENT_SCHEMA).parquet(f"{root}/batches")
-    except AnalysisException:
-        return spark.createDataFrame([], RESENT_SCHEMA)
+    rows = generations.read_current(spark, f"{root}/batches", T.StructType(RESENT_SCHEMA.fields + BATCH.fields), ["batch"])
     return _resent_candidates(rows.select(*RESENT_COLUMNS))

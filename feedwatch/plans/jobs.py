@@ -143,13 +143,14 @@ def preview_payload(spark: SparkSession, folder: str) -> DataFrame:
 
 def dispatch_and_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Dry-run dispatch of the outbox: one audit entry per payload, logged under the run id."""
-    return dsp.dispatch(T.outbox(spark, folder), new_work_dir(spark, "audit"), RUN_ID, RUN_TS, dry_run=True)
+    return dsp.dispatch(T.outbox(spark, folder), new_work_dir(spark, "audit"), RUN_ID, RUN_TS, dry_run=True,
+                        nested_record=True)
 
 
 def live_dispatch_fake_transport(spark: SparkSession, folder: str) -> DataFrame:
     """Live dispatch through the rule-based stand-in transport (no network)."""
     work = new_work_dir(spark, "live_dispatch")
-    transport = RuleTransport(divisor=7, ledger_dir=f"{work}/sent")
+    transport = RuleTransport(divisor=7)
     return dsp.dispatch(T.outbox(spark, folder), f"{work}/audit", RUN_ID, RUN_TS, dry_run=False,
                         transport=transport)
 
@@ -442,14 +443,14 @@ def latest_resent_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_rollup_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge load days before December 2024, then the later days, then re-run the last step."""
+    """Merge what was loaded before December 2024, then the rest, then the rest again."""
     root = new_work_dir(spark, "rollup_merge")
     deliveries = T.deliveries(spark, folder)
     roster = T.roster(spark, folder)
     split = wall_clock(dt.datetime.combine(INCREMENTAL_SPLIT, dt.time()))
-    curation.merge_rollup_batch(root, deliveries.where(F.col("loaded_at") < split), roster)
-    curation.merge_rollup_batch(root, deliveries, roster)
-    curation.merge_rollup_batch(root, deliveries, roster)
+    curation.merge_rollup_batch(root, deliveries.where(F.col("loaded_at") < split), roster, "before December")
+    for _ in range(2):
+        curation.merge_rollup_batch(root, deliveries.where(F.col("loaded_at") >= split), roster, "from December")
     return curation.read_state(spark, root, schemas.ROLLUP)
 
 

@@ -1,9 +1,13 @@
 """Curated merges: any split of batches, in any order, gives the same table."""
 
 import datetime as dt
+import os
+
+from pyspark.sql import functions as F
 
 from feedwatch import schemas
 from feedwatch.operators import curation, freshness as fr
+from feedwatch.sources import generations
 from tests.helpers import delivery_rows, roster_rows, rows
 
 
@@ -22,22 +26,25 @@ def sample(spark):
 
 def test_rollup_merge_equals_full_rollup(spark, scratch):
     deliveries, roster = sample(spark)
-    expected = rows(fr.delivery_rollup(deliveries, roster))
-    from pyspark.sql import functions as F
-    day = F.to_date("loaded_at")
-    root_a = f"{scratch}/a"
-    curation.merge_rollup_batch(root_a, deliveries.where(day <= dt.date(2024, 1, 4)), roster)
-    curation.merge_rollup_batch(root_a, deliveries, roster)
-    assert curation.merge_rollup_batch(root_a, deliveries, roster) is None
-    assert rows(curation.read_state(spark, root_a, schemas.ROLLUP)) == expected
-    root_b = f"{scratch}/b"
-    curation.merge_rollup_batch(root_b, deliveries, roster)
-    assert rows(curation.read_state(spark, root_b, schemas.ROLLUP)) == expected
+    noon = F.lit(dt.datetime(2024, 1, 4, 12))  # one load day is merged in two parts
+    root = f"{scratch}/a"
+    morning, rest = deliveries.where(F.col("loaded_at") < noon), deliveries.where(F.col("loaded_at") >= noon)
+    assert curation.merge_rollup_batch(root, morning, roster, "1")
+    assert curation.merge_rollup_batch(root, rest, roster, "2")
+    assert curation.merge_rollup_batch(root, rest, roster, "2") is None
+    assert rows(curation.read_state(spark, root, schemas.ROLLUP)) == rows(fr.delivery_rollup(deliveries, roster))
+
+
+def test_a_batch_cut_short_is_merged_on_retry(spark, scratch):
+    deliveries, _ = sample(spark)
+    generations.write_rows(deliveries.limit(0).withColumn("batch", F.lit("b")), f"{scratch}/r/batches", "20240101-x", ["batch"])
+    os.makedirs(f"{scratch}/r/batches/batch=b/generation=20240101-x", exist_ok=True)
+    assert curation.merge_resent_batch(f"{scratch}/r", deliveries, "b") == "b"
+    assert curation.read_resent(spark, f"{scratch}/r").count() > 0
 
 
 def test_resent_merge_order_does_not_matter(spark, scratch):
     deliveries, _ = sample(spark)
-    from pyspark.sql import functions as F
     half = F.col("row_count").isNull() | (F.col("row_count") % 2 == 0)
     curation.merge_resent_batch(f"{scratch}/x", deliveries.where(half), "even")
     curation.merge_resent_batch(f"{scratch}/x", deliveries.where(~half), "odd")
