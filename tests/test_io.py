@@ -6,11 +6,13 @@ import json
 import os
 import zipfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from feedwatch import schemas
 from feedwatch.sources import catalog, files, workbook
-from tests.helpers import rows
+from tests.helpers import delivery_rows, rows
 
 DELIVERIES = [
     ("D00000001", "00012345678901", dt.date(2024, 1, 2), dt.date(2024, 1, 3), 450, "a_20240103.csv",
@@ -102,7 +104,7 @@ def test_table_append_and_overwrite_keep_declared_schema(spark, scratch):
     catalog.overwrite_table(deliveries(spark), table)
     assert rows(spark.table(table)) == rows(deliveries(spark))
     props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
-    assert props.get("quality") == "silver"
+    assert props.get("grain") == "one row per received file"
     desc = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
     assert desc["Comment"] == catalog.DELIVERY_TABLE_COMMENT
     assert desc["row_count"] == "int" and desc["loaded_at"] == "timestamp_ntz"
@@ -158,3 +160,13 @@ def test_workbook_na_tokens_are_opt_in(spark, scratch):
     nulled = workbook.scan_roster_workbook(spark, folder, headers=schemas.ROSTER_SOURCE_NAMES,
                                            na_tokens=workbook.SPREADSHEET_NA_TOKENS).first()
     assert kept.contact_email == "N/A" and nulled.contact_email is None
+
+
+def test_a_failed_overwrite_keeps_the_old_rows(spark):
+    table = "kept_rows.deliveries"
+    catalog.create_delivery_table(spark, table)
+    catalog.overwrite_table(delivery_rows(spark, [{"distributor_id": "A"}]), table)
+    broken = delivery_rows(spark, [{"distributor_id": "B"}]).withColumn("tax_id", F.raise_error(F.lit("stopped")).cast("string"))
+    with pytest.raises(Exception, match="stopped"):
+        catalog.overwrite_table(broken, table)
+    assert [r.distributor_id for r in spark.table(table).collect()] == ["A"]
