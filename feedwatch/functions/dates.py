@@ -103,7 +103,7 @@ def strict_date(text) -> Column:
     Used to validate untrusted files: '2024-1-5', '2024-02-30' or '03/01/2024' give null.
     """
     t = _col(text)
-    return F.when(t.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(t, "yyyy-MM-dd"))
+    return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def weekday_name(d) -> Column:

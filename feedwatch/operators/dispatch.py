@@ -21,6 +21,7 @@ from feedwatch.functions.dates import wall_clock
 from feedwatch.functions.status import DRY_RUN_STATUSES, error_message, failed, succeeded
 from feedwatch.functions.text import unicode_trim
 from feedwatch.operators import transport as transport_module
+from feedwatch.operators.ordering import rank_within_groups
 from feedwatch.session import ensure_checkpoint_dir
 from feedwatch.sources import files, generations
 
@@ -32,14 +33,24 @@ DETAIL_FIELDS = ["distributor_id", "to", "cc", "subject", "status", "ts"]
 
 
 def envelope(payloads: DataFrame) -> DataFrame:
-    """Id (default '???'), recipients and subject of each payload, plus the pre-send check."""
+    """Id (default '???'), recipients and subject of each payload, plus the pre-send check.
+
+    A ``_copy`` column (see ``number_copies``) is passed on.
+    """
     to_blank = F.col("to").isNull() | (unicode_trim(F.col("to")) == "")
     problem = F.when(to_blank, F.lit(MISSING_RECIPIENT)).when(F.col("subject").isNull(), F.lit(MISSING_SUBJECT))
     return payloads.select(
         F.coalesce(F.col("meta.distributor_id"), F.lit("???")).alias("distributor_id"),
         "to", F.coalesce(F.col("cc"), F.lit("")).alias("cc"), "subject",
         F.to_json(F.struct(*[F.col(c) for c in schemas.SENT_FIELDS]), {"ignoreNullFields": "false"}).alias("body"),
-        problem.alias("_problem"))
+        problem.alias("_problem"), *[c for c in payloads.columns if c == "_copy"])
+
+
+def number_copies(payloads: DataFrame) -> DataFrame:
+    """Number payloads with the same distributor and sent fields from 1 on, in ``_copy``."""
+    keyed = payloads.withColumn("_id", F.coalesce(F.col("meta.distributor_id"), F.lit("???")))
+    order = [F.col(f"meta.{c}").asc_nulls_first() for c in ("original_to", "original_cc", "mode", "days_overdue")]
+    return rank_within_groups(keyed, ["_id", *schemas.SENT_FIELDS], order, "_copy").drop("_id")
 
 
 def dry_run_entries(payloads: DataFrame, run_id: str, run_ts: dt.datetime) -> DataFrame:
@@ -57,14 +68,16 @@ def live_entries(payloads: DataFrame, run_id: str, run_ts: dt.datetime, transpor
                  parallelism: int | None = None) -> DataFrame:
     """Entries of a live run; each checked payload is sent once from an executor.
 
-    The prepared payloads are checkpointed first so every send key (run id,
-    row id and payload) is fixed even if a task is retried.
+    The send key comes from the run id, the distributor, the payload and its
+    number among equal ones. So a payload keeps its key when a task, or the
+    whole run, is repeated, and equal payloads have different keys.
     """
     spark = payloads.sparkSession
     ensure_checkpoint_dir(spark)
-    prepared = envelope(payloads).withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)
+    numbered = payloads if "_copy" in payloads.columns else number_copies(payloads)
+    prepared = envelope(numbered).checkpoint(eager=True)
     prepared = prepared.withColumn(
-        "key", F.sha2(F.concat_ws("|", F.lit(run_id), F.col("_row").cast("string"), F.col("body")), 256))
+        "key", F.sha2(F.concat_ws("|", F.lit(run_id), "distributor_id", F.col("_copy").cast("string"), "body"), 256))
     checked = prepared.where(F.col("_problem").isNotNull()).select(
         "distributor_id", "to", "cc", "subject",
         F.concat(F.lit("error: "), F.col("_problem")).alias("status"), F.col("_problem").alias("error"))
@@ -92,18 +105,26 @@ JSON_OPTIONS = files.AUDIT_JSON_OPTIONS
 
 def dispatch(payloads: DataFrame, audit_dir: str, run_id: str, run_ts: dt.datetime,
              dry_run: bool = True, transport=None, parallelism: int | None = None,
-             replace_run: bool = False) -> DataFrame:
+             replace_run: bool = False, nested_record: bool = False) -> DataFrame:
     """Dispatch every payload and add its entries to the run's log under ``audit_dir/entries``.
 
-    Returns a read of this call's entries. With no payloads nothing is
-    written. The run's nested audit record is then rewritten under
-    ``audit_dir/records``. ``replace_run`` starts a new generation of the
+    Returns a read of this call's entries. The run's totals are then rewritten
+    under ``audit_dir/totals``. ``nested_record`` also writes one record with
+    all entries of the run under ``audit_dir/records``; it is meant for runs
+    whose entries fit into one row. With no payloads nothing is written,
+    except that a replaced run becomes empty. ``replace_run`` starts a new generation of the
     run's log, so earlier entries of the run no longer count; otherwise the
     entries join the run's current generation (as a resumed run does).
     Nothing is deleted either way.
     """
     spark = payloads.sparkSession
     if payloads.isEmpty():
+        if replace_run:
+            nothing = empty_entries(spark)
+            write_entries(nothing.withColumn("batch_id", F.lit("")), audit_dir, run_id, replace_run)
+            write_totals(nothing, audit_dir, run_id)
+            if nested_record:
+                write_audit_record(nothing, audit_dir, "dry_run" if dry_run else "live", run_id)
         return empty_entries(spark)
     if dry_run:
         entries = dry_run_entries(payloads, run_id, run_ts)
@@ -114,7 +135,9 @@ def dispatch(payloads: DataFrame, audit_dir: str, run_id: str, run_ts: dt.dateti
     batch = uuid.uuid4().hex
     write_entries(entries.withColumn("batch_id", F.lit(batch)), audit_dir, run_id, replace_run)
     written = read_entries(spark, audit_dir).where(F.col("run_id") == run_id)
-    write_audit_record(written, audit_dir, "dry_run" if dry_run else "live", run_id)
+    write_totals(written, audit_dir, run_id)
+    if nested_record:
+        write_audit_record(written, audit_dir, "dry_run" if dry_run else "live", run_id)
     return written.where(F.col("batch_id") == batch).select(*schemas.AUDIT_COLUMNS)
 
 
@@ -143,6 +166,12 @@ def read_entries(spark: SparkSession, audit_dir: str) -> DataFrame:
     return generations.read_current(spark, f"{audit_dir}/entries", ENTRY_SCHEMA, ["run_id"], "json", JSON_OPTIONS)
 
 
+def write_totals(entries: DataFrame, audit_dir: str, run_id: str) -> None:
+    """Replace the run's totals with those of ``entries``."""
+    generations.append_generation(dispatch_totals(entries), f"{audit_dir}/totals", ["run_id"],
+                                  key_values=_run_key(entries.sparkSession, run_id))
+
+
 def write_audit_record(entries: DataFrame, audit_dir: str, mode: str, run_id: str) -> None:
     """Replace the nested one-row record of the run with one built from ``entries``."""
     record = audit_records(entries).withColumn("mode", F.lit(mode))
@@ -259,7 +288,9 @@ def reminder_effectiveness(entries: DataFrame, deliveries: DataFrame) -> DataFra
     reminded = (entries.where(succeeded() & (F.col("distributor_id") != "???"))
                 .groupBy("distributor_id", "run_id").agg(F.min("ts").alias("reminded_at"))
                 .withColumn("day", F.to_date("reminded_at")))
-    files = delivery_dates(deliveries).select("distributor_id", F.col("file_date").alias("day"))
+    # A file dated after the day it was loaded has a typing error in its date.
+    real = deliveries.where(F.col("file_date") <= F.to_date("loaded_at"))
+    files = delivery_dates(real).select("distributor_id", F.col("file_date").alias("day"))
     stacked = reminded.withColumn("_file", F.lit(None).cast("date")).unionByName(
         files.withColumns({"run_id": F.lit(None).cast("string"), "reminded_at": F.lit(None).cast("timestamp_ntz"),
                            "_file": F.col("day")}))

@@ -185,7 +185,7 @@ def calendar_status(deliveries: DataFrame, as_of: dt.date, days: int = 3) -> Dat
 def delivery_status_listing(deliveries: DataFrame, as_of: dt.date, days: int = 3) -> DataFrame:
     return (calendar_status(deliveries, as_of, days)
             .select("distributor_id", "tax_id", "invoice_date", "file_date", "row_count", "file_name", "status")
-            .orderBy(F.col("file_date").asc_nulls_first()))
+            .orderBy(F.col("file_date").asc_nulls_first(), "distributor_id", "file_name"))
 
 
 def age_bucket_counts(deliveries: DataFrame, as_of: dt.date) -> DataFrame:

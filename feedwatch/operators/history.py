@@ -37,9 +37,9 @@ def run_dates(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
     return seq.where(D.is_weekday("as_of"))
 
 
-def pair_days(deliveries: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+def pair_days(deliveries: DataFrame, start: dt.date, end: dt.date, weekends: bool = False) -> DataFrame:
     """(distributor_id, tax_id, as_of, last_file_date) for every weekday as_of in [start, end]
-    on which the pair has delivered at least once (file_date <= as_of)."""
+    (every day, with ``weekends``) on which the pair has delivered at least once (file_date <= as_of)."""
     dated = deliveries.where(F.col("file_date") <= F.lit(end))
     intervals = date_sets(dated, ["distributor_id", "tax_id"]).select(
         "distributor_id", "tax_id", F.explode(consecutive()).alias("_iv"))
@@ -48,13 +48,13 @@ def pair_days(deliveries: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     hi = F.least(F.coalesce(F.date_sub(nxt, 1), F.lit(end)), F.lit(end))
     covered = intervals.where(lo <= hi).select(
         "distributor_id", "tax_id", f.alias("last_file_date"), F.explode(F.sequence(lo, hi)).alias("as_of"))
-    return covered.where(D.is_weekday("as_of"))
+    return covered if weekends else covered.where(D.is_weekday("as_of"))
 
 
 def late_by_day(deliveries: DataFrame, exemptions: DataFrame | None, start: dt.date, end: dt.date,
-                sla_days: int = 3) -> DataFrame:
+                sla_days: int = 3, weekends: bool = False) -> DataFrame:
     """Per (distributor_id, as_of): rollup pairs, late pairs and their business days overdue."""
-    pairs = pair_days(deliveries, start, end)
+    pairs = pair_days(deliveries, start, end, weekends)
     cutoff = D.business_day_cutoff(F.col("as_of"), sla_days)
     late = F.col("last_file_date") < cutoff
     if exemptions is not None:
@@ -119,7 +119,7 @@ def late_set_changes(roster: DataFrame, deliveries: DataFrame, exemptions: DataF
                      previous: dt.date, current: dt.date, sla_days: int = 3) -> DataFrame:
     """Distributors newly late, recovered or still late between two run dates."""
     lo, hi = min(previous, current), max(previous, current)
-    late = (late_by_day(deliveries, exemptions, lo, hi, sla_days)
+    late = (late_by_day(deliveries, exemptions, lo, hi, sla_days, weekends=True)
             .where((F.col("late_pairs") > 0) & F.col("as_of").isin(previous, current))
             .join(roster_ids_only(roster), "distributor_id", "left_semi"))
     per_id = late.groupBy("distributor_id").agg(

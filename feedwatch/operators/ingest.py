@@ -33,7 +33,7 @@ def parse_data_lines(classified: DataFrame, keep_line: bool = False) -> DataFram
     f = [fields.getItem(i) for i in range(6)]
     file_date = strict_date(f[3])
     invoice_ok = (f[2] == "") | strict_date(f[2]).isNotNull()
-    digits = f[4].rlike("^[0-9]+$")
+    digits = f[4].rlike(r"^[0-9]+\z")
     stripped = F.regexp_replace(f[4], "^0+", "")
     too_big = (F.length(stripped) > 10) | ((F.length(stripped) == 10) & (stripped > F.lit(MAX_INT)))
     reason = (F.when(F.size(fields) != 6, "field_count")
@@ -103,11 +103,14 @@ def landing_load_reconciliation(lines: DataFrame, deliveries: DataFrame) -> Data
     scan), then reduced to distinct keys, so both join sides stay small.
     """
     keys = ["distributor_id", "file_name", "file_date"]
-    accepted = parse_landing_lines(lines).where("accepted").select("file_path", "line_no", *keys, "row_count")
+    # Lines and log rows without a file name match each other.
+    named = F.coalesce("file_name", F.lit("\0"))
+    accepted = (parse_landing_lines(lines).where("accepted").select("file_path", "line_no", *keys, "row_count")
+                .withColumn("file_name", named))
     lo, hi = accepted.agg(F.min("file_date"), F.max("file_date")).first()
     recent = deliveries.where(F.col("file_date").between(F.lit(lo), F.lit(hi))) if lo is not None \
         else deliveries.where(F.lit(False))
-    counts = recent.select(*keys, "row_count").distinct()
+    counts = recent.select(*keys, "row_count").withColumn("file_name", named).distinct()
     with_count = counts.withColumn("_count", F.lit(True))
     with_key = counts.select(*keys).distinct().withColumn("_key", F.lit(True))
     matched = accepted.join(with_key, keys, "left").join(with_count, keys + ["row_count"], "left")

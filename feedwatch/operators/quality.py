@@ -15,7 +15,7 @@ from feedwatch import schemas
 from feedwatch.functions import dates as D
 from feedwatch.operators.freshness import roster_ids
 
-DIGITS_14 = "^[0-9]{14}$"
+DIGITS_14 = r"^[0-9]{14}\z"
 
 
 def duplicate_roster_ids(roster: DataFrame) -> DataFrame:

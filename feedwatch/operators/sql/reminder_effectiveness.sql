@@ -4,7 +4,8 @@ WITH r AS (
   WHERE NOT contains(status, 'erro') AND distributor_id <> '???' GROUP BY distributor_id, run_id
 ), n AS (
   SELECT r.*, (SELECT min(d.file_date) FROM feed_deliveries d
-               WHERE d.distributor_id = r.distributor_id AND d.file_date > CAST(r.reminded_at AS DATE)) AS next_file_date
+               WHERE d.distributor_id = r.distributor_id AND d.file_date > CAST(r.reminded_at AS DATE)
+                 AND d.file_date <= CAST(d.loaded_at AS DATE)) AS next_file_date
   FROM r
 )
 SELECT distributor_id, run_id, reminded_at, next_file_date,

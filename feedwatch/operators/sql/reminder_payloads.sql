@@ -22,7 +22,11 @@ WITH rollup AS (
 )
 SELECT 'feed.check@example.com' AS "to", '' AS cc,
        'Sales feed overdue: ' || coalesce(distributor_name, distributor_id) AS subject,
-       'Hello,' || chr(10) || chr(10) || 'We have not received the sales feed of ' || coalesce(distributor_name, distributor_id) || ' since ' || strftime(last_file_date, '%d/%m/%Y') || '.' || chr(10) || chr(10) || 'Please send the files for the period from ' || strftime(last_file_date + INTERVAL 1 DAY, '%d/%m/%Y') || ' to 31/12/2024.' || chr(10) || chr(10) || 'If you have already sent them, please disregard this message.' || chr(10) || chr(10) || 'Kind regards,' || chr(10) || 'Sales data team' AS body,
+       'Feed check: ' || coalesce(distributor_name, distributor_id) || chr(10)
+       || 'Newest file on record: ' || strftime(last_file_date, '%d/%m/%Y') || chr(10)
+       || 'Days to upload: ' || strftime(last_file_date + INTERVAL 1 DAY, '%d/%m/%Y') || ' to 31/12/2024' || chr(10) || chr(10)
+       || 'The check runs every business day and closes this notice by itself once the files are in.' || chr(10)
+       || 'Answer this message if a file cannot be produced.' AS body,
        'high' AS importance,
        struct_pack(distributor_id := distributor_id, original_to := route_to, original_cc := route_cc,
                    mode := 'test', days_overdue := days_overdue) AS meta

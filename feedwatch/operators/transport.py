@@ -8,9 +8,7 @@ row's status and the task carries on.
 
 from __future__ import annotations
 
-import hashlib
 import json
-import os
 import urllib.error
 import urllib.request
 
@@ -48,14 +46,11 @@ class RuleTransport:
 
     It fails with 'HTTP 503' when the distributor id, after its first
     character, is all ASCII digits whose value is divisible by ``divisor``.
-    With a ``ledger_dir`` it records every accepted key as a file and treats
-    a key it has already seen as delivered without sending again, which is
-    how a receiver honours idempotency keys.
+    Its answer depends on the payload alone, so a repeated task changes nothing.
     """
 
-    def __init__(self, divisor: int = 7, ledger_dir: str | None = None):
+    def __init__(self, divisor: int = 7):
         self.divisor = divisor
-        self.ledger_dir = ledger_dir
 
     def _fails(self, distributor_id: str | None) -> bool:
         digits = (distributor_id or "")[1:]
@@ -65,15 +60,6 @@ class RuleTransport:
         json.loads(body)
         if self._fails(distributor_id):
             return "HTTP 503"
-        if self.ledger_dir:
-            path = self.ledger_dir.removeprefix("file:")
-            os.makedirs(path, exist_ok=True)
-            marker = os.path.join(path, hashlib.sha256(key.encode()).hexdigest())
-            try:
-                with open(marker, "x", encoding="utf-8") as fh:
-                    fh.write(body)
-            except FileExistsError:
-                return None
         return None
 
 

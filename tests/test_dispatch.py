@@ -26,15 +26,10 @@ def payloads(spark, rows):
     return spark.createDataFrame(rows, schemas.PAYLOAD)
 
 
-def sent_keys(folder):
-    path = folder.removeprefix("file:")
-    return len(os.listdir(path)) if os.path.isdir(path) else 0
-
-
 def test_dry_run_entries(spark, scratch):
     df = payloads(spark, [payload("D000010"), payload(None), payload("D000011", to="  \t"),
                           payload("D000012", subject=None), payload("D000010")])
-    out = dsp.dispatch(df, f"{scratch}/audit", RUN, TS, dry_run=True).collect()
+    out = dsp.dispatch(df, f"{scratch}/audit", RUN, TS, dry_run=True, nested_record=True).collect()
     by_status = sorted((r.distributor_id, r.status, r.error, r.cc) for r in out)
     assert by_status == [("???", "simulated", None, ""), ("D000010", "simulated", None, ""),
                          ("D000010", "simulated", None, ""), ("D000011", "error: missing recipient", "missing recipient", ""),
@@ -44,18 +39,52 @@ def test_dry_run_entries(spark, scratch):
     assert (record.mode, record.total_payloads, record.sent, record.errors) == ("dry_run", 5, 3, 2)
 
 
-def test_live_failures_are_isolated_and_sent_once(spark, scratch):
-    ledger = f"{scratch}/sent"
+def recording(folder):
+    """A transport that notes each send key it is given, in a folder of this test."""
+
+    class Recording:
+        def send(self, body, key, distributor_id):
+            import os
+            import uuid
+
+            os.makedirs(folder, exist_ok=True)
+            open(f"{folder}/{key}-{uuid.uuid4().hex}", "x").close()
+
+    return Recording()
+
+
+def keys_in(folder):
+    return sorted(name.split("-")[0] for name in os.listdir(folder))
+
+
+def test_live_failures_are_isolated(spark, scratch):
     df = payloads(spark, [payload("D000007"), payload("D000010"), payload("D000011")])
-    result = dsp.dispatch(df, f"{scratch}/audit", RUN, TS, dry_run=False,
-                          transport=RuleTransport(divisor=7, ledger_dir=ledger))
+    result = dsp.dispatch(df, f"{scratch}/audit", RUN, TS, dry_run=False, transport=RuleTransport(divisor=7))
     first = sorted((r.distributor_id, r.status, r.error) for r in result.collect())
     assert first == [("D000007", "error: HTTP 503", "HTTP 503"), ("D000010", "sent", None), ("D000011", "sent", None)]
     totals = dsp.dispatch_totals(result).first()
     assert (totals.total, totals.sent, totals.errors) == (3, 2, 1)
-    result.count()
-    result.collect()
-    assert sent_keys(ledger) == 2
+
+
+def test_send_keys_survive_reruns_and_resumed_runs(spark, scratch):
+    some = [payload("D1"), payload("D2"), payload("D1"), payload("D3")]
+    for name, order in (("a", some), ("b", some[::-1])):
+        result = dsp.dispatch(payloads(spark, order).repartition(3), f"{scratch}/{name}/audit", RUN, TS, dry_run=False,
+                              transport=recording(f"{scratch}/{name}/sent"))
+        result.count()
+        result.collect()  # reading the result again sends nothing
+    sent = keys_in(f"{scratch}/a/sent")
+    assert sent == keys_in(f"{scratch}/b/sent") and len(set(sent)) == 4
+    logged = dsp.dispatch(payloads(spark, some[:2]), f"{scratch}/c/audit", RUN, TS, dry_run=False, transport=recording(f"{scratch}/c/sent"))
+    resume_dispatch(payloads(spark, some), logged, f"{scratch}/c/audit", RUN, TS, dry_run=False,
+                           transport=recording(f"{scratch}/c/sent"))
+    assert keys_in(f"{scratch}/c/sent") == sent
+
+
+def test_a_replaced_run_without_payloads_is_empty(spark, scratch):
+    for some in ([payload("D1")], []):
+        dsp.dispatch(payloads(spark, some), f"{scratch}/audit", RUN, TS, replace_run=True)
+    assert dsp.read_entries(spark, f"{scratch}/audit").count() == 0
 
 
 def test_empty_outbox_writes_nothing(spark, scratch):

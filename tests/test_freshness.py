@@ -2,49 +2,45 @@
 
 import datetime as dt
 
+import pytest
+
 from feedwatch.operators import freshness as fr
 from feedwatch.policy import Policy
 from tests.helpers import delivery_rows, exemption_rows, roster_rows
 
-AGES = {0: ["D01", "D03", "D08", "D09", "D13"], 1: ["D06", "D07", "D10", "D15"], 4: ["D02", "D11"],
-        5: ["D12"], 6: ["D05"], 9: ["D14"], 17: ["D04"]}
-
-EXPECTED = {
-    dt.date(2024, 1, 15): {"D04": 11, "D05": 4, "D14": 5},
-    dt.date(2024, 1, 16): {"D04": 11, "D05": 4, "D14": 6},
-    dt.date(2024, 1, 17): {"D04": 12, "D05": 4, "D14": 7},
-    dt.date(2024, 1, 18): {"D02": 3, "D04": 13, "D05": 4, "D11": 3, "D12": 3, "D14": 7},
-    dt.date(2024, 1, 19): {"D02": 4, "D04": 13, "D05": 4, "D11": 4, "D12": 4, "D14": 7},
-    dt.date(2024, 1, 20): {"D02": 3, "D04": 12, "D05": 4, "D11": 3, "D12": 4, "D14": 6},
-    dt.date(2024, 1, 21): {"D04": 11, "D05": 4, "D12": 3, "D14": 5},
+# Each distributor's newest file, and by hand: who is late on a run date, with the weekdays from that file
+# to the run date less one.
+NEWEST = {"north": dt.date(2024, 5, 6), "south": dt.date(2024, 5, 9), "east": dt.date(2024, 5, 10), "west": dt.date(2024, 5, 12),
+          "centre": dt.date(2024, 5, 14), "island": dt.date(2024, 4, 1)}
+LATE = {
+    dt.date(2024, 5, 13): {"north": 5},
+    dt.date(2024, 5, 15): {"north": 7, "south": 4},
+    dt.date(2024, 5, 16): {"north": 8, "south": 5, "east": 4, "west": 3},
+    dt.date(2024, 5, 18): {"north": 9, "south": 6, "east": 5, "west": 4, "centre": 3},
 }
 
 
-def scenario(spark, as_of):
-    ids = [f"D{i:02d}" for i in range(1, 16)]
-    roster = roster_rows(spark, [{"distributor_id": i, "distributor_name": f"Name {i}"} for i in ids])
-    recs = []
-    for age, group in AGES.items():
-        for i in group:
-            f = as_of - dt.timedelta(days=age)
-            recs.append({"distributor_id": i, "tax_id": "0" + i[1:] * 6 + "0", "file_date": f,
-                         "invoice_date": f - dt.timedelta(days=1), "row_count": 100})
-    return roster, delivery_rows(spark, recs), exemption_rows(spark, ["D07", "D08"])
+def feed(spark):
+    """Two files for each distributor, and one exempt distributor."""
+    deliveries = [{"distributor_id": i, "tax_id": "7", "file_date": day - dt.timedelta(days=back), "row_count": 3}
+                  for i, day in NEWEST.items() for back in (0, 40)]
+    return (roster_rows(spark, [{"distributor_id": i} for i in NEWEST]), delivery_rows(spark, deliveries),
+            exemption_rows(spark, ["island"]))
 
 
-def test_weekday_scenario(spark):
-    for as_of, expected in EXPECTED.items():
-        late = fr.late_distributors(*scenario(spark, as_of), Policy(as_of=as_of))
-        assert {r.distributor_id: r.days_overdue for r in late.collect()} == expected, as_of
+@pytest.mark.parametrize("as_of", LATE)
+def test_late_set_by_run_date(spark, as_of):
+    late = fr.late_distributors(*feed(spark), Policy(as_of=as_of)).collect()
+    assert {r.distributor_id: r.days_overdue for r in late} == LATE[as_of]
 
 
 def test_calendar_rules_disagree_with_sla(spark):
-    as_of = dt.date(2024, 1, 17)
-    _, deliveries, _ = scenario(spark, as_of)
+    _, deliveries, _ = feed(spark)
+    as_of = dt.date(2024, 5, 15)
     listing = fr.delivery_status_listing(deliveries, as_of).collect()
-    assert sum(r.status == "late" for r in listing) == 6
+    assert {r.distributor_id for r in listing if r.status == "on_time"} == {"west", "centre"}
     buckets = fr.age_bucket_counts(deliveries, as_of).first()
-    assert (buckets.recent, buckets.old) == (9, 6)
+    assert (buckets.recent, buckets.old) == (1, 10)  # the file aged three days is in neither
 
 
 def test_boundaries_and_odd_rows(spark):
@@ -93,13 +89,11 @@ def test_independent_maxima_and_empty_roster(spark):
 
 
 def test_skip_leaves_monitoring_and_exemption_does_not(spark):
-    as_of = dt.date(2024, 1, 17)
-    roster, deliveries, exemptions = scenario(spark, as_of)
-    base = fr.run_summary(roster, deliveries, exemptions, Policy(as_of=as_of)).first()
-    skipped = fr.run_summary(roster, deliveries, exemptions, Policy(as_of=as_of, skip=("D04",))).first()
-    assert (base.monitored, base.late, base.exemptions_listed) == (15, 3, 2)
-    assert (skipped.monitored, skipped.late) == (14, 2)
-    assert base.on_time == 12
+    as_of = dt.date(2024, 5, 15)
+    base = fr.run_summary(*feed(spark), Policy(as_of=as_of)).first()
+    skipped = fr.run_summary(*feed(spark), Policy(as_of=as_of, skip=("north",))).first()
+    assert (base.monitored, base.late, base.on_time, base.exemptions_listed) == (6, 2, 4, 1)
+    assert (skipped.monitored, skipped.late) == (5, 1)
 
 
 def test_order_by_staleness_positions(spark):
