@@ -2,9 +2,10 @@
 
 import datetime as dt
 
-from feedwatch.operators import cadence
+from feedwatch import schemas
+from feedwatch.operators import cadence, risk
 from feedwatch.plans import jobs
-from tests.helpers import delivery_rows
+from tests.helpers import delivery_rows, exemption_rows, roster_rows
 
 
 def test_cadence_cases(spark):
@@ -36,3 +37,14 @@ def test_risk_model_beats_chance_on_held_out_weeks(spark, sf001):
     auc = scored[0].holdout_auc
     assert auc is not None and auc > 0.75
     assert len({r.distributor_id for r in scored}) == len(scored)
+
+
+def test_an_unbroken_record_has_the_same_features_in_every_week(spark):
+    as_of = dt.date(2024, 12, 31)
+    days = [as_of - dt.timedelta(days=k) for k in range(150)]
+    files = delivery_rows(spark, [{"distributor_id": "DAILY", "file_date": d} for d in days if d.weekday() < 5])
+    examples = risk.weekly_examples(roster_rows(spark, [{"distributor_id": "DAILY"}]), files, exemption_rows(spark, []),
+                                    spark.createDataFrame([], schemas.AUDIT_ENTRY), dt.date(2024, 10, 7), as_of).collect()
+    assert {r.week for r in examples} == {dt.date(2024, 10, 7) + dt.timedelta(days=7 * k) for k in range(14)}
+    assert {(r.late_days_4w, r.delivery_days_4w, r.staleness, r.weekdays_4w, r.label) for r in examples} == {(0, 20, 0, 20, 0)}
+    assert [r.week for r in examples if not r.labelled] == [dt.date(2025, 1, 6)]
