@@ -51,13 +51,21 @@ def _run(query_writer, available_now: bool) -> StreamingQuery:
 
 def start_delivery_rollup(stream: DataFrame, roster: DataFrame, table_path: str, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
-    """Keep the per-(distributor, tax id) rollup of roster distributors current."""
-    rollup = (stream.join(roster_ids(roster), "distributor_id", "left_semi")
-              .groupBy("distributor_id", "tax_id")
+    """Keep the per-(distributor, tax id) rollup of roster distributors current.
+
+    The roster is applied to the keys that a batch changed, not to its rows, so
+    a distributor with many files costs one row per task before any shuffle.
+    """
+    rollup = (stream.groupBy("distributor_id", "tax_id")
               .agg(F.max("invoice_date").alias("last_invoice_date"),
                    F.max("file_date").alias("last_file_date"),
                    F.sum("row_count").cast("long").alias("total_rows")))
-    writer = (rollup.writeStream.outputMode("update").foreachBatch(write_batch(table_path))
+    write = write_batch(table_path)
+
+    def keep_roster(batch: DataFrame, batch_id: int) -> None:
+        write(batch.join(roster_ids(roster), "distributor_id", "left_semi"), batch_id)
+
+    writer = (rollup.writeStream.outputMode("update").foreachBatch(keep_roster)
               .option("checkpointLocation", checkpoint))
     return _run(writer, available_now)
 
@@ -80,8 +88,7 @@ def start_late_alerts(stream: DataFrame, roster: DataFrame, exemptions: DataFram
     from feedwatch.functions.dates import python_cutoff
 
     cutoff = python_cutoff(as_of, sla_days)
-    rollup = (stream.join(roster_ids(roster), "distributor_id", "left_semi")
-              .groupBy("distributor_id", "tax_id")
+    rollup = (stream.groupBy("distributor_id", "tax_id")
               .agg(F.max("file_date").alias("last_file_date"), F.sum("row_count").cast("long").alias("total_rows")))
     exempt = None
     if exemptions is not None:
@@ -90,7 +97,7 @@ def start_late_alerts(stream: DataFrame, roster: DataFrame, exemptions: DataFram
     write = write_batch(table_path)
 
     def flag(batch: DataFrame, batch_id: int) -> None:
-        rows = batch
+        rows = batch.join(roster_ids(roster), "distributor_id", "left_semi")
         late = F.coalesce(F.col("last_file_date") < F.lit(cutoff), F.lit(False))
         if exempt is not None:
             rows = rows.join(exempt, "distributor_id", "left")
