@@ -6,7 +6,7 @@ import pytest
 
 from feedwatch import schemas
 from feedwatch.functions.status import ERROR_PREFIX
-from feedwatch.operators import freshness, history, quality, volume
+from feedwatch.operators import dispatch, freshness, history, ingest, quality, volume
 from feedwatch.policy import Policy
 from tests.helpers import delivery_rows, roster_rows, rows
 
@@ -113,3 +113,32 @@ def test_history_reports(roster, deliveries, exemptions):
            [("A", 2, 1, 0.5), *[(i, 2, 0, 1.0) for i in "BCDE"]])
     expect(history.sla_breach_streaks(roster, deliveries, exemptions, may(9), may(13)),
            [("A", 2, 2, 2, may(10)), *[(i, 0, 0, 0, None) for i in "BCDE"]])
+
+
+def test_reminder_reports(spark, roster, deliveries):
+    """A is reminded on three days, once after a failure; C once, with no file since but one dated ahead."""
+    failure = ERROR_PREFIX + "refused"
+    sent = spark.createDataFrame([(run, i, None, None, None, status, None, at_eight(day)) for run, i, status, day in [
+        ("r1", "A", "simulated", 7), ("r2", "A", "simulated", 8), ("r3", "A", failure, 9), ("r3", "A", "simulated", 9),
+        ("r1", "C", "simulated", 7), ("r2", "C", failure, 8), ("r1", "???", "simulated", 7)]], schemas.AUDIT_ENTRY)
+    expect(dispatch.repeat_reminded(sent, may(7), may(9)), [("A", 3, 4, at_eight(7), at_eight(9))])
+    expect(dispatch.reminder_effectiveness(sent, deliveries), [
+        ("A", "r1", at_eight(7), may(14), 5), ("A", "r2", at_eight(8), may(14), 4), ("A", "r3", at_eight(9), may(14), 3),
+        ("C", "r1", at_eight(7), None, None)])
+
+    def suppressed(day):
+        late = freshness.late_distributors(roster, deliveries, None, Policy(as_of=may(day)))
+        return dispatch.reminder_suppression(late, sent, may(day))
+
+    expect(suppressed(10), 2 * [("A", ONE, may(6), 4, at_eight(9), True)])
+    expect(suppressed(17), 2 * [("A", ONE, may(6), 9, at_eight(9), False)] + [("C", THREE, may(10), 5, at_eight(7), False)])
+
+
+def test_landing_reports(spark, deliveries):
+    """Two lines are in the log, one with another row count, one not yet; four are broken on purpose."""
+    text = [ingest.LANDING_HEADER, "A,1,2024-05-01,2024-05-06,10,a_20240506.csv", "A,1,,2024-05-14,99,A_20240514.csv",
+            "B ,,,2024-05-07,5,", "Z,1,,2024-05-08,1,z.csv", ",1,,2024-05-08,1,z.csv", "A,1", "x,y", "A,1,,2024-13-01,1,z.csv"]
+    lines = spark.createDataFrame([("f", n, line) for n, line in enumerate(text, 1)], schemas.LANDING_LINES)
+    expect(ingest.landing_load_reconciliation(lines, deliveries), [("f", 4, 2, 1, 1)])
+    expect(ingest.quarantine_report(lines), [
+        ("f", "missing_id", 1, 6, text[5]), ("f", "field_count", 2, 7, "A,1"), ("f", "bad_date", 1, 9, text[8])])
