@@ -15,6 +15,7 @@ SIMULATED = "simulated"
 SENT = "sent"
 ERROR_PREFIX = "error: "
 DRY_RUN_STATUSES = ["simulated", "simulado"]
+SENT_STATUSES = ["sent", "enviado"]
 FAILURE_MARK = "erro"
 
 

@@ -94,7 +94,7 @@ def merge_rollup_batch(root: str, deliveries: DataFrame, roster: DataFrame, batc
     return commit(spark, root, state, merged.unionByName(spark.range(1).select(F.lit(batch_name).alias("batch"))))
 
 
-def _resent_candidates(rows: DataFrame) -> DataFrame:
+def latest_versions(rows: DataFrame) -> DataFrame:
     """Reduce rows to one per (distributor_id, file_name): the winning version and the count.
 
     The winner has the latest loaded_at, then the greatest row_count, file
@@ -130,7 +130,7 @@ def merge_resent_batch(root: str, deliveries: DataFrame, batch_name: str) -> str
         return None
     keyed = deliveries.where(F.col("distributor_id").isNotNull() & F.col("file_name").isNotNull()) \
         .withColumn("versions", F.lit(1).cast("long"))
-    rows = _resent_candidates(keyed.select(*RESENT_COLUMNS)).withColumn("batch", F.lit(batch_name))
+    rows = latest_versions(keyed.select(*RESENT_COLUMNS)).withColumn("batch", F.lit(batch_name))
     generations.append_generation(rows, path, ["batch"], key_values=spark.range(1).select(F.lit(batch_name).alias("batch")))
     return batch_name
 
@@ -138,4 +138,4 @@ def merge_resent_batch(root: str, deliveries: DataFrame, batch_name: str) -> str
 def read_resent(spark: SparkSession, root: str) -> DataFrame:
     """The curated table: the winning version of every file over all merged batches."""
     rows = generations.read_current(spark, f"{root}/batches", T.StructType(RESENT_SCHEMA.fields + BATCH.fields), ["batch"])
-    return _resent_candidates(rows.select(*RESENT_COLUMNS))
+    return latest_versions(rows.select(*RESENT_COLUMNS))

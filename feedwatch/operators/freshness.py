@@ -76,7 +76,8 @@ def consolidate(roster: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Every roster row left-joined to its rollup rows.
 
     Repeated roster ids fan out, and a distributor with two tax ids gets two
-    rows. Deliveries of ids not on the roster fall away in the join.
+    rows. Deliveries of ids not on the roster fall away in the join. Without
+    any row count, total_rows is 0.
     """
     return consolidate_rollup(roster, rollup_all(deliveries))
 
@@ -85,15 +86,16 @@ def consolidate_rollup(roster: DataFrame, rollup: DataFrame) -> DataFrame:
     """Consolidated rows from an already computed rollup."""
     marked = rollup.where(F.col("distributor_id").isNotNull()).withColumn("_delivered", F.lit(True))
     joined = roster.join(marked, "distributor_id", "left")
-    return joined.withColumn("never_delivered", F.col("_delivered").isNull()).drop("_delivered")
+    return joined.withColumns({
+        "total_rows": F.coalesce("total_rows", F.lit(0).cast("long")),
+        "never_delivered": F.col("_delivered").isNull()}).drop("_delivered")
 
 
 def consolidated_status(roster: DataFrame, deliveries: DataFrame) -> DataFrame:
     c = consolidate(roster, deliveries)
     return c.select(
         "distributor_id", "distributor_name", "tax_id", "last_invoice_date", "last_file_date",
-        F.coalesce(F.col("total_rows"), F.lit(0)).cast("long").alias("total_rows"),
-        "never_delivered",
+        "total_rows", "never_delivered",
         D.day_first("last_invoice_date").alias("last_invoice_text"),
         D.day_first("last_file_date").alias("last_file_text"))
 

@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from feedwatch import schemas
 from feedwatch.operators import curation, dispatch as dsp, freshness as fr, history, ingest, quality
-from feedwatch.operators import cadence, reminders as rm, resume, risk, volume
+from feedwatch.operators import cadence, justification, reminders as rm, repair, resume, risk, volume
 from feedwatch.operators.transport import RuleTransport
 from feedwatch.functions.dates import wall_clock
-from feedwatch.plans import daily
+from feedwatch.plans import daily, landing
 from feedwatch.policy import Policy
 from feedwatch.session import new_work_dir
 from feedwatch.sources import catalog, files, generations, tables as T
@@ -129,6 +129,11 @@ def reminder_payloads(spark: SparkSession, folder: str) -> DataFrame:
     return files.read_payload_output(spark, out)
 
 
+def analyst_digest(spark: SparkSession, folder: str) -> DataFrame:
+    """One digest per internal analyst with all late distributors in their care."""
+    return rm.analyst_digest(fr.late_rows(*_inputs(spark, folder), Policy(as_of=AS_OF)))
+
+
 def encode_payload_json(spark: SparkSession, folder: str) -> DataFrame:
     """The JSON text each waiting payload would be posted as, nulls kept."""
     return rm.encode_payload_json(T.outbox(spark, folder))
@@ -207,6 +212,12 @@ def reminder_suppression(spark: SparkSession, folder: str) -> DataFrame:
     return dsp.reminder_suppression(late, T.dispatch_log(spark, folder), AS_OF, 2)
 
 
+def reminder_justification(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each distributor that really got a reminder was late by the files known at that moment."""
+    return justification.reminder_justification(T.dispatch_log(spark, folder), T.deliveries(spark, folder),
+                                                T.exemptions(spark, folder))
+
+
 def reminder_effectiveness(spark: SparkSession, folder: str) -> DataFrame:
     """The next file delivered after each successful reminder, and how many business days it took."""
     return dsp.reminder_effectiveness(T.dispatch_log(spark, folder), T.deliveries(spark, folder))
@@ -260,6 +271,16 @@ def unknown_distributor_deliveries(spark: SparkSession, folder: str) -> DataFram
     return quality.unknown_distributor_deliveries(T.deliveries(spark, folder), T.roster(spark, folder))
 
 
+def repaired_delivery_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the repaired log and the rows set aside, and judge every distributor by them."""
+    work = new_work_dir(spark, "repaired_deliveries")
+    roster, deliveries, exemptions = _inputs(spark, folder)
+    repair.repaired_deliveries(deliveries).write.parquet(f"{work}/deliveries")
+    repair.dated_ahead(deliveries).write.parquet(f"{work}/set_aside")
+    repaired, aside = [spark.read.schema(schemas.DELIVERIES).parquet(f"{work}/{x}") for x in ("deliveries", "set_aside")]
+    return repair.repaired_status(roster, repaired, aside, exemptions, late_distributors(spark, folder), Policy(as_of=AS_OF))
+
+
 def delivery_file_name_check(spark: SparkSession, folder: str) -> DataFrame:
     """Each delivered file's name against its distributor's '<base_code>_<yyyyMMdd>.csv' convention."""
     return quality.delivery_file_name_check(T.deliveries(spark, folder), T.roster(spark, folder))
@@ -379,6 +400,13 @@ def ingest_landing_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return written.select(*ingest.PARSED_COLUMNS)
 
 
+def load_landing_then_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the landing files, then report whose late verdict they change and remind only who is still late."""
+    root = new_work_dir(spark, "landed")
+    landing.load_landing_files(T.landing_lines(spark, folder), root, "2024-12-31", RUN_TS)
+    return landing.check_with_landed(spark, *_inputs(spark, folder), root, Policy(as_of=AS_OF))
+
+
 # --- tables, files and sinks ---------------------------------------------------------------------
 
 def _new_table(spark: SparkSession, purpose: str) -> str:

@@ -119,7 +119,8 @@ def read_late_alerts(roster: DataFrame, table_path: str, as_of, sla_days: int =
     alerts = read_latest(spark, table_path, ALERT_SCHEMA, ["distributor_id", "tax_id"]).where("is_late")
     joined = roster.select("distributor_id", "distributor_name").join(alerts, "distributor_id")
     return joined.select(
-        "distributor_id", "distributor_name", "tax_id", "last_file_date", "total_rows",
+        "distributor_id", "distributor_name", "tax_id", "last_file_date",
+        F.coalesce("total_rows", F.lit(0).cast("long")).alias("total_rows"),
         F.lit(python_cutoff(as_of, sla_days)).alias("cutoff"),
         business_days_between(F.col("last_file_date"), F.lit(as_of)).alias("days_overdue"))
 
