@@ -8,6 +8,7 @@ than dropped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedwatch import schemas
@@ -44,7 +45,11 @@ def scan_delivery_csv(spark: SparkSession, path: str, rename: dict[str, str] | N
 
 CSV_OPTIONS = {"header": "true", "encoding": "UTF-8", "dateFormat": DATE_FORMAT,
                "timestampNTZFormat": TIMESTAMP_FORMAT,
-               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"'}
+#: What quoted empty text is read as at first, to tell it from a missing value.
+_EMPTY = "\x00"
+#: A text may hold line breaks, so one task reads a whole file; this keeps files small enough for it.
+_ROWS_PER_CSV_FILE = 1_000_000
 
 
 def sink_delivery_csv(deliveries: DataFrame, path: str) -> str:
@@ -52,15 +57,19 @@ def sink_delivery_csv(deliveries: DataFrame, path: str) -> str:
 
     The new rows become the output's current generation; earlier generations
     stay on disk untouched (see ``generations``) and ``read_delivery_csv_output``
-    sees only the new one. Spark's CSV writer trims values by default;
-    trimming is switched off so ids with trailing spaces survive.
+    sees only the new one. Outer white space, line breaks, quotes and the
+    difference between empty and missing text survive.
     """
-    return generations.append_generation(deliveries, path, fmt="csv", options=CSV_OPTIONS)
+    return generations.append_generation(deliveries, path, fmt="csv",
+                                         options=CSV_OPTIONS | {"maxRecordsPerFile": str(_ROWS_PER_CSV_FILE)})
 
 
 def read_delivery_csv_output(spark: SparkSession, path: str) -> DataFrame:
     """The current contents of a folder written by ``sink_delivery_csv``."""
-    return generations.read_current(spark, path, schemas.DELIVERIES, fmt="csv", options=CSV_OPTIONS)
+    read = generations.read_current(spark, path, schemas.DELIVERIES, fmt="csv",
+                                    options=CSV_OPTIONS | {"multiLine": "true", "lineSep": "\n", "emptyValue": _EMPTY})
+    texts = [f.name for f in schemas.DELIVERIES.fields if isinstance(f.dataType, T.StringType)]
+    return read.withColumns({c: F.when(F.col(c) == _EMPTY, "").otherwise(F.col(c)) for c in texts})
 
 
 def scan_payload_json(spark: SparkSession, path: str, json_array: bool = False) -> DataFrame:
@@ -96,7 +105,8 @@ def sink_audit_json(entries: DataFrame, path: str) -> str:
     over several tasks.
     """
     ordered = entries.repartitionByRange("run_id", "distributor_id", "ts")
-    return generations.append_generation(ordered, path, keys=["run_id"], fmt="json", options=AUDIT_JSON_OPTIONS)
+    return generations.append_generation(ordered, path, keys=["run_id"], fmt="json", options=AUDIT_JSON_OPTIONS,
+                                         key_values=entries)  # unsorted: the runs alone need no second sort
 
 
 def scan_audit_json(spark: SparkSession, path: str) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedwatch import schemas
-from feedwatch.sources import catalog, files, workbook
+from feedwatch.sources import catalog, files, generations, workbook
 from tests.helpers import delivery_rows, rows
 
 DELIVERIES = [
@@ -40,6 +40,20 @@ def test_csv_round_trip_replaces_folder(spark, scratch):
     assert files.read_delivery_csv_output(spark, out).count() == 0
 
 
+def test_csv_keeps_line_breaks_quotes_and_empty_text(spark, scratch):
+    odd = delivery_rows(spark, [{"distributor_id": i, "tax_id": t, "file_name": n, "file_date": dt.date(2024, 1, 3)} for i, t, n in [
+        ("two\nlines", "", None), ("", None, 'say "a", b\\'), ("\\", '\\"', "a\n\nb"), ("#x", '"', ","), (None, "", " ")]])
+    files.sink_delivery_csv(odd, scratch)
+    assert rows(files.read_delivery_csv_output(spark, scratch)) == rows(odd)
+
+
+def test_other_programs_read_only_the_latest_payloads(spark, scratch):
+    payload = lambda to: spark.createDataFrame([(to, "", "s", "b", "high", None)], schemas.PAYLOAD)
+    for to in ("first@example.com", "second@example.com"):
+        files.sink_payload_json(payload(to), scratch)
+    assert [r.to for r in spark.read.json(generations.current_folder(spark, scratch)).collect()] == ["second@example.com"]
+
+
 def test_csv_with_source_headers(spark, scratch):
     out = f"{scratch}/csv_src"
     original = {v: k for k, v in schemas.DELIVERY_SOURCE_NAMES.items()}

@@ -46,6 +46,23 @@ def test_replayed_batch_is_idempotent(spark, scratch):
     assert changelog.read_latest(spark, f"{scratch}/t", schemas.ROLLUP, KEYS).count() == 1
 
 
+def test_folded_batches_read_the_same(spark, scratch):
+    table, row = f"{scratch}/t", lambda i, n: spark.createDataFrame([(i, None, None, None, n)], schemas.ROLLUP)
+    sink = changelog.write_batch(table)
+    current = lambda: {r.distributor_id: r.total_rows for r in changelog.read_latest(spark, table, schemas.ROLLUP, KEYS).collect()}
+    changelog.fold_batches(spark, table, schemas.ROLLUP, KEYS)  # nothing there yet
+    sink(row("A", 1), 0)
+    sink(row("B", 2), 1)
+    sink(row("A", 3), 2)
+    changelog.fold_batches(spark, table, schemas.ROLLUP, KEYS)
+    assert current() == {"A": 3, "B": 2}
+    sink(row("C", 9), 2)  # the last batch is written again, in full this time
+    assert current() == {"A": 3, "B": 2, "C": 9}
+    sink(row("B", 4), 3)
+    changelog.fold_batches(spark, table, schemas.ROLLUP, KEYS)
+    assert current() == {"A": 3, "B": 4, "C": 9}
+
+
 def test_load_counts_and_dispatch_stream(spark, scratch, sf001):
     deliveries = T.deliveries(spark, sf001)
     land(deliveries, f"{scratch}/landing", 2)
