@@ -37,15 +37,15 @@ _CLASS_OF = {c: alphabet for alphabet in _CLASSES for c in alphabet}
 
 _TITLES = {"m": "Mr|Herr|Señor|Monsieur|Sir|господин|г-н|κύριος", "f": "Mrs|Ms|Miss|Frau|Señora|Madame|Mme|Lady|госпожа|г-жа|κυρία", "": "Dr|Prof"}
 _NAME = re.compile(rf"\b(?:{'|'.join(_TITLES.values())})\.? ((?:[^\W\d_a-zß-ÿа-яα-ω][^\W\d_]+)(?:[ -][^\W\d_a-zß-ÿа-яα-ω][^\W\d_]+)?)")
-#: Kind, a text that must occur for the pattern to match, and the pattern; its first group is the entity.
-PATTERNS: list[tuple[str, str, re.Pattern]] = [
-    ("email", "@", re.compile(r"(?<![\w.+-])([\w.+-]+@[\w-]+(?:\.[\w-]+)+)")),
-    ("secret", "=", re.compile(r"(?i:password|passwd|secret|token|api_?key) ?[=:] ?[\"']?([0-9a-f]{12,}|[\w/+]{12,})")),
-    ("access_key", "AKIA", re.compile(r"\bAKIA([A-Z0-9]{16})\b")),
-    ("card", "", re.compile(r"(?<![\w.-])(\d{4}([ -]?)\d{4}\2\d{4}\2\d{4}|3\d{14})(?![\w-])")),
-    ("ip", ".", re.compile(r"(?<![\w.])((?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?!\.?\w)")),
-    ("phone", "", re.compile(r"(?<![\w.])(\+\d[\d ().-]{6,16}\d|\(\d{3}\) ?\d{3}-\d{4}|\d{3}[-.]\d{3}[-.]\d{4})(?!\w)")),
-    ("name", "", _NAME),
+#: Kind, texts of which one must occur for the pattern to match, and the pattern; its first group is the entity.
+PATTERNS: list[tuple[str, tuple[str, ...], re.Pattern]] = [
+    ("email", ("@",), re.compile(r"(?<![\w.+-])([\w.+-]+@[\w-]+(?:\.[\w-]+)+)")),
+    ("secret", ("=", ":"), re.compile(r"(?i:password|passwd|secret|token|api_?key) ?[=:] ?[\"']?([0-9a-f]{12,}|[\w/+]{12,})")),
+    ("access_key", ("AKIA",), re.compile(r"\bAKIA([A-Z0-9]{16})\b")),
+    ("card", ("",), re.compile(r"(?<![\w.-])(\d{4}([ -]?)\d{4}\2\d{4}\2\d{4}|3\d{14})(?![\w-])")),
+    ("ip", (".",), re.compile(r"(?<![\w.])((?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?!\.?\w)")),
+    ("phone", ("",), re.compile(r"(?<![\w.])(\+\d[\d ().-]{6,16}\d|\(\d{3}\) ?\d{3}-\d{4}|\d{3}[-.]\d{3}[-.]\d{4})(?!\w)")),
+    ("name", ("",), _NAME),
 ]
 _DIGIT = re.compile(r"\d")
 
@@ -137,7 +137,7 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
     found: list[tuple[int, int, str]] = []
     digits = _DIGIT.search(text) is not None
     for kind, needed, pattern in PATTERNS:
-        if needed not in text or kind in ("card", "ip", "phone") and not digits:
+        if not any(x in text for x in needed) or kind in ("card", "ip", "phone") and not digits:
             continue
         for m in pattern.finditer(text):
             spans = [m.span(1)]
