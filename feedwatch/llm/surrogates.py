@@ -127,7 +127,8 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
         new = body + str((_check_digit(body) + int(digits[-1]) - _check_digit(digits[:-1])) % 10)
     else:  # a phone number's last ten digits, wherever the country code ends
         own = digits[-10:]
-        new = digits[:-10] + _replaced(own, key, kind, lambda i, c: _DIGITS[2:] if i in (0, 3) and c in _DIGITS[2:] else _DIGITS if i else None)
+        # Area and exchange codes that start with 0 or 1 are a format of their own, so that no two formats share a surrogate.
+        new = digits[:-10] + _replaced(own, key, kind, lambda i, c: _DIGITS if i not in (0, 3) else _DIGITS[2:] if c in _DIGITS[2:] else _DIGITS[:2] if i else None)
     at = iter(new)
     return "".join(next(at) if c.isdigit() else c for c in value)
 
