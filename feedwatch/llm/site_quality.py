@@ -6,6 +6,11 @@ estimated for every site and section, too, and shifts the verdict on each text.
 A site with few texts says little: its share is drawn towards the global one,
 and a section's towards its site's, as strongly as the spread between groups in
 the data demands. The groups' sums are all that is shuffled.
+
+Texts without a label count for the shares, too. The classifier's verdicts lie
+closer together than the labels they stand for, so each is stretched to an
+unbiased estimate of the label, and counts for less the less the classifier
+tells good from bad. Hence a site without any label still gets a share of its own.
 """
 
 from __future__ import annotations
@@ -57,6 +62,24 @@ def fit(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2, rounds: int = 30) ->
     return w
 
 
+def verdict_weight(x: np.ndarray, y: np.ndarray, w: np.ndarray) -> tuple[float, float]:
+    """How far apart the mean verdicts on good and bad texts are, and how many labels a verdict is worth.
+
+    The first is the share of the labels' variance that the classifier explains.
+    The second is less by what it would explain of random labels, so that a
+    classifier with as many weights as examples is worth nothing.
+    """
+    p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+    apart, spare = float(p[y > 0].mean() - p[y == 0].mean()), len(y) - x.shape[1]
+    worth = 1 - (1 - apart) * (len(y) - 1) / spare if spare > 0 else 0.0
+    return (apart, worth) if worth > 0 else (1.0, 0.0)
+
+
+def _within(good: Column, n: Column) -> Column:
+    """Sums of estimates may leave the range that sums of labels have."""
+    return F.greatest(F.least(good, n), F.lit(0.0))
+
+
 def _logit(p: Column) -> Column:
     bounded = F.greatest(F.least(p, F.lit(1 - 1e-6)), F.lit(1e-6))
     return F.log(bounded / (1 - bounded))
@@ -84,8 +107,9 @@ def score_quality(documents: DataFrame, labels: DataFrame, site: Column, section
 
     ``labels`` (doc_id, quality 0 or 1) names the texts to learn from; at most
     ``sample_rows`` of them, those with the smallest hashes, train the text
-    classifier. All labelled texts count for the shares of their site and
-    section; a text's own label is taken out before the shares shift its score. Documents
+    classifier. All texts count for the shares of their site and section, by
+    their label or else by the classifier's verdict; a text's own part is taken
+    out before the shares shift its score. Documents
     without a site or section form a group of their own. A null text is empty.
     ``doc_id`` is taken as unique.
     """
@@ -107,6 +131,7 @@ def score_quality(documents: DataFrame, labels: DataFrame, site: Column, section
     weights = fit(x, y) if len(y) and 0 < y.mean() < 1 else None
     # The classifier has learnt the sample's share of good texts; evidence is what a text adds to it.
     prior = float(np.log(y.mean() / (1 - y.mean()))) if weights is not None else 0.0
+    apart, verdict_n = verdict_weight(x, y, weights) if weights is not None else (1.0, 0.0)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,17 +142,26 @@ def score_quality(documents: DataFrame, labels: DataFrame, site: Column, section
 
     paths = [new_work_dir(spark, f"site-quality-{step}") for step in ("texts", "sections")]
     texts.mapInArrow(judge, SCORED).write.parquet(paths[0])
-    marks = labels.select("doc_id", F.col("quality").cast("long").alias("own")).where("own in (0, 1)").withColumn("own_n", F.lit(1))
-    judged = spark.read.schema(SCORED).parquet(paths[0]).join(marks, "doc_id", "left").fillna(0, ["own", "own_n"])
+    marks = labels.select("doc_id", F.col("quality").cast("double").alias("own")).where("own in (0, 1)").withColumn("own_n", F.lit(1.0))
+    mean = float(y.mean()) if len(y) else 0.5
+    estimate = verdict_n * (mean + (F.col("good") - mean) / apart)
+    judged = (spark.read.schema(SCORED).parquet(paths[0]).join(marks, "doc_id", "left")
+              .withColumns({"own": F.coalesce("own", estimate), "own_n": F.coalesce("own_n", F.lit(verdict_n))}))
     sections = judged.groupBy("site", "section").agg(F.sum("own_n").alias("n"), F.sum("own").alias("good"))
     sites = sections.groupBy("site").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
-    share = float(sites.agg(F.try_divide(F.sum("good"), F.sum("n"))).first()[0] or 0.5)
-    pull = _strength(sites, F.col("good") / F.col("n") - F.lit(share))
+    share = float(sites.agg(F.try_divide(_within(F.sum("good"), F.sum("n")), F.sum("n"))).first()[0] or 0.5)
+    bounded = {"good": _within(F.col("good"), F.col("n"))}
+    pull = _strength(sites.withColumns(bounded), F.col("good") / F.col("n") - F.lit(share))
     both = sections.join(sites.select("site", F.col("n").alias("site_n"), F.col("good").alias("site_good")), "site")
-    pull_section = _strength(both, F.col("good") / F.col("n") - F.col("site_good") / F.col("site_n"))
+    pull_section = _strength(both.withColumns(bounded), F.col("good") / F.col("n") - _within(F.col("site_good"), F.col("site_n")) / F.col("site_n"))
     both.write.parquet(paths[1])
-    site_share = (F.col("site_good") - F.col("own") + pull * share) / (F.col("site_n") - F.col("own_n") + pull)
-    section_share = (F.col("group_good") - F.col("own") + pull_section * F.col("site_share")) / (F.col("group_n") - F.col("own_n") + pull_section)
+
+    def drawn(group: str, pull: float, parent: Column) -> Column:
+        """The group's share without the text itself, drawn towards its parent's."""
+        n = F.greatest(F.col(f"{group}_n") - F.col("own_n"), F.lit(0.0))
+        return (_within(F.col(f"{group}_good") - F.col("own"), n) + pull * parent) / (n + pull)
+
+    site_share, section_share = drawn("site", pull, F.lit(share)), drawn("group", pull_section, F.col("site_share"))
     score = 1 / (1 + F.exp(-(F.col("evidence") + _logit(F.col("section_share")))))
     groups = spark.read.parquet(paths[1]).withColumnsRenamed({"n": "group_n", "good": "group_good"})
     return (judged.join(groups, ["site", "section"])

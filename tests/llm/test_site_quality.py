@@ -31,6 +31,22 @@ def test_sites_improve_on_the_text_alone(spark):
     assert large[0] < np.mean(small) < large[1]
 
 
+def test_sites_without_labels_get_shares_of_their_own(spark):
+    rows = made_up()
+    rng = np.random.default_rng(2)
+    # Invented texts of three sites without any label: one full of junk, one without, and one with a single text.
+    for i in range(1500, 1901):
+        words = [f"w{k}" for k in rng.integers(0, 400, 30)]
+        site = "junk" if i < 1700 else "clean" if i < 1900 else "single"
+        rows.append((i, " ".join(w + "##" if site == "junk" and k % 3 else w for k, w in enumerate(words)), site, None, None))
+    docs = spark.createDataFrame([r[:4] for r in rows], "doc_id long, text string, source string, path string")
+    labels = spark.createDataFrame([(r[0], r[4]) for r in rows if r[0] < 1500], "doc_id long, quality int")
+    found = {r["doc_id"]: r for r in score_quality(docs, labels, F.col("source"), F.col("path")).collect()}
+    shares = lambda ids: [found[i]["site_share"] for i in ids]
+    middle = found[1900]["site_share"]  # without the text itself, nothing is known of its site
+    assert max(shares(range(1500, 1700))) < middle - 0.1 and min(shares(range(1700, 1900))) > middle + 0.1
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, None), (2, "", "a"), (3, "x" * 300_000, "a"), (4, "a b", "b")], "doc_id long, text string, source string")
     labels = spark.createDataFrame([(1, None), (2, 0), (4, 1), (9, 1)], "doc_id long, quality int")
