@@ -33,7 +33,7 @@ class Settings:
 
     ``sample_rows`` bounds the labelled texts that training reads, at most
     half of them toxic; ``sample_chars`` bounds their total length, so the
-    sample fits the driver's memory. Scoring always reads whole texts.
+    sample fits the driver's memory, unless all texts of a class are longer. Scoring always reads whole texts.
     """
 
     segment_words: int = 2
@@ -176,21 +176,25 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, s: Settings) -> lis
     """Labelled texts for training, within the bounds that the settings state.
 
     Takes the texts with the smallest hash of their id, so the sample does not
-    depend on the order or layout of the table. Rows without a 0/1 label are
-    left out.
+    depend on the order or layout of the table. Very long texts come after the
+    others, the shortest of them first, so none takes the place of a shorter
+    one; and a class always keeps its first text, however long it is. Rows
+    without a 0/1 label are left out.
     """
-    half = s.sample_rows // 2
+    half, most = s.sample_rows // 2, s.sample_chars // 2
     marked = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).where("label in (0, 1)")
     order = F.xxhash64("doc_id")
     ids = None
     for label in (0, 1):
         one = marked.where(F.col("label") == label).orderBy(order, "doc_id").limit(half)
         ids = one if ids is None else ids.unionByName(one)
+    length = F.coalesce(F.length("text"), F.lit(0))
+    before = (Window.partitionBy("label").orderBy(F.greatest(length, F.lit(most // 100)), F.xxhash64("doc_id"), "doc_id")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     rows = (documents.select("doc_id", "text")
             .join(F.broadcast(ids), "doc_id")  # at most sample_rows ids
-            .withColumn("seen", F.sum(F.coalesce(F.length("text"), F.lit(0)))
-                        .over(Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")))
-            .where(F.col("seen") <= s.sample_chars // 2)
+            .withColumn("seen", F.sum(length).over(before))
+            .where((F.col("seen") <= most) | (F.col("seen") == length))
             .select("text", "label"))
     return [(r["text"], r["label"]) for r in rows.collect()]
 

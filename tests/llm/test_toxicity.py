@@ -1,6 +1,7 @@
 import numpy as np
+from pyspark.sql import functions as F
 
-from feedwatch.llm.toxicity import Settings, score, score_toxicity, train
+from feedwatch.llm.toxicity import Settings, labelled_sample, score, score_toxicity, train
 
 SMALL = Settings(sample_rows=400, epochs=40)
 
@@ -37,3 +38,15 @@ def test_scores_every_row_and_replaces_clashing_columns(spark):
     assert [r["predicted"] for r in rows if r["doc_id"] >= 200] == [0, 0]
     assert score_toxicity(docs.limit(0), labels, SMALL).count() == 0
     assert {r["predicted"] for r in score_toxicity(docs, labels.limit(0), SMALL).collect()} == {0}
+
+
+def test_a_very_long_text_shuts_out_no_other(spark):
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, toxic int")
+    first = {labels.where(f"toxic = {y}").orderBy(F.xxhash64("doc_id")).first()["doc_id"] for y in (0, 1)}
+    settings = Settings(sample_chars=2000)
+    texts = {i: "long " * 400 if i in first else f"text {i}" for i in range(40)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    sample = labelled_sample(docs, labels, settings)
+    assert sorted(sample) == sorted((t, i % 2) for i, t in texts.items() if i not in first)
+    # Where a class has nothing shorter, the long text stays.
+    assert sorted(y for _, y in labelled_sample(docs.where(F.col("doc_id").isin(*first)), labels, settings)) == [0, 1]
