@@ -5,7 +5,8 @@ anew. Both supported kinds of tokenizer (byte-level BPE, whose words take one
 space before them along, and word BPE, which drops white space) never join a
 character before a space with the space. So a text's ids are the ids of its
 pieces between such spaces, laid end to end, and each distinct piece is encoded
-once per worker.
+once per worker. Texts that hold the string of an added token, such as an end
+mark, are encoded whole, since the tokenizer cuts these strings out first.
 """
 
 from __future__ import annotations
@@ -46,14 +47,14 @@ def _halves(piece: str) -> tuple[str, str] | None:
 
 
 class PieceEncoder:
-    """Encodes texts with the tokenizer in one file; special tokens' strings count as ordinary text."""
+    """Encodes texts exactly as the tokenizer in one file does, without adding special tokens."""
 
     def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._mark = " " + _MARK
         self._mark_ids = self._whole([self._mark])[0]
         self._forget()
@@ -126,7 +127,11 @@ class PieceEncoder:
         if len(self._index) > MOST_PIECES:
             self._forget()
         index, rows, counts = self._index, [], []
-        for text in texts:
+        redo: list[int] = []  # texts to encode whole
+        for i, text in enumerate(texts):
+            if text and any(token in text for token in self._added):
+                redo.append(i)
+                text = None
             if not text:
                 counts.append(0)
                 continue
@@ -141,12 +146,12 @@ class PieceEncoder:
         offsets = ends[bounds]
         if self._loose and (loose := np.isin(at, np.fromiter(self._loose, np.int64, len(self._loose)))).any():
             loose[bounds[1:][np.diff(bounds) > 0] - 1] = False  # a last piece may end in white space
-            redo = np.unique(np.searchsorted(bounds, np.flatnonzero(loose), "right") - 1)
-            if len(redo):
-                whole = dict(zip(redo.tolist(), self._whole([texts[i] for i in redo])))
-                each = [np.asarray(whole[i], np.uint32) if i in whole else ids[offsets[i]:offsets[i + 1]]
-                        for i in range(len(texts))]
-                ids, offsets = np.concatenate(each), np.concatenate([[0], np.cumsum([len(x) for x in each])])
+            redo += np.unique(np.searchsorted(bounds, np.flatnonzero(loose), "right") - 1).tolist()
+        if redo:
+            whole = dict(zip(redo, self._whole([texts[i] for i in redo])))
+            each = [np.asarray(whole[i], np.uint32) if i in whole else ids[offsets[i]:offsets[i + 1]]
+                    for i in range(len(texts))]
+            ids, offsets = np.concatenate(each), np.concatenate([[0], np.cumsum([len(x) for x in each])])
         if end is not None:
             ids = np.insert(ids, offsets[1:], end)
             offsets = offsets + np.arange(len(offsets))

@@ -8,7 +8,7 @@ from feedwatch.llm.packing import best_fit_decreasing, least_bins, pack_document
 from feedwatch.llm.token_files import read_token_files, token_checksums, write_token_files
 from feedwatch.llm.tokens import PieceEncoder, tokenizer_file
 
-TEXTS = ["", None, " ", "a  b", "x \n y", "\n a", "a ", "tab\t b\x1c c\xa0 d", "<|endoftext|> hi <|endoftext|>",
+TEXTS = ["", None, " ", "a  b", "x \n y", "\n a", "a ", "tab\t b\x1c c\xa0 d", "<|endoftext|> hi <|endoftext|>", "a<|endoftext|>b  c", "<|startoftext|>. d ",
          "ΑΣ ΑΣ Σ", "é é é ́x", "it's  he'll 's", "  lead", "　 x y z", "\x00a \x00b", "a\r\n b \n\n c",
          "a\x01b c.\nD \x01 e, f. .", "x.\n\ny z\n\n", "a, b, a, A.\nB, C.\nB, é. é,", "5, 5. a5, 's, x's, 're. \n.",
          "The quick brown fox. " * 900]
@@ -17,7 +17,6 @@ FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
 
 def reference(file):
     tokenizer = Tokenizer.from_file(tokenizer_file(file))
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
