@@ -32,9 +32,26 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group that shares 80 % of its five-word shingles."""
-    kept = near_duplicate_classes(docs, percent=80).where("kept").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi")
+    """One document of each group that shares 80 % of its five-word shingles: the one with the smallest id.
+
+    Ids may be missing or repeat, so rows are told apart by a number. A document
+    without an id stays if no other of its group has one, and then only one
+    does. Texts without words have no near copies; of those rows, one stays for
+    each id and text.
+    """
+    path = new_work_dir(spark, "corpus-numbered")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    numbered = spark.read.parquet(path)
+    classes = near_duplicate_classes(numbered.select(F.col("_row").alias("doc_id"), "text"), percent=80)
+    wordless = F.col("n_shingles") == 0
+    group = [F.when(~wordless, F.col("component_id")), F.when(wordless, F.col("id")), F.when(wordless, F.col("blank"))]
+    blank = F.when(~F.col("text").rlike(r"[^ \t\n\x0B\f\r]"), F.col("text"))
+    kept = (numbered.select("_row", F.col("doc_id").alias("id"), blank.alias("blank"))
+            .join(classes, F.col("_row") == F.col("doc_id"))
+            .groupBy(*[g.alias(f"group{k}") for k, g in enumerate(group)])
+            .agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "_row")).alias("first"))
+            .select(F.col("first._row").alias("_row")))
+    return numbered.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -22,3 +22,15 @@ def test_each_decision_takes_effect(spark, scratch):
     assert "jo@b" not in docs.where("doc_id = 204").first()["text"]
     kept = {r["doc_id"] for r in corpus_pipeline.run(spark, scratch).select("doc_id").collect()}
     assert kept == {i for i in range(200) if i % 4} | {200, 204, 205, 206} == {r["doc_id"] for r in docs.collect()}
+
+
+def test_near_copies_with_missing_and_repeated_ids(spark, scratch):
+    text = lambda k: " ".join(f"w{k}x{i}" for i in range(60))
+    rows = [(None, text(1)), (None, text(2)), (None, text(2) + " end"), (None, text(3)), (9, text(3)), (8, text(3)),
+            (5, text(4)), (5, text(4)), (5, text(5)), (6, None), (6, None), (6, ""), (7, None), (None, None), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_copies(spark, docs, scratch).collect()]
+    either = [r for r in kept if r in rows[1:3]]
+    assert len(either) == 1
+    wanted = [rows[0], (8, text(3)), (5, text(4)), (5, text(5)), (6, None), (6, ""), (7, None), (None, None)]
+    assert sorted(kept, key=str) == sorted(wanted + either, key=str)
