@@ -7,10 +7,13 @@ to compare between runs.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwatch.llm import decontamination, language_model, near_duplicates, packing, repeated_passages, similar_vectors, site_quality, surrogates, token_files, toxicity
+from feedwatch.llm import decontamination, language_model, near_duplicates, packing, repeated_passages, similar_vectors, site_quality, surrogates, token_counts, token_files, toxicity, vector_clusters, vector_codes
 from feedwatch.llm.tokens import tokenizer_file
 from feedwatch.session import new_work_dir
 
@@ -83,3 +86,35 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of each document from its text, its source and the source's texts in the same language."""
     learnt = _table(spark, folder, "labels").where(id_remainder(3) != 1)
     return site_quality.score_quality(_table(spark, folder, "documents"), learnt, site=F.col("source"), section=F.col("lang"))
+
+
+def _digest(numbers: Iterable[int]) -> str:
+    return hashlib.sha256(",".join(map(str, numbers)).encode()).hexdigest()
+
+
+def clustered_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest of 40 centroids for each embedding, and how far the vectors of each centroid lie from it."""
+    first = F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")), 256)
+    found, centroids = vector_clusters.cluster_vectors(_table(spark, folder, "embeddings"), order=first)
+    sums = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia")).collect()  # one row for each centroid
+    total = sum(r["cluster_inertia"] for r in sums)
+    clusters = spark.createDataFrame([(r["cluster"], r["cluster_inertia"], total, _digest(centroids[r["cluster"]].tolist())) for r in sums],
+                                     "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.join(F.broadcast(clusters), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of each document, and whether it is longer than 1024 tokens."""
+    return token_counts.count_tokens(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), limit=1024)
+
+
+def compressed_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """An eight-byte code for each embedding, with its error and that of all embeddings of its label."""
+    codes, books = vector_codes.compress_vectors(_table(spark, folder, "embeddings").select("vec_id", "embedding", "label"))
+    paths = [new_work_dir(spark, f"embedding-codes-{step}") for step in ("vectors", "labels")]
+    codes.select("vec_id", "label", F.lower(F.hex("code")).alias("code"), "error").write.parquet(paths[0])
+    found = spark.read.parquet(paths[0])
+    # Written, so that Spark knows how small the sums are when it chooses the join.
+    found.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")).write.parquet(paths[1])
+    return (found.join(spark.read.parquet(paths[1]), F.col("label").eqNullSafe(F.col("of")))
+            .select("vec_id", "code", "error", "label_error", F.lit(_digest(books.ravel().tolist())).alias("codebooks_sha256")))
