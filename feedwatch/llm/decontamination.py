@@ -78,8 +78,8 @@ def _scan(text: str | None, automaton) -> tuple[int, list[int], list[dict[str, i
         edge[to] -= 1
         items.update(str(i) for i in ids if i is not None)
     hit = np.cumsum(edge[:-1]) > 0
-    change = np.flatnonzero(np.diff(np.concatenate([[False], hit, [False]]).astype(np.int8))).tolist()
-    return len(words), np.flatnonzero(hit).tolist(), _spans(text or "", list(zip(change[::2], change[1::2]))), sorted(items)
+    hits = np.flatnonzero(hit).tolist()
+    return len(words), hits, _spans(text or "", _runs(hits)), sorted(items)
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10,
@@ -89,53 +89,75 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     Adds ``n_words``, ``n_hit`` (words inside any matched window), ``spans``
     (merged character ranges in the original text), ``items`` (ids of the items
     found, as sorted text) and ``contaminated`` (n_hit > 0). Columns of
-    ``documents`` with these names are replaced.
+    ``documents`` with these names, or named hits, are replaced.
 
     The benchmark goes to every task as an automaton while its windows take up
     to ``automaton_chars`` characters. A larger benchmark is dealt over several
     automata of at most about that size, each one passing over the documents;
-    their matches are then put together by ``doc_id``.
+    their matches are then put together for each distinct text.
 
     A null text has no words. Items without words match nothing; items without
     an id count as hits but are not listed. Repeated items are listed once.
     """
-    results = ["n_words", "n_hit", "spans", "items", "contaminated"]
-    kept = documents.drop(*results, "hits")
+    kept = documents.drop("n_words", "n_hit", "spans", "items", "contaminated", "hits")
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
     # Each word starts at most one window, and a window repeats its words' characters.
     chars = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0] * window
     blocks = max(1, -(-chars // automaton_chars))
-    scans = [_scanned(kept, items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block) if blocks > 1 else items, window)
-             for block in range(blocks)]
-    if blocks == 1:
-        return _finished(scans[0].withColumn("n_hit", F.size("hits").cast("long")), kept.columns)
-    matched = reduce(DataFrame.unionByName, [s.where(F.size("hits") > 0).select("doc_id", "hits", "spans", "items") for s in scans])
-    merged = matched.groupBy("doc_id").agg(*[F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c)
-                                             for c in ("hits", "spans", "items")])
-    base = _scanned(kept, items.limit(0), window).drop("hits", "spans", "items").join(merged, "doc_id", "left")
-    empty = {c: F.coalesce(c, F.array()) for c in ("hits", "spans", "items")}
-    return _finished(base.withColumns(empty).withColumn("n_hit", F.size("hits").cast("long")), kept.columns)
+    found = _scanned(kept, items, window) if blocks == 1 else _scanned_in_blocks(kept, items, window, blocks)
+    return found.withColumn("n_hit", F.size("hits").cast("long")).select(
+        *kept.columns, "n_words", "n_hit", "spans", "items", (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def _scanned_in_blocks(documents: DataFrame, items: DataFrame, window: int, blocks: int) -> DataFrame:
+    """The same as one scan with all items, but with one automaton for each block of them."""
+    digest = F.sha2(F.col("text").cast("string").cast("binary"), 256)
+    texts = documents.select("text", digest.alias("digest"))
+    scans = [_scanned(texts, items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block), window)
+             .where(F.size("hits") > 0).groupBy("digest").agg(F.first("hits").alias("hits"), F.first("items").alias("items"))
+             for block in range(blocks)]  # equal texts have equal matches
+    merged = reduce(DataFrame.unionByName, scans).groupBy("digest").agg(
+        *[F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(f"found_{c}") for c in ("hits", "items")])
+
+    def completed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [batch.column(c).to_pylist() for c in ("text", "found_hits", "found_items")]
+            rows = [(len(words_of(text)), hits or [], _spans(text, _runs(hits)) if hits else [], ids or []) for text, hits, ids in zip(*columns)]
+            yield _with_results(batch.select(range(batch.num_columns - 2)), rows)
 
+    # The columns go through under numbers, so that none can clash with those of the join.
+    names = [c if c == "text" else f"column_{i}" for i, c in enumerate(documents.columns)]
+    plain = documents.toDF(*names)
+    joined = (plain.withColumn("digest", digest).join(merged, "digest", "left").select(*names, "found_hits", "found_items"))
+    found = joined.mapInArrow(completed, _with_result_fields(plain.schema))
+    return found.toDF(*documents.columns, *found.columns[len(names):])
 
-def _finished(found: DataFrame, columns: list[str]) -> DataFrame:
-    return found.select(*columns, "n_words", "n_hit", "spans", "items", (F.col("n_hit") > 0).alias("contaminated"))
 
+def _runs(hits: list[int]) -> list[tuple[int, int]]:
+    """Runs of consecutive numbers in an ascending list: first, and past the last."""
+    breaks = [0, *(i for i in range(1, len(hits)) if hits[i] != hits[i - 1] + 1), len(hits)]
+    return [(hits[a], hits[b - 1] + 1) for a, b in zip(breaks, breaks[1:])]
 
-def _scanned(documents: DataFrame, items: DataFrame, window: int) -> DataFrame:
-    spark = documents.sparkSession
-    shared = spark.sparkContext.broadcast(_patterns([(r[0], r[1]) for r in items.collect()], window))
-    schema = StructType([*documents.schema.fields, *StructType.fromDDL(_SCHEMA).fields])
+
+def _with_result_fields(schema: StructType) -> StructType:
+    return StructType([*schema.fields, *StructType.fromDDL(_SCHEMA).fields])
+
+
+def _with_results(batch: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
     added = pa.schema([("n_words", pa.int64()), ("hits", pa.list_(pa.int32())),
                        ("spans", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
                        ("items", pa.list_(pa.string()))])
+    return pa.RecordBatch.from_arrays([*batch.columns, *[pa.array(c, f.type) for c, f in zip(zip(*rows) if rows else [()] * len(added), added)]],
+                                      names=[*batch.schema.names, *added.names])
+
+
+def _scanned(documents: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    shared = documents.sparkSession.sparkContext.broadcast(_patterns([(r[0], r[1]) for r in items.collect()], window))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = _automaton(shared.value)
         for batch in batches:
             for part in parts(batch):
-                found = list(zip(*[_scan(t, automaton) for t in part.column("text").to_pylist()]))
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns, *[pa.array(c, f.type) for c, f in zip(found, added)]],
-                    names=[*part.schema.names, *added.names])
+                yield _with_results(part, [_scan(t, automaton) for t in part.column("text").to_pylist()])
 
-    return documents.mapInArrow(scan, schema)
+    return documents.mapInArrow(scan, _with_result_fields(documents.schema))

@@ -12,7 +12,11 @@ mark, are encoded whole, since the tokenizer cuts these strings out first.
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from functools import lru_cache
+from itertools import chain
+from unicodedata import normalize
 
 import numpy as np
 
@@ -34,15 +38,22 @@ class _Index(dict):
 
 #: A character that texts hardly ever hold; between pieces, it shows where the ids of each one end.
 _MARK = "\x01"
+#: Letters, then ASCII punctuation other than an apostrophe, which may start a word ending such as 's.
+_WORD_AND_REST = re.compile(r"(\0?\n?[^\W\d_]+)([!-&(-/:-@\[-`{-~]\S*)")
 
 
 def _halves(piece: str) -> tuple[str, str] | None:
-    """Split a piece where every supported tokenizer splits it too: before a line break, or a final stop or comma."""
+    """Split a piece where every supported tokenizer splits it too: before a line break, or after a word.
+
+    Like all pieces, the halves follow a space in the text, unless they begin with a zero character.
+    """
     line = piece.rfind("\n")
-    if 1 < line < len(piece) - 1 and not piece[line - 1].isspace() and not piece[line + 1].isspace():
-        return piece[:line], piece[line:]
-    if piece[-1] in ".," and piece[1:-1].isalpha():
-        return piece[:-1], "\0" + piece[-1]
+    if (piece[:1] == "\0") < line < len(piece) - 1 and not piece[line - 1].isspace() and not piece[line + 1].isspace():
+        return piece[:line], "\0" + piece[line:]
+    found = _WORD_AND_REST.fullmatch(piece)
+    # Some letters, such as a capital I with a dot, are normalised to a letter and an accent, which joins the punctuation.
+    if found and (piece.isascii() or normalize("NFC", found[1][-1]).lower()[-1].isalnum()):
+        return found[1], "\0" + found[2]
     return None
 
 
@@ -54,7 +65,7 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._special = ["\0", *[token.content for token in self._tokenizer.get_added_tokens_decoder().values()]]
         self._mark = " " + _MARK
         self._mark_ids = self._whole([self._mark])[0]
         self._forget()
@@ -93,29 +104,30 @@ class PieceEncoder:
         compound: dict[int, list[tuple[int, int, int]]] = {}
         simple, alone = [], []
         for p in index.new:  # grows while the halves of compound pieces are added
-            halves = _halves(p)
-            if halves:
-                depth = p.count("\n", 1) + (halves[1][0] == "\n")
-                compound.setdefault(depth, []).append((index[p], index[halves[0]], index[halves[1]]))
-            elif len(p) == 1 or p[-1].isspace():
-                self._loose.add(index[p])
+            if p.isalpha():
+                simple.append(p)
+            elif halves := _halves(p):
+                compound.setdefault(len(p) - (p[0] == "\0"), []).append((index[p], index[halves[0]], index[halves[1]]))
+            elif not p.strip("\0") or p[-1].isspace():
+                if p != "\0":
+                    self._loose.add(index[p])
                 alone.append(p)
             else:
                 (alone if p[0] == "\0" or _MARK in p else simple).append(p)
         index.new = []
         if simple:
-            groups = [self._mark.join(simple[at:at + 64]) + self._mark for at in range(0, len(simple), 64)]
-            ids = np.concatenate([np.asarray(x, np.uint32) for x in self._whole(groups)])
+            groups = [" " + f"{self._mark} ".join(simple[at:at + 64]) + self._mark for at in range(0, len(simple), 64)]
+            ids = np.frombuffer(array("I", chain.from_iterable(self._whole(groups))), np.uint32)
             ends = np.flatnonzero(ids == self._mark_ids[-1]) + 1
             starts = np.concatenate([[0], ends[:-1]])
             self._store([index[p] for p in simple], ids, starts, ends - starts - len(self._mark_ids))
         if alone:
-            found = self._whole([p.removeprefix("\0") for p in alone])
+            found = self._whole([p[1:] if p[:1] == "\0" else " " + p for p in alone])
             lengths = np.fromiter(map(len, found), np.int64, len(found))
             ids = np.asarray([i for f in found for i in f], np.uint32)
             self._store([index[p] for p in alone], ids, np.cumsum(lengths) - lengths, lengths)
-        for depth in sorted(compound):  # halves have a smaller depth than what they are halves of
-            rows, left, right = np.asarray(compound[depth]).T
+        for length in sorted(compound):  # halves are shorter than what they are halves of
+            rows, left, right = np.asarray(compound[length]).T
             ids, ends = self._laid_out(np.stack([left, right], axis=1).ravel())
             self._store(rows, ids, ends[:-1:2], np.diff(ends[::2]))
 
@@ -129,15 +141,15 @@ class PieceEncoder:
         index, rows, counts = self._index, [], []
         redo: list[int] = []  # texts to encode whole
         for i, text in enumerate(texts):
-            if text and any(token in text for token in self._added):
+            if text and any(string in text for string in self._special):
                 redo.append(i)
                 text = None
             if not text:
                 counts.append(0)
                 continue
             pieces = text.split(" ")
-            rows.append(index["\0" + pieces[0]])
-            rows += [index[" " + p] for p in pieces[1:]]
+            pieces[0] = "\0" + pieces[0]
+            rows += map(index.__getitem__, pieces)
             counts.append(len(pieces))
         self._learn()
         at = np.asarray(rows, np.int64)

@@ -24,6 +24,19 @@ def test_each_decision_takes_effect(spark, scratch):
     assert kept == {i for i in range(200) if i % 4} | {200, 204, 205, 206} == {r["doc_id"] for r in docs.collect()}
 
 
+def test_any_extra_column_comes_through(spark, scratch):
+    names = ["hits", "n_hit", "items", "contaminated", "score", "predicted", "n_words", "spans", "_row", "entity_kinds", "id", "blank", "column_0"]
+    rows = [(i, f"text {i} of some words that differ by {i * i}", *[f"{c} {i}" for c in names]) for i in range(20)]
+    docs = spark.createDataFrame(rows, ", ".join(["doc_id long", "text string", *[f"{c} string" for c in names]]))
+    spark.createDataFrame([(i, 1, i % 2) for i in range(4)], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    spark.createDataFrame([(1, "some other words")], "item_id int, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, docs, scratch)
+        assert found.dtypes == docs.dtypes
+        assert {tuple(r) for r in found.collect()} <= {tuple(r) for r in docs.collect()}, name
+
+
 def test_near_copies_with_missing_and_repeated_ids(spark, scratch):
     text = lambda k: " ".join(f"w{k}x{i}" for i in range(60))
     rows = [(None, text(1)), (None, text(2)), (None, text(2) + " end"), (None, text(3)), (9, text(3)), (8, text(3)),

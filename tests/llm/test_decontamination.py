@@ -39,6 +39,14 @@ def test_matches_brute_force_with_one_or_many_automata(spark):
             assert r["contaminated"] == (r["n_hit"] > 0)
 
 
+def test_several_automata_agree_with_one(spark):
+    _, texts, benchmark, _ = cases(spark)
+    docs = spark.createDataFrame([(None if i % 3 else i % 2, t, 7, "x") for i, t in enumerate(texts * 2)],
+                                 "doc_id long, text string, digest int, found_hits string")
+    one, several = (sorted(map(str, find_contamination(docs, benchmark, automaton_chars=limit).collect())) for limit in (16_000_000, 700))
+    assert one == several and len(one) == 2 * len(texts)
+
+
 def test_spans_point_into_the_original_text(spark):
     docs, texts, benchmark, _ = cases(spark)
     spans = {r["doc_id"]: [texts[r["doc_id"]][s["start"]:s["end"]] for s in r["spans"]]

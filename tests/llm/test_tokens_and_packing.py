@@ -1,3 +1,4 @@
+import random
 import zlib
 
 import numpy as np
@@ -28,6 +29,18 @@ def test_remembered_pieces_give_the_tokenizers_ids(file):
         assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [ids_of(t) + [3] for t in TEXTS]
 
 
+@pytest.mark.parametrize("file", FILES)
+def test_random_texts_give_the_tokenizers_ids(file):
+    """Texts made up of letters, accents and marks that change when they are normalised, in random order."""
+    rng, encoder, ids_of = random.Random(7), PieceEncoder(tokenizer_file(file)), reference(file)
+    parts = ["a", "The", " ", " ", " ", "\n", "\t", "\xa0", "\x1c", "İ", "I", "é", "e\u0301", "\u0301", "\u0338", "'s", "'", "!", ".", ",", ".", "_", "-", "=", "5", "½",
+             "<|endoftext|>", "\0", "\x01", "\u0958", "Σ", "ŉ", "ΐ", "가", "***"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 9))) for _ in range(20_000)] + ["Kİ. x", "\u0958, y"]
+    ids, offsets = encoder.encode(texts)
+    for text, a, b in zip(texts, offsets, offsets[1:]):
+        assert ids[a:b].tolist() == ids_of(text), repr(text)
+
+
 def documents(spark):
     return spark.createDataFrame([(i * 7 % 23, t, "x") for i, t in enumerate(TEXTS)], "doc_id long, text string, start string")
 
