@@ -9,6 +9,8 @@ the last keep the columns of ``documents``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,10 +27,20 @@ def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir.rstrip('/')}/{name}.parquet")
 
 
+def _judged(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``judge`` leaves of the rows, with their own columns only.
+
+    Columns other than the id and the text go through under numbers, so that
+    none can clash with a column that ``judge`` adds.
+    """
+    names = [c if c in ("doc_id", "text") else f"column_{i}" for i, c in enumerate(docs.columns)]
+    return judge(docs.toDF(*names)).select(*names).toDF(*docs.columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier, learnt from the table's labels, does not call toxic."""
-    return score_toxicity(docs, _table(spark, sf_dir, "labels"), learn_from=_table(spark, sf_dir, "documents")).where(
-        "predicted = 0").select(*docs.columns)
+    labels, texts = _table(spark, sf_dir, "labels"), _table(spark, sf_dir, "documents")
+    return _judged(docs, lambda rows: score_toxicity(rows, labels, learn_from=texts).where("predicted = 0"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,6 +51,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     does. Texts without words have no near copies; of those rows, one stays for
     each id and text.
     """
+    return _judged(docs, _first_of_each_group)
+
+
+def _first_of_each_group(docs: DataFrame) -> DataFrame:
+    spark = docs.sparkSession
     path = new_work_dir(spark, "corpus-numbered")
     docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
     numbered = spark.read.parquet(path)
@@ -51,17 +68,18 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
             .groupBy(*[g.alias(f"group{k}") for k, g in enumerate(group)])
             .agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "_row")).alias("first"))
             .select(F.col("first._row").alias("_row")))
-    return numbered.join(kept, "_row", "left_semi").select(*docs.columns)
+    return numbered.join(kept, "_row", "left_semi")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any ten-word passage of a benchmark item."""
-    return find_contamination(docs, _table(spark, sf_dir, "benchmark")).where("not contaminated").select(*docs.columns)
+    benchmark = _table(spark, sf_dir, "benchmark")
+    return _judged(docs, lambda rows: find_contamination(rows, benchmark).where("not contaminated"))
 
 
 def replace_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The same documents with surrogates for personal data and secrets; ``n_chars`` follows the text."""
-    changed = replace_personal_data(docs, key="feedwatch training data").select(*docs.columns)
+    changed = _judged(docs, lambda rows: replace_personal_data(rows, key="feedwatch training data"))
     return changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else changed
 
 
