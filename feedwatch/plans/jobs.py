@@ -22,10 +22,10 @@ from feedwatch.operators import curation, dispatch as dsp, freshness as fr, hist
 from feedwatch.operators import cadence, justification, reminders as rm, repair, resume, risk, volume
 from feedwatch.operators.transport import RuleTransport
 from feedwatch.functions.dates import wall_clock
-from feedwatch.plans import daily, landing
+from feedwatch.plans import daily, editions, landing
 from feedwatch.policy import Policy
 from feedwatch.session import new_work_dir
-from feedwatch.sources import catalog, files, generations, tables as T
+from feedwatch.sources import catalog, files, published, tables as T
 from feedwatch.streaming import changelog, jobs as streaming
 
 AS_OF = dt.date(2024, 12, 31)
@@ -34,6 +34,7 @@ RUN_TS = dt.datetime(2024, 12, 31, 7, 0, 0)
 RESUME_TS = dt.datetime(2024, 12, 31, 9, 0, 0)
 HISTORY_FROM = dt.date(2024, 10, 1)
 HISTORY_TO = dt.date(2024, 12, 31)
+YEAR_FROM = dt.date(2024, 1, 1)
 PREVIOUS_RUN = dt.date(2024, 12, 20)
 REMIND_FROM = dt.date(2024, 12, 1)
 REMIND_TO = dt.date(2024, 12, 31)
@@ -45,6 +46,11 @@ def _inputs(spark: SparkSession, folder: str):
     return T.roster(spark, folder), T.deliveries(spark, folder), T.exemptions(spark, folder)
 
 
+def _new_name(purpose: str) -> str:
+    """A name for a table that no earlier run has used."""
+    return f"{purpose}_{uuid.uuid4().hex[:12]}"
+
+
 # --- rollup, consolidation and the SLA check -------------------------------------------
 
 def delivery_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,9 +130,9 @@ def reminder_payloads(spark: SparkSession, folder: str) -> DataFrame:
     policy = Policy(as_of=AS_OF)
     late = fr.late_rows(*_inputs(spark, folder), policy)
     payloads = rm.build_payloads(late, policy)
-    out = new_work_dir(spark, "reminder_payloads")
-    files.sink_payload_json(payloads, out)
-    return files.read_payload_output(spark, out)
+    table = _new_name("reminders")
+    files.sink_payload_json(payloads, table, new_work_dir(spark, "reminder_payloads"))
+    return spark.table(table)
 
 
 def analyst_digest(spark: SparkSession, folder: str) -> DataFrame:
@@ -346,9 +352,16 @@ def late_risk_model(spark: SparkSession, folder: str) -> DataFrame:
 def sla_history_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill the check per weekday; one output partition per run date."""
     hist = history.sla_history_by_day(*_inputs(spark, folder), HISTORY_FROM, HISTORY_TO)
-    out = new_work_dir(spark, "sla_history")
-    generations.append_generation(hist, out, ["as_of"])
-    return generations.read_current(spark, out, history.HISTORY_SCHEMA, ["as_of"])
+    table = _new_name("sla_history")
+    published.replace_partitions(hist, table, new_work_dir(spark, "sla_history"), "as_of")
+    return spark.table(table).select(*history.HISTORY_SCHEMA.fieldNames())
+
+
+def republish_revised_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the late list of every weekday of 2024 as known that morning, then anew where later loads changed it."""
+    table = _new_name("late_lists")
+    editions.publish_late_lists(*_inputs(spark, folder), table, new_work_dir(spark, "late_lists"), YEAR_FROM, AS_OF)
+    return spark.table(table).select(*editions.PUBLISHED_COLUMNS)
 
 
 def compliance_rate_by_distributor(spark: SparkSession, folder: str) -> DataFrame:
@@ -404,7 +417,7 @@ def load_landing_then_check(spark: SparkSession, folder: str) -> DataFrame:
     """Load the landing files, then report whose late verdict they change and remind only who is still late."""
     root = new_work_dir(spark, "landed")
     landing.load_landing_files(T.landing_lines(spark, folder), root, "2024-12-31", RUN_TS)
-    return landing.check_with_landed(spark, *_inputs(spark, folder), root, Policy(as_of=AS_OF))
+    return landing.check_with_landed(spark, *_inputs(spark, folder), root, _new_name("reminders"), Policy(as_of=AS_OF))
 
 
 # --- tables, files and sinks ---------------------------------------------------------------------
@@ -438,23 +451,23 @@ def overwrite_delivery_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def sink_delivery_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Write the deliveries as CSV and read the current output back."""
-    out = new_work_dir(spark, "deliveries_csv")
-    files.sink_delivery_csv(T.deliveries(spark, folder), out)
-    return files.read_delivery_csv_output(spark, out)
+    table = _new_name("deliveries_csv")
+    files.sink_delivery_csv(T.deliveries(spark, folder), table, new_work_dir(spark, "deliveries_csv"))
+    return files.read_delivery_csv_output(spark, table)
 
 
 def sink_payload_json(spark: SparkSession, folder: str) -> DataFrame:
     """Write the waiting payloads as JSON lines with every field, and read them back."""
-    out = new_work_dir(spark, "payloads_json")
-    files.sink_payload_json(T.outbox(spark, folder), out)
-    return files.read_payload_output(spark, out)
+    table = _new_name("payloads_json")
+    files.sink_payload_json(T.outbox(spark, folder), table, new_work_dir(spark, "payloads_json"))
+    return spark.table(table)
 
 
 def sink_audit_json(spark: SparkSession, folder: str) -> DataFrame:
     """Write the dispatch log as JSON partitioned by run, and read the current entries back."""
-    out = new_work_dir(spark, "audit_json")
-    files.sink_audit_json(T.dispatch_log(spark, folder), out)
-    return files.scan_audit_json(spark, out)
+    table = _new_name("audit_json")
+    files.sink_audit_json(T.dispatch_log(spark, folder), table, new_work_dir(spark, "audit_json"))
+    return spark.table(table).select(*schemas.AUDIT_COLUMNS)
 
 
 # --- curated tables ---------------------------------------------------------------------------

@@ -38,13 +38,13 @@ def load_landing_files(lines: DataFrame, root: str, load_name: str, loaded_at: d
 
 
 def check_with_landed(spark: SparkSession, roster: DataFrame, deliveries: DataFrame, exemptions: DataFrame, root: str,
-                      policy: Policy = Policy()) -> DataFrame:
+                      payload_table: str, policy: Policy = Policy()) -> DataFrame:
     """Who is late by ``deliveries`` alone ('before') and with the files loaded under ``root`` ('after').
 
     Raw files damage tax ids, so all files of a distributor count together.
     One row for each distributor late before or after, with the change:
-    'cleared', 'still' or 'new'. Reminders are written under
-    ``root/payloads`` for those late after loading only.
+    'cleared', 'still' or 'new'. Reminders for those late after loading only
+    become the content of ``payload_table``, with files under ``root/payloads``.
     """
     landed = loaded_deliveries(spark, root).groupBy("distributor_id").agg(
         F.max("file_date").alias("landed_date"), F.count("*").alias("landed_rows"))
@@ -63,5 +63,5 @@ def check_with_landed(spark: SparkSession, roster: DataFrame, deliveries: DataFr
     changes = spark.read.schema(changes.schema).parquet(changed)
     late = changes.where("change != 'cleared'").select(
         "distributor_id", F.col("last_file_after").alias("last_file_date"), F.col("days_overdue_after").alias("days_overdue"))
-    files.sink_payload_json(build_payloads(roster.join(late, "distributor_id"), policy), f"{root}/payloads")
+    files.sink_payload_json(build_payloads(roster.join(late, "distributor_id"), policy), payload_table, f"{root}/payloads")
     return changes

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedwatch import schemas
-from feedwatch.sources import generations
+from feedwatch.sources import published
 
 DATE_FORMAT = "yyyy-MM-dd"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -52,22 +52,22 @@ _EMPTY = "\x00"
 _ROWS_PER_CSV_FILE = 1_000_000
 
 
-def sink_delivery_csv(deliveries: DataFrame, path: str) -> str:
-    """Write deliveries as CSV with a header per file, replacing the output's previous contents.
+def sink_delivery_csv(deliveries: DataFrame, table: str, folder: str) -> str:
+    """Write deliveries as CSV with a header per file, as the whole content of ``table``.
 
-    The new rows become the output's current generation; earlier generations
-    stay on disk untouched (see ``generations``) and ``read_delivery_csv_output``
-    sees only the new one. Outer white space, line breaks, quotes and the
-    difference between empty and missing text survive.
+    The files go to a new folder inside ``folder``, whose path is returned.
+    Outer white space, line breaks, quotes and the difference between empty and
+    missing text survive in ``read_delivery_csv_output``; a plain reader of the
+    table gets missing text for both.
     """
-    return generations.append_generation(deliveries, path, fmt="csv",
-                                         options=CSV_OPTIONS | {"maxRecordsPerFile": str(_ROWS_PER_CSV_FILE)})
+    return published.replace_rows(deliveries, table, folder, "csv", CSV_OPTIONS | {
+        "maxRecordsPerFile": str(_ROWS_PER_CSV_FILE), "multiLine": "true"})
 
 
-def read_delivery_csv_output(spark: SparkSession, path: str) -> DataFrame:
-    """The current contents of a folder written by ``sink_delivery_csv``."""
-    read = generations.read_current(spark, path, schemas.DELIVERIES, fmt="csv",
-                                    options=CSV_OPTIONS | {"multiLine": "true", "lineSep": "\n", "emptyValue": _EMPTY})
+def read_delivery_csv_output(spark: SparkSession, table: str) -> DataFrame:
+    """The current rows of a table written by ``sink_delivery_csv``."""
+    read = (spark.read.schema(schemas.DELIVERIES).options(**CSV_OPTIONS, multiLine="true", lineSep="\n", emptyValue=_EMPTY)
+            .csv(published.table_folder(spark, table)))
     texts = [f.name for f in schemas.DELIVERIES.fields if isinstance(f.dataType, T.StringType)]
     return read.withColumns({c: F.when(F.col(c) == _EMPTY, "").otherwise(F.col(c)) for c in texts})
 
@@ -82,34 +82,22 @@ JSON_OPTIONS = {"ignoreNullFields": "false", "encoding": "UTF-8"}
 AUDIT_JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-def sink_payload_json(payloads: DataFrame, path: str) -> str:
-    """Write payloads as JSON lines keeping null fields and non-ASCII text, replacing earlier output.
+def sink_payload_json(payloads: DataFrame, table: str, folder: str) -> str:
+    """Write payloads as JSON lines keeping null fields and non-ASCII text, as the whole content of ``table``.
 
-    Every object carries all six top-level keys. Earlier outputs stay on disk
-    as older generations; ``read_payload_output`` sees the current one.
+    Every object carries all six top-level keys. The files go to a new folder
+    inside ``folder``, whose path is returned.
     """
-    return generations.append_generation(payloads, path, fmt="json", options=JSON_OPTIONS)
+    return published.replace_rows(payloads, table, folder, "json", JSON_OPTIONS)
 
 
-def read_payload_output(spark: SparkSession, path: str) -> DataFrame:
-    return generations.read_current(spark, path, schemas.PAYLOAD, fmt="json", options=JSON_OPTIONS)
+def sink_audit_json(entries: DataFrame, table: str, folder: str) -> None:
+    """Write audit entries as JSON lines to ``table``, which has one partition per run id.
 
-
-def sink_audit_json(entries: DataFrame, path: str) -> str:
-    """Write audit entries as JSON lines, one partition folder per run id.
-
-    Runs already in the folder are left alone; a run written again is
-    replaced by the new generation of that run only. Rows are range
-    partitioned on (run, distributor, time) first: a normal run lands in one
-    task and one file, while a run holding a large share of the log is split
-    over several tasks.
+    Other runs in the table are left alone; a run written again is replaced.
+    Rows are range partitioned on (run, distributor, time) first: a normal run
+    lands in one task and one file, while a run holding a large share of the log
+    is split over several tasks.
     """
     ordered = entries.repartitionByRange("run_id", "distributor_id", "ts")
-    return generations.append_generation(ordered, path, keys=["run_id"], fmt="json", options=AUDIT_JSON_OPTIONS,
-                                         key_values=entries)  # unsorted: the runs alone need no second sort
-
-
-def scan_audit_json(spark: SparkSession, path: str) -> DataFrame:
-    """The current entries of every run in a folder written by ``sink_audit_json``."""
-    return generations.read_current(spark, path, schemas.AUDIT_ENTRY, keys=["run_id"], fmt="json",
-                                    options=AUDIT_JSON_OPTIONS).select(*schemas.AUDIT_COLUMNS)
+    published.replace_partitions(ordered, table, folder, "run_id", "json", AUDIT_JSON_OPTIONS)

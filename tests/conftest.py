@@ -1,5 +1,6 @@
 import os
 import tempfile
+import uuid
 
 import pytest
 from pyspark.sql import SparkSession
@@ -38,3 +39,9 @@ def odd():
 @pytest.fixture
 def scratch():
     return tempfile.mkdtemp(prefix="feedwatch-case-")
+
+
+@pytest.fixture
+def table_name():
+    """A name for a catalog table that no other test uses."""
+    return f"test_{uuid.uuid4().hex}"

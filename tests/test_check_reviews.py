@@ -8,7 +8,6 @@ from feedwatch import schemas
 from feedwatch.operators import freshness, justification, reminders, repair, roster_history
 from feedwatch.plans import landing
 from feedwatch.policy import Policy
-from feedwatch.sources import files
 from feedwatch.sources.tables import loaded_deliveries
 from tests.helpers import delivery_rows, exemption_rows, roster_rows, rows
 
@@ -69,7 +68,7 @@ def test_repaired_log_ignores_copies_padding_and_dates_ahead(spark):
     assert status(log.limit(0)) == {("A", None, 0, 0, False, False): 1, ("B", None, 0, 0, False, False): 1}
 
 
-def test_landing_files_are_loaded_once_and_clear_reminders(spark, scratch):
+def test_landing_files_are_loaded_once_and_clear_reminders(spark, scratch, table_name):
     head = ",".join(schemas.DELIVERY_COLUMNS[:6])
     texts = [head, "came,,,2024-06-13,1,x", "old,,,2024-06-05,1,x", "new,,,2024-06-04,1,x", "new,,,yesterday,1,x"]
     lines = spark.createDataFrame([("f", n, text) for n, text in enumerate(texts, 1)], schemas.LANDING_LINES)
@@ -78,11 +77,10 @@ def test_landing_files_are_loaded_once_and_clear_reminders(spark, scratch):
     assert loaded_deliveries(spark, scratch).count() == 3
     roster = roster_rows(spark, [{"distributor_id": i} for i in ("came", "old", "new", "never", "spared")])
     log = delivery_rows(spark, [{"distributor_id": i, "file_date": june(6)} for i in ("came", "old", "spared")])
-    found = landing.check_with_landed(spark, roster, log, exemption_rows(spark, ["spared"]), scratch, FRIDAY)
+    found = landing.check_with_landed(spark, roster, log, exemption_rows(spark, ["spared"]), scratch, table_name, FRIDAY)
     assert rows(found) == {("came", "cleared", 1, june(6), june(13), None): 1, ("old", "still", 1, june(6), june(6), 6): 1,
                            ("new", "new", 1, None, june(4), 8): 1}
-    reminded = files.read_payload_output(spark, f"{scratch}/payloads")
-    assert {r.meta.distributor_id for r in reminded.collect()} == {"old", "new"}
+    assert {r.meta.distributor_id for r in spark.table(table_name).collect()} == {"old", "new"}
 
 
 def test_roster_history_follows_versions(spark, scratch):

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedwatch import schemas
-from feedwatch.sources import catalog, files, generations, workbook
+from feedwatch.sources import catalog, files, published, workbook
 from tests.helpers import delivery_rows, rows
 
 DELIVERIES = [
@@ -27,31 +27,30 @@ def deliveries(spark):
     return spark.createDataFrame(DELIVERIES, schemas.DELIVERIES)
 
 
-def test_csv_round_trip_replaces_folder(spark, scratch):
-    out = f"{scratch}/csv"
-    first = files.sink_delivery_csv(deliveries(spark).limit(1), out)
-    files.sink_delivery_csv(deliveries(spark), out)
-    back = files.read_delivery_csv_output(spark, out)
-    assert rows(back) == rows(deliveries(spark))
+def test_csv_round_trip_replaces_rows(spark, scratch, table_name):
+    first = files.sink_delivery_csv(deliveries(spark).limit(1), table_name, scratch)
+    files.sink_delivery_csv(deliveries(spark), table_name, scratch)
+    back = files.read_delivery_csv_output(spark, table_name)
+    assert rows(back) == rows(deliveries(spark)) == rows(spark.table(table_name))
     assert dict(back.dtypes)["tax_id"] == "string"
     # The earlier output is replaced for readers but left on disk.
-    assert os.path.isdir(f"{out}/generation={first}".removeprefix("file:"))
-    files.sink_delivery_csv(deliveries(spark).limit(0), out)
-    assert files.read_delivery_csv_output(spark, out).count() == 0
+    assert os.path.isdir(first.removeprefix("file:"))
+    files.sink_delivery_csv(deliveries(spark).limit(0), table_name, scratch)
+    assert files.read_delivery_csv_output(spark, table_name).count() == spark.table(table_name).count() == 0
 
 
-def test_csv_keeps_line_breaks_quotes_and_empty_text(spark, scratch):
+def test_csv_keeps_line_breaks_quotes_and_empty_text(spark, scratch, table_name):
     odd = delivery_rows(spark, [{"distributor_id": i, "tax_id": t, "file_name": n, "file_date": dt.date(2024, 1, 3)} for i, t, n in [
         ("two\nlines", "", None), ("", None, 'say "a", b\\'), ("\\", '\\"', "a\n\nb"), ("#x", '"', ","), (None, "", " ")]])
-    files.sink_delivery_csv(odd, scratch)
-    assert rows(files.read_delivery_csv_output(spark, scratch)) == rows(odd)
+    files.sink_delivery_csv(odd, table_name, scratch)
+    assert rows(files.read_delivery_csv_output(spark, table_name)) == rows(odd)
 
 
-def test_other_programs_read_only_the_latest_payloads(spark, scratch):
+def test_any_reader_finds_only_the_latest_payloads(spark, scratch, table_name):
     payload = lambda to: spark.createDataFrame([(to, "", "s", "b", "high", None)], schemas.PAYLOAD)
     for to in ("first@example.com", "second@example.com"):
-        files.sink_payload_json(payload(to), scratch)
-    assert [r.to for r in spark.read.json(generations.current_folder(spark, scratch)).collect()] == ["second@example.com"]
+        latest = files.sink_payload_json(payload(to), table_name, scratch)
+    assert [r.to for r in spark.table(table_name).collect()] == [r.to for r in spark.read.json(latest).collect()] == ["second@example.com"]
 
 
 def test_csv_with_source_headers(spark, scratch):
@@ -65,16 +64,13 @@ def test_csv_with_source_headers(spark, scratch):
     assert rows(back) == rows(deliveries(spark))
 
 
-def test_payload_json_keeps_nulls_and_text(spark, scratch):
+def test_payload_json_keeps_nulls_and_text(spark, scratch, table_name):
     data = [("a@example.com", None, "Assunto ✓", "linha 1\nlinha 2", None, ("D1", None, "", "test", None)),
             (None, "", None, "b", "high", None)]
     df = spark.createDataFrame(data, schemas.PAYLOAD)
-    out = f"{scratch}/payloads"
-    files.sink_payload_json(df, out)
-    current = files.sink_payload_json(df, out)
-    back = files.read_payload_output(spark, out)
-    assert rows(back) == rows(df)
-    texts = [line for line in spark.read.text(f"{out}/generation={current}").collect()]
+    current = files.sink_payload_json(df, table_name, scratch)
+    assert rows(spark.table(table_name)) == rows(df)
+    texts = [line for line in spark.read.text(current).collect()]
     assert len(texts) == 2
     for t in texts:
         obj = json.loads(t.value)
@@ -97,15 +93,24 @@ def test_payload_json_array_file(spark, scratch):
     assert back[1].meta is None and back[1].cc is None and back[0].meta.days_overdue == 2
 
 
-def test_audit_partitions_replace_only_their_run(spark, scratch):
+def test_audit_partitions_replace_only_their_run(spark, scratch, table_name):
     entry = lambda run, d: (run, d, "t", "", "s", "simulated", None, dt.datetime(2024, 1, 2, 7))
-    out = f"{scratch}/audit"
-    files.sink_audit_json(spark.createDataFrame([entry("run-a", "D1"), entry("run-b", "D2")], schemas.AUDIT_ENTRY), out)
-    files.sink_audit_json(spark.createDataFrame([entry("run-b", "D3")], schemas.AUDIT_ENTRY), out)
-    back = sorted((r.run_id, r.distributor_id) for r in files.scan_audit_json(spark, out).collect())
-    assert back == [("run-a", "D1"), ("run-b", "D3")]
-    parts = sorted(p for p in os.listdir(out.removeprefix("file:")) if p.startswith("run_id="))
-    assert parts == ["run_id=run-a", "run_id=run-b"]
+    write = lambda *entries: files.sink_audit_json(spark.createDataFrame(list(entries), schemas.AUDIT_ENTRY), table_name, scratch)
+    write(entry("run-a", "D1"), entry("run-b", "D2"))
+    write(entry("run-b", "D3"), entry("run-c", "D4"))
+    assert sorted((r.run_id, r.distributor_id) for r in spark.table(table_name).collect()) == [("run-a", "D1"), ("run-b", "D3"), ("run-c", "D4")]
+    with pytest.raises(ValueError):
+        write(entry("../run", "D5"))
+
+
+def test_covered_partitions_without_rows_go(spark, scratch, table_name):
+    days = [dt.date(2024, 1, d) for d in (1, 2, 3)]
+    table = spark.createDataFrame([(d, n) for n, d in enumerate(days)], "day date, n int")
+    published.replace_partitions(table, table_name, scratch, "day")
+    published.replace_partitions(table.where("n = 0").withColumn("n", F.lit(7)), table_name, scratch, "day", covered=days[:2])
+    assert rows(spark.table(table_name)) == {(7, days[0]): 1, (2, days[2]): 1}
+    published.replace_partitions(table.limit(0), table_name, scratch, "day", covered=days)
+    assert spark.table(table_name).count() == 0
 
 
 def test_table_append_and_overwrite_keep_declared_schema(spark, scratch):
