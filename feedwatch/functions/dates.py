@@ -140,3 +140,10 @@ def python_cutoff(as_of: dt.date, n: int) -> dt.date:
     k = (as_of - EPOCH_MONDAY).days
     w = 5 * (k // 7) + min(k % 7, 5) - n
     return EPOCH_MONDAY + dt.timedelta(days=7 * (w // 5) + w % 5)
+
+
+def python_silent_from(last: dt.date, n: int) -> dt.date:
+    """The first day, weekends included, whose business_day_cutoff lies after ``last``."""
+    k = (last - EPOCH_MONDAY).days + 1
+    w = 5 * (k // 7) + min(k % 7, 5) + n - 1
+    return EPOCH_MONDAY + dt.timedelta(days=7 * (w // 5) + w % 5 + 1)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwatch.functions import dates as D
@@ -57,3 +57,26 @@ def expected_next_delivery(deliveries: DataFrame, as_of: dt.date, sla_days: int
             .withColumn("status", status)
             .select("distributor_id", "last_file_date", "delivery_days", "cadence_business_days",
                     "expected_next_date", "late_from", "status"))
+
+
+def next_file_waiting_time(deliveries: DataFrame, as_of: dt.date) -> DataFrame:
+    """The chance of a file within n business days of the last one, for distributors of like cadence.
+
+    Distributors are grouped by their mean wait in tenths of a business day. A
+    wait that is still open on ``as_of`` counts among those that lasted as long,
+    but not as one that ended (the Kaplan-Meier estimate), so a distributor that
+    has stopped doesn't make the others look quicker than they are.
+    """
+    waits = date_sets(deliveries.where(F.col("file_date") <= F.lit(as_of)), ["distributor_id"]).select(
+        F.transform(consecutive(), lambda p: F.struct(
+            (D.weekday_index(F.date_add(F.coalesce(p["next"], F.lit(as_of)), 1)) - D.weekday_index(F.date_add(p["start"], 1))).alias("n"),
+            p["next"].isNotNull().alias("ended"))).alias("waits"))
+    ended = F.transform(F.filter("waits", lambda w: w["ended"]), lambda w: w["n"])
+    total = F.aggregate(ended, F.lit(0), lambda a, x: a + x)
+    each = waits.where(F.size(ended) > 0).select(F.floor(total * 10 / F.size(ended)).cast("int").alias("cadence"), F.explode("waits").alias("w"))
+    counts = each.groupBy("cadence", F.col("w.n").alias("n")).agg(F.count("*").alias("waits"), F.count_if("w.ended").alias("files"))
+    lengths = Window.partitionBy("cadence").orderBy("n")  # one row for each length of a wait
+    at_risk = F.sum("waits").over(Window.partitionBy("cadence").orderBy(F.desc("n")))
+    open_share = F.product(1 - F.col("files") / F.col("at_risk")).over(lengths)
+    return (counts.withColumn("at_risk", at_risk).withColumn("chance", 1 - open_share).where("files > 0")
+            .select("cadence", "n", "at_risk", "files", "chance"))

@@ -35,7 +35,7 @@ DETAIL_FIELDS = ["distributor_id", "to", "cc", "subject", "status", "ts"]
 def envelope(payloads: DataFrame) -> DataFrame:
     """Id (default '???'), recipients and subject of each payload, plus the pre-send check.
 
-    A ``_copy`` column (see ``number_copies``) is passed on.
+    Columns that begin with an underscore, such as ``_copy`` (see ``number_copies``), are passed on.
     """
     to_blank = F.col("to").isNull() | (unicode_trim(F.col("to")) == "")
     problem = F.when(to_blank, F.lit(MISSING_RECIPIENT)).when(F.col("subject").isNull(), F.lit(MISSING_SUBJECT))
@@ -43,7 +43,7 @@ def envelope(payloads: DataFrame) -> DataFrame:
         F.coalesce(F.col("meta.distributor_id"), F.lit("???")).alias("distributor_id"),
         "to", F.coalesce(F.col("cc"), F.lit("")).alias("cc"), "subject",
         F.to_json(F.struct(*[F.col(c) for c in schemas.SENT_FIELDS]), {"ignoreNullFields": "false"}).alias("body"),
-        problem.alias("_problem"), *[c for c in payloads.columns if c == "_copy"])
+        problem.alias("_problem"), *[c for c in payloads.columns if c.startswith("_")])
 
 
 def number_copies(payloads: DataFrame) -> DataFrame:

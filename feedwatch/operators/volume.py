@@ -8,7 +8,7 @@ per distinct value rather than every row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwatch.functions import dates as D
@@ -140,3 +140,48 @@ def distributor_scorecard(roster: DataFrame, deliveries: DataFrame, entries: Dat
         F.coalesce("total_rows", zero).alias("total_rows"), F.coalesce("tax_ids", zero).alias("tax_ids"),
         F.coalesce("reminders_sent", zero).alias("reminders_sent"),
         F.coalesce("reminders_failed", zero).alias("reminders_failed"))
+
+
+def volume_change_points(deliveries: DataFrame, min_days: int = 20, factor: float = 1.5) -> DataFrame:
+    """Per distributor, the day from which its daily volume differs most from the days before, and how.
+
+    The running sum of volumes strays furthest from a straight line just before
+    that day (the first one on a tie). Both sides have at least ``min_days``
+    days; distributors with fewer are left out. ``direction`` is 'down' or 'up'
+    if the mean changes by more than ``factor``. Sums are whole numbers, so ties
+    are exact. Windows run over one row for each calendar day of a distributor.
+    """
+    daily = daily_volume(deliveries).where("total_rows is not null").withColumn("total_rows", F.col("total_rows").cast("decimal(20,0)"))
+    days = Window.partitionBy("distributor_id").orderBy("file_date")
+    so_far, all_days = days.rowsBetween(Window.unboundedPreceding, 0), Window.partitionBy("distributor_id")
+    placed = daily.select(
+        "distributor_id", F.lead("file_date").over(days).alias("changed_on"), F.row_number().over(days).alias("k"), F.count("*").over(all_days).alias("n"),
+        F.sum("total_rows").over(so_far).cast("decimal(20,0)").alias("before"), F.sum("total_rows").over(all_days).cast("decimal(20,0)").alias("total"))
+    # n times the distance from the line.
+    strays = F.abs(F.col("before") * F.col("n").cast("decimal(10,0)") - F.col("total") * F.col("k").cast("decimal(10,0)"))
+    best = (placed.where((F.col("k") >= min_days) & (F.col("k") <= F.col("n") - min_days))
+            .groupBy("distributor_id").agg(F.max(F.struct(strays.alias("strays"), (-F.col("k")).alias("first"), "changed_on", "before", "total", "n")).alias("at")))
+    k = -F.col("at.first")
+    means = best.select("distributor_id", "at.changed_on", (F.col("at.before").cast("double") / k).alias("mean_before"),
+                        ((F.col("at.total") - F.col("at.before")).cast("double") / (F.col("at.n") - k)).alias("mean_after"))
+    direction = (F.when(F.col("mean_after") < F.col("mean_before") / factor, "down")
+                 .when(F.col("mean_after") > F.col("mean_before") * factor, "up").otherwise("steady"))
+    return means.select("distributor_id", "changed_on", direction.alias("direction"), "mean_before", "mean_after")
+
+
+def data_ready_times(deliveries: DataFrame, percent: int = 95) -> DataFrame:
+    """For each file date, when the first, ``percent`` of, and all its distributors had delivered.
+
+    Only distributors that ever delivered for the date count, each from its
+    earliest load. Files dated after they were loaded are typing errors and are
+    left out. The sorted list behind a date has one time for each distributor,
+    so times are counted instead of listed: equal ones share a row.
+    """
+    known = deliveries.where("distributor_id is not null and file_date <= to_date(loaded_at)")
+    came = known.groupBy("file_date", "distributor_id").agg(F.min("loaded_at").alias("at"))
+    times = came.groupBy("file_date", "at").agg(F.count("*").alias("n"))
+    so_far = Window.partitionBy("file_date").orderBy("at")
+    placed = times.withColumn("there", F.sum("n").over(so_far)).withColumn("all", F.sum("n").over(Window.partitionBy("file_date")))
+    return placed.groupBy("file_date").agg(
+        F.max("all").alias("distributors"), F.min("at").alias("first_at"),
+        F.min(F.when(F.col("there") * 100 >= F.col("all") * percent, F.col("at"))).alias("ready_at"), F.max("at").alias("complete_at"))

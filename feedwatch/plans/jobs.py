@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from feedwatch import schemas
 from feedwatch.operators import curation, dispatch as dsp, freshness as fr, history, ingest, quality
-from feedwatch.operators import cadence, justification, reminders as rm, repair, resume, risk, volume
+from feedwatch.operators import cadence, justification, mistyped, pacing, periods, reminders as rm, repair, resume, risk, volume
 from feedwatch.operators.transport import RuleTransport
 from feedwatch.functions.dates import wall_clock
 from feedwatch.plans import daily, editions, landing
@@ -39,6 +39,9 @@ PREVIOUS_RUN = dt.date(2024, 12, 20)
 REMIND_FROM = dt.date(2024, 12, 1)
 REMIND_TO = dt.date(2024, 12, 31)
 SKIP_IDS = ("D00000101", "D00000104")
+#: A leap day, a stretch across two years, a quarter, and everything up to the last mistyped date.
+PERIODS = [(dt.date(2024, 2, 29), dt.date(2024, 2, 29)), (dt.date(2023, 11, 17), dt.date(2024, 9, 4)),
+           (HISTORY_FROM, HISTORY_TO), (dt.date(2023, 1, 1), dt.date(2044, 12, 31))]
 INCREMENTAL_SPLIT = dt.date(2024, 12, 1)
 
 
@@ -347,6 +350,39 @@ def late_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     return risk.late_risk(roster, deliveries, exemptions, T.dispatch_log(spark, folder), AS_OF)
 
 
+def volume_change_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Per distributor, the day on which its daily volume changed most for good."""
+    return volume.volume_change_points(T.deliveries(spark, folder))
+
+
+def data_ready_times(spark: SparkSession, folder: str) -> DataFrame:
+    """When each file date's data was there: first file, 95 percent of the distributors, all of them."""
+    return volume.data_ready_times(T.deliveries(spark, folder))
+
+
+def next_file_waiting_time(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance of a file within n business days of the last one, per cadence of roster distributors."""
+    listed = T.deliveries(spark, folder).join(fr.roster_ids(T.roster(spark, folder)), "distributor_id", "left_semi")
+    return cadence.next_file_waiting_time(listed, AS_OF)
+
+
+def rollup_for_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the deliveries in blocks of days, then answer four periods from them."""
+    blocks = new_work_dir(spark, "delivery_blocks")
+    periods.store_blocks(T.deliveries(spark, folder), blocks)
+    return periods.rollup_for_periods(spark, blocks, T.roster(spark, folder), PERIODS)
+
+
+def match_mistyped_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The roster ids nearest to each delivered id that is not on the roster."""
+    return mistyped.match_mistyped_ids(T.deliveries(spark, folder), T.roster(spark, folder))
+
+
+def paced_dispatch(spark: SparkSession, folder: str) -> DataFrame:
+    """A send time for every waiting payload, at most ten a minute for each mail domain."""
+    return pacing.paced_dispatch(T.outbox(spark, folder), RUN_TS, per_minute=10)
+
+
 # --- history replay -------------------------------------------------------------------------
 
 def sla_history_by_day(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,29 +18,24 @@ DATE_FORMAT = "yyyy-MM-dd"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
-def _renamed_schema(schema: T.StructType, rename: dict[str, str] | None) -> T.StructType:
-    if not rename:
-        return schema
-    back = {v: k for k, v in rename.items()}
-    return T.StructType([T.StructField(back.get(f.name, f.name), f.dataType, f.nullable) for f in schema.fields])
-
-
-def scan_delivery_csv(spark: SparkSession, path: str, rename: dict[str, str] | None = None) -> DataFrame:
-    """Read delivery CSV files with a header line under the declared schema.
-
-    ``rename`` maps the files' column names to ours, for files written with
-    other headers.
+def scan_delivery_csv(spark: SparkSession, path: str, rename: dict[str, str] | None = None, line_breaks: bool = True) -> DataFrame:
+    """Read delivery CSV files with a header line, from any program, as typed deliveries.
+
+    Values with commas, quotes or line breaks stand in double quotes, and their
+    own quotes are doubled. All columns are read as text first, since other
+    programs write whole numbers with a decimal point and times with a 'T';
+    text that doesn't fit its type raises an error. Empty fields are null.
+    ``rename`` maps the files' column names to ours. Files without line breaks
+    inside values can be split over several tasks: say so with ``line_breaks``.
     """
-    schema = _renamed_schema(schemas.DELIVERIES, rename)
-    df = (spark.read.schema(schema)
-          .option("header", True).option("encoding", "UTF-8")
-          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-          .option("dateFormat", DATE_FORMAT).option("timestampNTZFormat", TIMESTAMP_FORMAT)
-          .option("mode", "FAILFAST")
-          .csv(path))
-    if rename:
-        df = df.withColumnsRenamed({k: v for k, v in rename.items() if k in df.columns})
-    return df
+    back = {v: k for k, v in (rename or {}).items()}
+    text = T.StructType([T.StructField(back.get(f.name, f.name), T.StringType()) for f in schemas.DELIVERIES.fields])
+    read = (spark.read.schema(text).options(header="true", encoding="UTF-8", escape='"', ignoreLeadingWhiteSpace="false",
+                                            ignoreTrailingWhiteSpace="false", mode="FAILFAST")
+            .options(**({"multiLine": "true", "lineSep": "\n"} if line_breaks else {})).csv(path))
+    typed = {f.name: F.col(back.get(f.name, f.name)) for f in schemas.DELIVERIES.fields}
+    typed["row_count"] = typed["row_count"].cast("double")
+    return read.select(*[typed[f.name].cast(f.dataType).alias(f.name) for f in schemas.DELIVERIES.fields])
 
 
 CSV_OPTIONS = {"header": "true", "encoding": "UTF-8", "dateFormat": DATE_FORMAT,
