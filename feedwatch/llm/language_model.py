@@ -28,7 +28,7 @@ from feedwatch.session import new_work_dir
 #: Ends every text and stands before its first word.
 _END = np.uint64(0x2545F4914F6CDD1D)
 _BUCKETS = 32
-_LEVELS = 2048  # 32 to an octave, so a ratio is kept to about one per cent
+_LEVELS = 2048  # 32 to an octave: to learn the weights, a ratio is known to about one per cent
 MESSAGES = "size int, range int, block int, keys binary, counts binary"
 REPLIES = "size int, range int, block int, totals binary, distinct long"
 RECORDS = ("doc_id long, training boolean, n_tokens long, n_known long, log_counts double, codes binary, "
@@ -95,9 +95,14 @@ def _answer(messages: pa.Table) -> pa.Table:
                      "totals": pa.array(replies, pa.binary()), "distinct": pa.array(new, pa.int64())})
 
 
+def _buckets(context: np.ndarray) -> np.ndarray:
+    """The bucket of each context's frequency; 0 if it was never seen."""
+    return np.where(context > 0, 1 + np.minimum(np.log2(np.maximum(context, 1)), _BUCKETS - 2).astype(np.int64), 0)
+
+
 def _codes(pair: np.ndarray, context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """16 bits a token: the context's frequency bucket, and its estimate over the unigram one without the common factor."""
-    bucket = np.where(context > 0, 1 + np.minimum(np.log2(np.maximum(context, 1)), _BUCKETS - 2).astype(np.int64), 0)
+    """16 bits a token: the context's bucket, and its estimate over the unigram one without the common factor."""
+    bucket = _buckets(context)
     ratio = np.log2(np.maximum(pair, 1)) - np.log2(np.maximum(context, 1)) - np.log2(word + 1.0)
     level = np.clip(_LEVELS + np.floor(ratio * 32).astype(np.int64), 1, _LEVELS - 1)
     return (bucket * _LEVELS + np.where((pair > 0) & (context > 0), level, 0)).astype(np.uint16)
@@ -113,12 +118,12 @@ def _look_up(texts: pa.Table, replies: pa.Table) -> pa.Table:
     word, pair = word_of[block.place[0]], pair_of[block.place[1]]
     end = word_of[np.searchsorted(block.keys[0], _END)]
     context = np.concatenate([[end], word[:-1]])
-    codes = _codes(pair, context, word)
+    # For scoring, the same as in ``_codes``, but unrounded.
+    buckets, ratios = _buckets(context).astype(np.uint8), (pair / np.maximum(context, 1) / (word + 1.0)).astype(np.float32)
     own_word, own_pair = (own[place].astype(np.int64) for own, place in zip(block.own, block.place))
     own_end = int(block.own[0][np.searchsorted(block.keys[0], _END)])
     deleted = _codes(pair - own_pair, context - np.concatenate([[own_end], own_word[:-1]]), word - own_word)[block.learnt]
     starts = block.bounds[:-1]
-    raw = codes.tobytes()
     n = len(starts)
     histogram = _planes(np.bincount(deleted, minlength=1 << 16).astype(np.uint32))
     return pa.table({
@@ -127,7 +132,7 @@ def _look_up(texts: pa.Table, replies: pa.Table) -> pa.Table:
         "n_tokens": pa.array([*np.diff(block.bounds).tolist(), None], pa.int64()),
         "n_known": pa.array([*np.add.reduceat((word > 0).astype(np.int64), starts).tolist(), None], pa.int64()),
         "log_counts": pa.array([*np.add.reduceat(np.log10(word + 1.0), starts).tolist(), None], pa.float64()),
-        "codes": pa.array([*[raw[2 * a:2 * b] for a, b in zip(block.bounds, block.bounds[1:])], histogram], pa.binary()),
+        "codes": pa.array([*[buckets[a:b].tobytes() + _planes(ratios[a:b]) for a, b in zip(block.bounds, block.bounds[1:])], histogram], pa.binary()),
         "block_tokens": pa.array([None] * n + [int(block.learnt.sum())], pa.int64()),
         "distinct": pa.array([None] * n + [int(replies.column("distinct").to_numpy()[size == 1].sum())], pa.int64())})
 
@@ -171,7 +176,7 @@ def score_documents(documents: DataFrame, training: Column, block_bytes: int = 8
     messages = dealt.applyInArrow(lambda t: _ask(t, ranges), MESSAGES)
     replies = messages.groupBy("size", "range").applyInArrow(_answer, REPLIES)
     path = new_work_dir(spark, "language-model")
-    dealt.cogroup(replies.groupBy("block")).applyInArrow(_look_up, RECORDS).write.parquet(path)
+    dealt.cogroup(replies.groupBy("block")).applyInArrow(_look_up, RECORDS).write.option("compression", "zstd").parquet(path)
     records = spark.read.schema(RECORDS).parquet(path)
 
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,12 +195,17 @@ def score_documents(documents: DataFrame, training: Column, block_bytes: int = 8
         histogram[code] = n
     factor = float(tokens + distinct + 1)
     weight = mixture_weights(histogram, factor)
-    gain = np.log10(weight[:, None] * _odds(factor) + 1 - weight[:, None]).ravel()
+
+    def gain(packed: bytes) -> float:
+        """What a text's mixed estimates add to its unigram ones, as a log10."""
+        n = len(packed) // 5
+        share = weight[np.frombuffer(packed, np.uint8, n)]
+        return float(np.log10(share * factor * _numbers(packed[n:], np.float32) + 1 - share).sum())
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             base = batch.column("log_counts").to_numpy() - batch.column("n_tokens").to_numpy() * np.log10(factor)
-            more = [gain[np.frombuffer(c, np.uint16)].sum() for c in batch.column("codes").to_pylist()]
+            more = [gain(c) for c in batch.column("codes").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [*[batch.column(c) for c in ("doc_id", "training", "n_tokens", "n_known")],
                  pa.array(np.full(len(base), tokens)), pa.array(base), pa.array(base + np.asarray(more, float))],

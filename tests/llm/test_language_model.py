@@ -1,11 +1,13 @@
 import math
 import re
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from feedwatch.llm import language_model
 from feedwatch.llm.language_model import mixture_weights, score_documents
 
 
@@ -39,6 +41,24 @@ def test_counts_and_base_match_brute_force_and_the_model_beats_it(spark):
     assert sum(r["score"] for r in held_out) > 0.6 * sum(r["base_score"] for r in held_out)
 
 
+def test_scores_mix_the_estimates_exactly(spark, monkeypatch):
+    weights = np.linspace(0, 0.9, 32)
+    monkeypatch.setattr(language_model, "mixture_weights", lambda histogram, factor: weights)
+    texts = [None, "w1 " * 5000, *sentences(300, 5)]
+    rows = [(i, t, i % 7 != 2) for i, t in enumerate(texts)]
+    tokens = [[None, *re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()), None] for t in texts]  # None ends every text
+    learnt = [t for t, r in zip(tokens, rows) if r[2]]
+    seen, pairs = Counter(w for t in learnt for w in t[1:]), Counter(p for t in learnt for p in pairwise(t))
+    size = sum(seen.values()) + len(seen) + 1
+
+    def probability(before, word):
+        weight = weights[1 + int(math.log2(seen[before]))] if seen[before] else 0
+        return weight * pairs[before, word] / max(seen[before], 1) + (1 - weight) * (seen[word] + 1) / size
+
+    for r in score_documents(spark.createDataFrame(rows, "doc_id long, text string, learn boolean"), F.col("learn")).collect():
+        assert r["score"] == pytest.approx(sum(math.log10(probability(*p)) for p in pairwise(tokens[r["doc_id"]])), rel=1e-6)
+
+
 def test_weights_are_the_best_mixture():
     histogram = np.zeros((32, 2048))
     histogram[5, [0, 2000]] = [30, 70]
