@@ -57,7 +57,9 @@ class _Block:
         self.learnt = np.repeat(self.training, np.diff(self.bounds))
         before = np.concatenate([[_END], self.tokens[:-1]])
         self.keys, self.place, self.own = [], [], []
-        for grams in (self.tokens, mixed(before * np.uint64(0x9E3779B97F4A7C15) + self.tokens)):
+        # 56 bits tell word pairs apart well enough; their last byte, always zero, takes no room in shuffle files.
+        pairs = mixed(before * np.uint64(0x9E3779B97F4A7C15) + self.tokens) & ~np.uint64(0xFF)
+        for grams in (self.tokens, pairs):
             keys, place = np.unique(grams, return_inverse=True)
             self.keys.append(keys)
             self.place.append(place.astype(np.int32))
