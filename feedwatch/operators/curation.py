@@ -1,97 +1,48 @@
-"""Curated tables maintained by merging batches into stored state.
-
-The stored rollup (one row per distributor and tax id, so small) is
-copy-on-write: every merge writes a complete new generation of the state and
-of the set of merged batch keys, then a marker that commits both (see
-``sources.generations``). A merge that fails half way leaves no marker and is
-never read; earlier generations are never deleted. Every generation is a
-written table, which also cuts the lineage between merges.
-
-The latest-version-per-file table has a row per delivered file, as large as
-the log itself, so it is merge-on-read instead: each batch is written once as
-its own partition and readers fold the partitions (see ``merge_resent_batch``).
+"""Curated tables maintained by merging batches of deliveries.
+
+Each batch is reduced on its own and written as one partition of the table,
+under the batch's name. Readers combine the partitions with the same maxima and
+sums, so a merge costs the size of its batch, not of the table. Merging a name
+again replaces its partition, so a rerun changes nothing, and neither does a
+merge that was cut short and done anew.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from feedwatch import schemas
 from feedwatch.operators.freshness import ROLLUP_COLUMNS, roster_ids
-from feedwatch.sources import generations
+from feedwatch.sources import published
 
 RESENT_COLUMNS = ["distributor_id", "file_name", "tax_id", "invoice_date", "file_date", "row_count",
                   "loaded_at", "versions"]
-RESENT_SCHEMA = T.StructType([
-    T.StructField("distributor_id", T.StringType()), T.StructField("file_name", T.StringType()),
-    T.StructField("tax_id", T.StringType()), T.StructField("invoice_date", T.DateType()),
-    T.StructField("file_date", T.DateType()), T.StructField("row_count", T.IntegerType()),
-    T.StructField("loaded_at", T.TimestampNTZType()), T.StructField("versions", T.LongType())])
-BATCH = T.StructType([T.StructField("batch", T.StringType())])
-LEDGER_SCHEMA = T.StructType([T.StructField("batch", T.StringType())])
-
-
-def committed_version(spark: SparkSession, root: str) -> str | None:
-    """The committed generation of the stored state, or None before the first merge."""
-    return generations.current_generation(spark, root)
-
-
-def read_state(spark: SparkSession, root: str, schema: T.StructType, version: str | None = "") -> DataFrame:
-    """The committed state (or the given generation of it); empty when nothing is committed."""
-    if version == "":
-        version = committed_version(spark, root)
-    if version is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{root}/state/{generations.GENERATION}={version}")
-
-
-def read_ledger(spark: SparkSession, root: str, version: str | None = "") -> DataFrame:
-    if version == "":
-        version = committed_version(spark, root)
-    if version is None:
-        return spark.createDataFrame([], LEDGER_SCHEMA)
-    return spark.read.schema(LEDGER_SCHEMA).parquet(f"{root}/ledger/{generations.GENERATION}={version}")
-
 
-def commit(spark: SparkSession, root: str, state: DataFrame, ledger: DataFrame) -> str:
-    """Write a new generation of the state and its ledger, then commit it with a marker."""
-    version = generations.new_generation()
-    generations.write_rows(state, f"{root}/state", version)
-    generations.write_rows(ledger.distinct(), f"{root}/ledger", version)
-    generations.commit(spark, root, version)
-    return version
 
-
-def _combine_rollup(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("distributor_id", "tax_id").agg(
-        F.max("last_invoice_date").alias("last_invoice_date"),
-        F.max("last_file_date").alias("last_file_date"),
-        F.sum("total_rows").cast("long").alias("total_rows"))
-
-
-def merge_rollup_batch(root: str, deliveries: DataFrame, roster: DataFrame, batch_name: str) -> str | None:
+def merge_rollup_batch(table: str, folder: str, deliveries: DataFrame, batch_name: str) -> None:
     """Fold one batch of deliveries into the stored rollup.
 
-    The caller names the batch (for example "2024-12-31 morning") and passes
+    The caller names the batch (for example "2024-12-31-morning") and passes
     its rows only, best by a range of ``loaded_at``, which reaches the file
-    scan. The name and the new state are committed together: merging a name
-    again changes nothing, and a merge that was cut short is done anew.
-    Returns the new generation, or None if the name was merged before.
+    scan. All ids are stored, so a distributor that joins the roster later has
+    its whole history. Files go to ``folder``.
     """
-    spark = deliveries.sparkSession
-    current = committed_version(spark, root)
-    merged = read_ledger(spark, root, current)
-    if not merged.where(F.col("batch") == batch_name).isEmpty():
-        return None
     partial = (deliveries.groupBy("distributor_id", "tax_id")
                .agg(F.max("invoice_date").alias("last_invoice_date"), F.max("file_date").alias("last_file_date"),
-                    F.sum("row_count").cast("long").alias("total_rows"))
-               .join(roster_ids(roster), "distributor_id", "left_semi"))
-    stored = read_state(spark, root, schemas.ROLLUP, current)
-    state = _combine_rollup(stored.unionByName(partial)).select(*ROLLUP_COLUMNS)
-    return commit(spark, root, state, merged.unionByName(spark.range(1).select(F.lit(batch_name).alias("batch"))))
+                    F.sum("row_count").cast("long").alias("total_rows")))
+    _merge(partial, table, folder, batch_name)
+
+
+def read_rollup(roster: DataFrame, table: str) -> DataFrame:
+    """The rollup of roster distributors over all merged batches."""
+    return (roster.sparkSession.table(table).join(roster_ids(roster), "distributor_id", "left_semi")
+            .groupBy("distributor_id", "tax_id").agg(
+                F.max("last_invoice_date").alias("last_invoice_date"), F.max("last_file_date").alias("last_file_date"),
+                F.sum("total_rows").cast("long").alias("total_rows")).select(*ROLLUP_COLUMNS))
+
+
+def _merge(rows: DataFrame, table: str, folder: str, batch_name: str) -> None:
+    published.replace_partitions(rows.withColumn("batch", F.lit(batch_name)), table, folder, "batch", covered=[batch_name])
 
 
 def latest_versions(rows: DataFrame) -> DataFrame:
@@ -114,28 +65,17 @@ def keyless_rows(deliveries: DataFrame) -> DataFrame:
     return deliveries.where(F.col("distributor_id").isNull() | F.col("file_name").isNull())
 
 
-def merge_resent_batch(root: str, deliveries: DataFrame, batch_name: str) -> str | None:
+def merge_resent_batch(table: str, folder: str, deliveries: DataFrame, batch_name: str) -> None:
     """Upsert one batch of deliveries into the curated latest-version-per-file table.
 
-    The table is merge-on-read: a batch writes only its own rows, reduced to
-    one per (distributor_id, file_name), into ``<root>/batches/batch=<name>``;
-    ``read_resent`` folds all batches with the same maximum. A merge therefore
-    costs the size of the batch, not of the table. A committed batch is not
-    merged again; one that was cut short is, and its leftovers are never read. Rows with a
+    The batch is stored as one row per (distributor_id, file_name). Rows with a
     null distributor_id or file_name are left out (see ``keyless_rows``).
     """
-    spark = deliveries.sparkSession
-    path = f"{root}/batches"
-    if generations.current_generation(spark, path, BATCH, {"batch": batch_name}) is not None:
-        return None
     keyed = deliveries.where(F.col("distributor_id").isNotNull() & F.col("file_name").isNotNull()) \
         .withColumn("versions", F.lit(1).cast("long"))
-    rows = latest_versions(keyed.select(*RESENT_COLUMNS)).withColumn("batch", F.lit(batch_name))
-    generations.append_generation(rows, path, ["batch"], key_values=spark.range(1).select(F.lit(batch_name).alias("batch")))
-    return batch_name
+    _merge(latest_versions(keyed.select(*RESENT_COLUMNS)), table, folder, batch_name)
 
 
-def read_resent(spark: SparkSession, root: str) -> DataFrame:
+def read_resent(spark: SparkSession, table: str) -> DataFrame:
     """The curated table: the winning version of every file over all merged batches."""
-    rows = generations.read_current(spark, f"{root}/batches", T.StructType(RESENT_SCHEMA.fields + BATCH.fields), ["batch"])
-    return latest_versions(rows.select(*RESENT_COLUMNS))
+    return latest_versions(spark.table(table).select(*RESENT_COLUMNS))

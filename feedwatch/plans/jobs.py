@@ -22,7 +22,7 @@ from feedwatch.operators import curation, dispatch as dsp, freshness as fr, hist
 from feedwatch.operators import cadence, justification, mistyped, pacing, periods, reminders as rm, repair, resume, risk, volume
 from feedwatch.operators.transport import RuleTransport
 from feedwatch.functions.dates import wall_clock
-from feedwatch.plans import daily, editions, landing
+from feedwatch.plans import backtest, daily, editions, landing
 from feedwatch.policy import Policy
 from feedwatch.session import new_work_dir
 from feedwatch.sources import catalog, files, published, tables as T
@@ -34,6 +34,7 @@ RUN_TS = dt.datetime(2024, 12, 31, 7, 0, 0)
 RESUME_TS = dt.datetime(2024, 12, 31, 9, 0, 0)
 HISTORY_FROM = dt.date(2024, 10, 1)
 HISTORY_TO = dt.date(2024, 12, 31)
+HOLIDAYS = {dt.date(2024, 11, 15), dt.date(2024, 11, 20), dt.date(2024, 12, 25)}
 YEAR_FROM = dt.date(2024, 1, 1)
 PREVIOUS_RUN = dt.date(2024, 12, 20)
 REMIND_FROM = dt.date(2024, 12, 1)
@@ -393,6 +394,11 @@ def sla_history_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(table).select(*history.HISTORY_SCHEMA.fieldNames())
 
 
+def sla_policy_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Late distributors of the last quarter of 2024 under SLAs of 1 to 5 days, with and without public holidays."""
+    return backtest.sla_policy_backtest(*_inputs(spark, folder), HISTORY_FROM, HISTORY_TO, HOLIDAYS)
+
+
 def republish_revised_days(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the late list of every weekday of 2024 as known that morning, then anew where later loads changed it."""
     table = _new_name("late_lists")
@@ -451,9 +457,11 @@ def ingest_landing_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_landing_then_check(spark: SparkSession, folder: str) -> DataFrame:
     """Load the landing files, then report whose late verdict they change and remind only who is still late."""
-    root = new_work_dir(spark, "landed")
-    landing.load_landing_files(T.landing_lines(spark, folder), root, "2024-12-31", RUN_TS)
-    return landing.check_with_landed(spark, *_inputs(spark, folder), root, _new_name("reminders"), Policy(as_of=AS_OF))
+    work, table, load = new_work_dir(spark, "landed"), _new_name("deliveries"), "2024-12-31"
+    # A folder of log files becomes part of the delivery table as it lies there; only the landed rows are written.
+    published.attach_partition(spark, table, work, schemas.DELIVERIES, "load", "log", T.table_path(folder, "feed_deliveries"))
+    landing.load_landing_files(T.landing_lines(spark, folder), table, work, load, RUN_TS)
+    return landing.check_with_landed(T.roster(spark, folder), table, load, T.exemptions(spark, folder), work, _new_name("reminders"), Policy(as_of=AS_OF))
 
 
 # --- tables, files and sinks ---------------------------------------------------------------------
@@ -514,21 +522,21 @@ def latest_resent_files(spark: SparkSession, folder: str) -> DataFrame:
     deliveries = T.deliveries(spark, folder)
     curation.keyless_rows(deliveries).write.parquet(f"{root}/keyless")
     half = F.pmod(F.xxhash64(F.col("file_name")), F.lit(2))
-    curation.merge_resent_batch(root, deliveries.where(half == 1), "batch-1")
-    curation.merge_resent_batch(root, deliveries.where(half == 0), "batch-0")
-    return curation.read_resent(spark, root)
+    table = _new_name("resent_files")
+    curation.merge_resent_batch(table, root, deliveries.where(half == 1), "batch-1")
+    curation.merge_resent_batch(table, root, deliveries.where(half == 0), "batch-0")
+    return curation.read_resent(spark, table)
 
 
 def incremental_rollup_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge what was loaded before December 2024, then the rest, then the rest again."""
-    root = new_work_dir(spark, "rollup_merge")
+    work, table = new_work_dir(spark, "rollup_merge"), _new_name("rollup")
     deliveries = T.deliveries(spark, folder)
-    roster = T.roster(spark, folder)
     split = wall_clock(dt.datetime.combine(INCREMENTAL_SPLIT, dt.time()))
-    curation.merge_rollup_batch(root, deliveries.where(F.col("loaded_at") < split), roster, "before December")
+    curation.merge_rollup_batch(table, work, deliveries.where(F.col("loaded_at") < split), "before-December")
     for _ in range(2):
-        curation.merge_rollup_batch(root, deliveries.where(F.col("loaded_at") >= split), roster, "from December")
-    return curation.read_state(spark, root, schemas.ROLLUP)
+        curation.merge_rollup_batch(table, work, deliveries.where(F.col("loaded_at") >= split), "from-December")
+    return curation.read_rollup(T.roster(spark, folder), table)
 
 
 # --- streaming ---------------------------------------------------------------------------------

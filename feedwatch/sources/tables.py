@@ -3,13 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from feedwatch import schemas
-from feedwatch.sources import generations
-
-#: Names a load of landing files.
-LOAD = T.StructType([T.StructField("load", T.StringType())])
 
 TABLE_SCHEMAS = {
     "distributor_roster": schemas.ROSTER,
@@ -53,9 +48,3 @@ def outbox(spark: SparkSession, folder: str) -> DataFrame:
 
 def dispatch_log(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "dispatch_log")
-
-
-def loaded_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    """The deliveries of all committed loads of landing files under ``root``; they continue the delivery log."""
-    schema = T.StructType(schemas.DELIVERIES.fields + LOAD.fields)
-    return generations.read_current(spark, f"{root}/deliveries", schema, ["load"]).select(*schemas.DELIVERY_COLUMNS)

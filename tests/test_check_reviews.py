@@ -8,7 +8,7 @@ from feedwatch import schemas
 from feedwatch.operators import freshness, justification, reminders, repair, roster_history
 from feedwatch.plans import landing
 from feedwatch.policy import Policy
-from feedwatch.sources.tables import loaded_deliveries
+from feedwatch.sources import published
 from tests.helpers import delivery_rows, exemption_rows, roster_rows, rows
 
 
@@ -72,27 +72,29 @@ def test_landing_files_are_loaded_once_and_clear_reminders(spark, scratch, table
     head = ",".join(schemas.DELIVERY_COLUMNS[:6])
     texts = [head, "came,,,2024-06-13,1,x", "old,,,2024-06-05,1,x", "new,,,2024-06-04,1,x", "new,,,yesterday,1,x"]
     lines = spark.createDataFrame([("f", n, text) for n, text in enumerate(texts, 1)], schemas.LANDING_LINES)
-    assert landing.load_landing_files(lines, scratch, "morning", FRIDAY.run_ts)
-    assert not landing.load_landing_files(lines, scratch, "morning", FRIDAY.run_ts)
-    assert loaded_deliveries(spark, scratch).count() == 3
-    roster = roster_rows(spark, [{"distributor_id": i} for i in ("came", "old", "new", "never", "spared")])
     log = delivery_rows(spark, [{"distributor_id": i, "file_date": june(6)} for i in ("came", "old", "spared")])
-    found = landing.check_with_landed(spark, roster, log, exemption_rows(spark, ["spared"]), scratch, table_name, FRIDAY)
+    log.write.parquet(f"{scratch}/log")
+    published.attach_partition(spark, table_name, scratch, schemas.DELIVERIES, "load", "log", f"{scratch}/log")
+    for _ in range(2):
+        landing.load_landing_files(lines, table_name, scratch, "morning", FRIDAY.run_ts)
+        assert (spark.table(table_name).count(), spark.table(f"{table_name}_quarantine").count()) == (6, 1)
+    roster = roster_rows(spark, [{"distributor_id": i} for i in ("came", "old", "new", "never", "spared")])
+    found = landing.check_with_landed(roster, table_name, "morning", exemption_rows(spark, ["spared"]), scratch, f"{table_name}_sent", FRIDAY)
     assert rows(found) == {("came", "cleared", 1, june(6), june(13), None): 1, ("old", "still", 1, june(6), june(6), 6): 1,
                            ("new", "new", 1, None, june(4), 8): 1}
-    assert {r.meta.distributor_id for r in spark.table(table_name).collect()} == {"old", "new"}
+    assert {r.meta.distributor_id for r in spark.table(f"{table_name}_sent").collect()} == {"old", "new"}
 
 
-def test_roster_history_follows_versions(spark, scratch):
+def test_roster_history_follows_versions(spark, scratch, table_name):
     here, moved = {"distributor_id": "A", "contact_email": "a@example.com"}, {"distributor_id": "A"}
     other = {"distributor_id": None}
     snapshots = {june(3): [here, here, other], june(4): [moved, other], june(5): [here, other]}
     for day, listed in snapshots.items():
-        assert roster_history.merge_roster_snapshot(scratch, roster_rows(spark, listed), day)
-    assert not roster_history.merge_roster_snapshot(scratch, roster_rows(spark, []), june(5))
+        assert roster_history.merge_roster_snapshot(table_name, scratch, roster_rows(spark, listed), day)
+    assert not roster_history.merge_roster_snapshot(table_name, scratch, roster_rows(spark, []), june(5))
     with pytest.raises(ValueError):
-        roster_history.merge_roster_snapshot(scratch, roster_rows(spark, []), june(2))
-    history = roster_history.read_roster_history(spark, scratch)
+        roster_history.merge_roster_snapshot(table_name, scratch, roster_rows(spark, []), june(2))
+    history = spark.table(table_name)
     spans = {(r.distributor_id, r.contact_email, r.valid_from, r.valid_to) for r in history.collect()}
     assert spans == {("A", "a@example.com", june(3), june(4)), ("A", None, june(4), june(5)), ("A", "a@example.com", june(5), None),
                      (None, None, june(3), None)} and history.count() == 4

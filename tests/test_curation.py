@@ -1,13 +1,10 @@
 """Curated merges: any split of batches, in any order, gives the same table."""
 
 import datetime as dt
-import os
 
 from pyspark.sql import functions as F
 
-from feedwatch import schemas
 from feedwatch.operators import curation, freshness as fr
-from feedwatch.sources import generations
 from tests.helpers import delivery_rows, roster_rows, rows
 
 
@@ -24,35 +21,26 @@ def sample(spark):
     return delivery_rows(spark, recs), roster_rows(spark, [{"distributor_id": f"D{i}"} for i in range(5)])
 
 
-def test_rollup_merge_equals_full_rollup(spark, scratch):
+def test_rollup_merge_equals_full_rollup(spark, scratch, table_name):
     deliveries, roster = sample(spark)
     noon = F.lit(dt.datetime(2024, 1, 4, 12))  # one load day is merged in two parts
-    root = f"{scratch}/a"
     morning, rest = deliveries.where(F.col("loaded_at") < noon), deliveries.where(F.col("loaded_at") >= noon)
-    assert curation.merge_rollup_batch(root, morning, roster, "1")
-    assert curation.merge_rollup_batch(root, rest, roster, "2")
-    assert curation.merge_rollup_batch(root, rest, roster, "2") is None
-    assert rows(curation.read_state(spark, root, schemas.ROLLUP)) == rows(fr.delivery_rollup(deliveries, roster))
+    for batch, name in ((morning, "1"), (rest, "2"), (rest, "2")):
+        curation.merge_rollup_batch(table_name, scratch, batch, name)
+    assert rows(curation.read_rollup(roster, table_name)) == rows(fr.delivery_rollup(deliveries, roster))
+    joined = roster.unionByName(roster_rows(spark, [{"distributor_id": "Z"}]))  # listed only after its files came
+    assert rows(curation.read_rollup(joined, table_name)) == rows(fr.delivery_rollup(deliveries, joined))
 
 
-def test_a_batch_cut_short_is_merged_on_retry(spark, scratch):
-    deliveries, _ = sample(spark)
-    generations.write_rows(deliveries.limit(0).withColumn("batch", F.lit("b")), f"{scratch}/r/batches", "20240101-x", ["batch"])
-    os.makedirs(f"{scratch}/r/batches/batch=b/generation=20240101-x", exist_ok=True)
-    assert curation.merge_resent_batch(f"{scratch}/r", deliveries, "b") == "b"
-    assert curation.read_resent(spark, f"{scratch}/r").count() > 0
-
-
-def test_resent_merge_order_does_not_matter(spark, scratch):
+def test_resent_merge_order_does_not_matter(spark, scratch, table_name):
     deliveries, _ = sample(spark)
     half = F.col("row_count").isNull() | (F.col("row_count") % 2 == 0)
-    curation.merge_resent_batch(f"{scratch}/x", deliveries.where(half), "even")
-    curation.merge_resent_batch(f"{scratch}/x", deliveries.where(~half), "odd")
-    assert curation.merge_resent_batch(f"{scratch}/x", deliveries.where(~half), "odd") is None
-    curation.merge_resent_batch(f"{scratch}/y", deliveries.where(~half), "odd")
-    curation.merge_resent_batch(f"{scratch}/y", deliveries.where(half), "even")
-    curation.merge_resent_batch(f"{scratch}/z", deliveries, "all")
-    x, y, z = (rows(curation.read_resent(spark, f"{scratch}/{k}")) for k in "xyz")
+    even, odd = (deliveries.where(half), "even"), (deliveries.where(~half), "odd")
+    tables = {f"{table_name}_x": [even, odd, odd], f"{table_name}_y": [odd, even], f"{table_name}_z": [(deliveries, "all")]}
+    for table, batches in tables.items():
+        for batch in batches:
+            curation.merge_resent_batch(table, scratch, *batch)
+    x, y, z = (rows(curation.read_resent(spark, table)) for table in tables)
     assert x == y == z
     keyed = deliveries.where(F.col("distributor_id").isNotNull() & F.col("file_name").isNotNull())
     assert sum(r[-1] * n for r, n in x.items()) == keyed.count()
