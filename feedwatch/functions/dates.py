@@ -112,8 +112,9 @@ def weekday_name(d) -> Column:
 
 
 def iso_timestamp(ts) -> Column:
-    """A timestamp as ISO 8601 text with microseconds."""
-    return F.date_format(_col(ts), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    """A timestamp as ISO 8601 text, with microseconds unless they are zero."""
+    text = F.date_format(_col(ts), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    return F.regexp_replace(text, r"\.000000$", "")
 
 
 def resend_period(last, as_of) -> tuple[Column, Column]:

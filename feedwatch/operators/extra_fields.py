@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwatch import schemas
+from feedwatch.functions.dates import iso_timestamp, wall_clock
 from feedwatch.functions.status import ERROR_PREFIX
 from feedwatch.operators.dispatch import envelope
 
@@ -37,4 +38,4 @@ def dispatch_extra_fields(lines: DataFrame, run_id: str, run_ts: dt.datetime) ->
     return envelope(payloads).withColumn("_problem", problem).select(
         F.lit(run_id).alias("run_id"), "distributor_id", "to", "subject",
         F.coalesce(F.concat(F.lit(ERROR_PREFIX), F.col("_problem")), F.lit("simulated")).alias("status"),
-        F.lit(run_ts.isoformat()).alias("timestamp"), F.when(F.col("_problem").isNull(), F.col("_sent")).alias("sent"), F.col("_extra").alias("extra"))
+        iso_timestamp(wall_clock(run_ts)).alias("timestamp"), F.when(F.col("_problem").isNull(), F.col("_sent")).alias("sent"), F.col("_extra").alias("extra"))

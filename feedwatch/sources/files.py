@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedwatch import schemas
+from feedwatch.functions.dates import parse_date
 from feedwatch.sources import published
 
 DATE_FORMAT = "yyyy-MM-dd"
@@ -34,7 +35,7 @@ def scan_delivery_csv(spark: SparkSession, path: str, rename: dict[str, str] | N
                                             ignoreTrailingWhiteSpace="false", mode="FAILFAST")
             .options(**({"multiLine": "true", "lineSep": "\n"} if line_breaks else {})).csv(path))
     typed = {f.name: F.col(back.get(f.name, f.name)) for f in schemas.DELIVERIES.fields}
-    typed["row_count"] = typed["row_count"].cast("double")
+    typed |= {"row_count": typed["row_count"].cast("double"), **{c: parse_date(typed[c]) for c in ("invoice_date", "file_date")}}
     return read.select(*[typed[f.name].cast(f.dataType).alias(f.name) for f in schemas.DELIVERIES.fields])
 
 

@@ -15,7 +15,7 @@ EAGER = {"daily_sla_run", "dispatch_and_audit", "live_dispatch_fake_transport",
          "sink_audit_json", "latest_resent_files", "incremental_rollup_merge", "streaming_delivery_rollup",
          "streaming_late_alerts", "streaming_daily_load_counts", "streaming_dispatch_audit",
          "ingest_landing_deliveries", "reminder_payloads", "late_risk_model", "sla_history_by_day",
-         "order_by_staleness", "row_counts", "landing_load_reconciliation"}
+         "order_by_staleness", "row_counts", "landing_load_reconciliation", "paced_dispatch"}
 LAZY = sorted(name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
               if fn.__module__ == jobs.__name__ and not name.startswith("_") and name not in EAGER)
 FORBIDDEN = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|ArrowEvalPython|PythonUDF")
