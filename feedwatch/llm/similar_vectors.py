@@ -126,7 +126,8 @@ def similar_vector_classes(embeddings: DataFrame, threshold: float = 0.93, tile:
     Vectors are linked if their labels are equal and not null and their cosine
     is at least ``threshold``. Vectors that are null, empty, all zero, or hold a
     null, NaN or infinite number are linked with nothing, nor are vectors of
-    different lengths. ``vec_id`` is taken as unique.
+    different lengths. A repeated row counts as a copy, linked with the others
+    of its id; otherwise ``vec_id`` is taken as unique.
     """
     spark = embeddings.sparkSession
     paths = [new_work_dir(spark, f"similar-vectors-{step}") for step in ("distinct", "turned", "links")]
@@ -168,7 +169,8 @@ def similar_vector_classes(embeddings: DataFrame, threshold: float = 0.93, tile:
     # Copies find their class through the vector they equal.
     same = ["label", "embedding"]
     firsts = (embeddings.select(F.col("vec_id").alias("first_id"), *same).join(found, "first_id")
-              .select(*[F.col(c).alias(f"_{c}") for c in same], "n_links", "component_id"))
+              .select(*[F.col(c).alias(f"_{c}") for c in same], "n_links", "component_id")
+              .dropDuplicates([f"_{c}" for c in same]))  # a row may be repeated
     matched = (F.col("label") == F.col("_label")) & (F.col("embedding") == F.col("_embedding"))
     component = F.coalesce("component_id", F.col("vec_id").cast("long"))
     return embeddings.select("vec_id", *same).join(firsts, matched, "left").select(

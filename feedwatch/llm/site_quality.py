@@ -111,13 +111,13 @@ def score_quality(documents: DataFrame, labels: DataFrame, site: Column, section
     their label or else by the classifier's verdict; a text's own part is taken
     out before the shares shift its score. Documents
     without a site or section form a group of their own. A null text is empty.
-    ``doc_id`` is taken as unique.
+    ``doc_id`` is taken as unique in ``documents``; of several labels for one text, the best counts.
     """
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"),
                              F.coalesce(site.cast("string"), F.lit("")).alias("site"), F.coalesce(section.cast("string"), F.lit("")).alias("section"))
     chosen = (labels.select("doc_id", F.col("quality").cast("int").alias("quality")).where("quality in (0, 1)")
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
+              .groupBy("doc_id").agg(F.max("quality").alias("quality")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -142,7 +142,8 @@ def score_quality(documents: DataFrame, labels: DataFrame, site: Column, section
 
     paths = [new_work_dir(spark, f"site-quality-{step}") for step in ("texts", "sections")]
     texts.mapInArrow(judge, SCORED).write.parquet(paths[0])
-    marks = labels.select("doc_id", F.col("quality").cast("double").alias("own")).where("own in (0, 1)").withColumn("own_n", F.lit(1.0))
+    marks = (labels.select("doc_id", F.col("quality").cast("double").alias("own")).where("own in (0, 1)")
+             .groupBy("doc_id").agg(F.max("own").alias("own")).withColumn("own_n", F.lit(1.0)))
     mean = float(y.mean()) if len(y) else 0.5
     estimate = verdict_n * (mean + (F.col("good") - mean) / apart)
     judged = (spark.read.schema(SCORED).parquet(paths[0]).join(marks, "doc_id", "left")

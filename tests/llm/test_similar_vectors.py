@@ -41,3 +41,9 @@ def test_links_and_classes_match_brute_force(spark, tile):
         assert (r["n_links"], r["component_id"]) == (links[r["vec_id"]], comp[r["vec_id"]]), r
         assert r["kept"] == (r["component_id"] == r["vec_id"])
     assert similar_vector_classes(table.limit(0)).count() == 0
+
+
+def test_repeated_rows_stay_as_many(spark):
+    rows = [(1, [1.0, 0.0], 1), (1, [1.0, 0.0], 1), (2, [1.0, 0.1], 1), (3, [0.0, 1.0], 1), (3, [0.0, 1.0], 1), (4, None, 1), (4, None, 1)]
+    found = similar_vector_classes(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    assert sorted(map(tuple, found.collect())) == [(1, 2, 1, True)] * 2 + [(2, 2, 1, False)] + [(3, 1, 3, True)] * 2 + [(4, 0, 4, True)] * 2

@@ -49,7 +49,7 @@ def test_sites_without_labels_get_shares_of_their_own(spark):
 
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, None), (2, "", "a"), (3, "x" * 300_000, "a"), (4, "a b", "b")], "doc_id long, text string, source string")
-    labels = spark.createDataFrame([(1, None), (2, 0), (4, 1), (9, 1)], "doc_id long, quality int")
+    labels = spark.createDataFrame([(1, None), (2, 0), (4, 1), (4, 1), (4, 0), (9, 1)], "doc_id long, quality int")
     for known in (labels, labels.limit(0)):
         rows = score_quality(docs, known, F.col("source"), F.lit(None)).collect()
         assert sorted(r["doc_id"] for r in rows) == [1, 2, 3, 4] and all(0 <= r["score"] <= 1 for r in rows)
