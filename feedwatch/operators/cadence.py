@@ -67,14 +67,14 @@ def next_file_waiting_time(deliveries: DataFrame, as_of: dt.date) -> DataFrame:
     but not as one that ended (the Kaplan-Meier estimate), so a distributor that
     has stopped doesn't make the others look quicker than they are.
     """
-    waits = date_sets(deliveries.where(F.col("file_date") <= F.lit(as_of)), ["distributor_id"]).select(
-        F.transform(consecutive(), lambda p: F.struct(
-            (D.weekday_index(F.date_add(F.coalesce(p["next"], F.lit(as_of)), 1)) - D.weekday_index(F.date_add(p["start"], 1))).alias("n"),
-            p["next"].isNotNull().alias("ended"))).alias("waits"))
-    ended = F.transform(F.filter("waits", lambda w: w["ended"]), lambda w: w["n"])
-    total = F.aggregate(ended, F.lit(0), lambda a, x: a + x)
-    each = waits.where(F.size(ended) > 0).select(F.floor(total * 10 / F.size(ended)).cast("int").alias("cadence"), F.explode("waits").alias("w"))
-    counts = each.groupBy("cadence", F.col("w.n").alias("n")).agg(F.count("*").alias("waits"), F.count_if("w.ended").alias("files"))
+    spans = date_sets(deliveries.where(F.col("file_date") <= F.lit(as_of)), ["distributor_id"]).select(
+        "distributor_id", F.explode(consecutive()).alias("span"))
+    length = D.weekday_index(F.date_add(F.coalesce("span.next", F.lit(as_of)), 1)) - D.weekday_index(F.date_add("span.start", 1))
+    waits = spans.select("distributor_id", length.alias("n"), F.col("span.next").isNotNull().alias("ended"))
+    own = Window.partitionBy("distributor_id")  # one row for each of its delivery dates
+    each = (waits.withColumn("total", F.sum(F.when(F.col("ended"), F.col("n"))).over(own)).withColumn("done", F.count_if("ended").over(own))
+            .where("done > 0").withColumn("cadence", F.floor(F.col("total") * 10 / F.col("done")).cast("int")))
+    counts = each.groupBy("cadence", "n").agg(F.count("*").alias("waits"), F.count_if("ended").alias("files"))
     lengths = Window.partitionBy("cadence").orderBy("n")  # one row for each length of a wait
     at_risk = F.sum("waits").over(Window.partitionBy("cadence").orderBy(F.desc("n")))
     open_share = F.product(1 - F.col("files") / F.col("at_risk")).over(lengths)
