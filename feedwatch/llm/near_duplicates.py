@@ -7,10 +7,12 @@ coordinates bring likely pairs together, and the full sets decide.
 
 * Documents with equal sets are settled by a fingerprint of the set; from there
   on one of them stands for all, so copies cost nothing however many there are.
-* Documents that share a band form a candidate class. Every two members of a
-  class are compared on their full sets, within one task for a small class, in
-  blocks for a large one. A task returns one row for each linked document, not
-  the pairs.
+* Documents that share a band, also by way of others, form a candidate class.
+  Every two members of a class are compared on their full sets, within one task
+  for a small class, in blocks for a large one. Where common passages chain many
+  documents to one another, so that this would move more text than comparing the
+  members of each band, the bands are compared instead. A task returns one row
+  for each linked document, not the pairs.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwatch.llm.words import FOLDED, hashed_words, mixed, parts, shingles
@@ -116,6 +118,27 @@ def _linked(texts: pa.Array, size: int, percent: int) -> np.ndarray:
     return 100 * both.astype(np.float64) >= percent * union
 
 
+def _blocks(most: int, most_shingles: int) -> Column:
+    """Into how many blocks a group of ``n`` documents with ``s`` shingles is cut."""
+    return F.greatest(F.ceil(F.col("n") / most), F.ceil(F.col("s") / most_shingles)).cast("int")
+
+
+def _to_compare(members: DataFrame, shared: DataFrame, most: int, most_shingles: int) -> DataFrame:
+    """doc_id, class and n_shingles, with the bands of a class as its classes where that moves less text.
+
+    ``members``: doc_id, class, n_shingles, bands. ``shared``: the bands of two
+    or more documents, with the class, ``n`` and ``s`` of each. A document's text
+    goes to every block of its group.
+    """
+    moved = F.col("s") * _blocks(most, most_shingles)
+    whole = members.groupBy("class").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("s"))
+    chained = (whole.where(_blocks(most, most_shingles) > 1).select("class", moved.alias("whole"))
+               .join(shared.groupBy("class").agg(F.sum(moved).alias("by_band")), "class").where("whole > by_band").select("class"))
+    by_band = (members.join(chained, "class", "left_semi").select("doc_id", F.explode("bands").alias("band"), "n_shingles")
+               .join(shared.select("band"), "band", "left_semi").select("doc_id", F.col("band").alias("class"), "n_shingles"))
+    return members.join(chained, "class", "left_anti").select("doc_id", "class", "n_shingles").unionByName(by_band)
+
+
 def _verified(members: DataFrame, documents: DataFrame, size: int, percent: int, most: int, most_shingles: int) -> DataFrame:
     """Edges that join exactly the members of each candidate class that are linked on full sets.
 
@@ -124,7 +147,7 @@ def _verified(members: DataFrame, documents: DataFrame, size: int, percent: int,
     its blocks meet in a task.
     """
     blocks = (members.groupBy("class").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("s"))
-              .select("class", F.greatest(F.ceil(F.col("n") / most), F.ceil(F.col("s") / most_shingles)).cast("int").alias("blocks")))
+              .select("class", _blocks(most, most_shingles).alias("blocks")))
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     dealt = (members.join(blocks, "class").withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -155,20 +178,23 @@ def near_duplicate_classes(documents: DataFrame, percent: int = 80, size: int =
     is taken as unique.
     """
     spark = documents.sparkSession
-    paths = [new_work_dir(spark, f"near-duplicates-{step}") for step in ("signatures", "sets", "bands")]
+    paths = [new_work_dir(spark, f"near-duplicates-{step}") for step in ("signatures", "sets", "bands", "members", "compared")]
     signatures(documents, size, bands, rows).write.parquet(paths[0])
     signed = spark.read.schema(SIGNATURES).parquet(paths[0])
     key = ["set_high", "set_low", "n_shingles"]
     (signed.where("n_shingles > 0").groupBy(*key)
      .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.min("bands").alias("bands")).write.parquet(paths[1]))
     sets = spark.read.parquet(paths[1])
-    in_bands = sets.select("first_id", F.explode("bands").alias("band"))
-    in_bands.groupBy("band").agg(F.min("first_id").alias("a"), F.count("*").alias("n")).where("n > 1").write.parquet(paths[2])
-    candidates = connected_components(
-        in_bands.join(spark.read.parquet(paths[2]), "band").where("a != first_id").select("a", "first_id"))
-    members = sets.join(candidates, F.col("first_id") == F.col("node")).select(
-        F.col("first_id").alias("doc_id"), F.col("component").alias("class"), "n_shingles")
-    linked = connected_components(_verified(members, documents, size, percent, most, most_shingles))
+    in_bands = sets.select("first_id", "n_shingles", F.explode("bands").alias("band"))
+    (in_bands.groupBy("band").agg(F.min("first_id").alias("a"), F.count("*").alias("n"), F.sum("n_shingles").alias("s"))
+     .where("n > 1").write.parquet(paths[2]))
+    shared = spark.read.parquet(paths[2])
+    candidates = connected_components(in_bands.join(shared.select("band", "a"), "band").where("a != first_id").select("a", "first_id"))
+    classes = candidates.select("node", F.col("component").alias("class"))
+    (sets.join(classes, F.col("first_id") == F.col("node")).select(F.col("first_id").alias("doc_id"), "class", "n_shingles", "bands")
+     .write.parquet(paths[3]))
+    _to_compare(spark.read.parquet(paths[3]), shared.join(classes, F.col("a") == F.col("node")), most, most_shingles).write.parquet(paths[4])
+    linked = connected_components(_verified(spark.read.parquet(paths[4]), documents, size, percent, most, most_shingles))
     copies = sets.where("copies > 1").select(*key, "first_id")
     component = F.coalesce("component", "first_id", "doc_id")
     return (signed.select("doc_id", *key).join(copies, key, "left")

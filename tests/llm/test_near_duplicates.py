@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from feedwatch.operators.components import connected_components
-from feedwatch.llm.near_duplicates import near_duplicate_classes
+from feedwatch.llm.near_duplicates import _to_compare, near_duplicate_classes
 
 
 def brute(texts, percent):
@@ -45,6 +45,24 @@ def test_classes_match_brute_force(spark, percent, most):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in rows)
 
 
+def test_chained_documents_are_compared_band_by_band(spark):
+    members = [(i, 0, 10, [i, i + 1]) for i in range(1, 41)] + [(i, 50, 10, [99]) for i in range(50, 70)]
+    shared = [(i, 0, 2, 20) for i in range(2, 41)] + [(99, 50, 20, 200)]
+    found = _to_compare(spark.createDataFrame(members, "doc_id long, class long, n_shingles long, bands array<long>"),
+                        spark.createDataFrame(shared, "band long, class long, n long, s long"), most=4, most_shingles=1000).collect()
+    groups = {}
+    for r in found:
+        groups.setdefault(r["class"], set()).add(r["doc_id"])
+    assert groups == {**{i: {i - 1, i} for i in range(2, 41)}, 50: set(range(50, 70))}
+
+
+def test_long_chains_match_brute_force(spark):
+    words = [f"w{i}" for i in range(1000)]
+    texts = [" ".join(words[at:at + 100]) for step in (4, 12) for at in range(0, 500, step)]
+    rows = sorted(near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 85, most=5).collect())
+    assert [r["component_id"] for r in rows] == brute(texts, 85)[1]
+
+
 def test_empty_table(spark):
     assert near_duplicate_classes(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
