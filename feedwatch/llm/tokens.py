@@ -4,8 +4,8 @@ Most words of a corpus repeat, but a tokenizer splits and merges each of them
 anew. Both supported kinds of tokenizer (byte-level BPE, whose words take one
 space before them along, and word BPE, which drops white space) never join a
 character before a space with the space. So a text's ids are the ids of its
-pieces between such spaces, laid end to end, and each distinct piece is encoded
-once per worker. Texts that hold the string of an added token, such as an end
+pieces between such spaces, laid end to end, and a worker encodes a piece once, as
+long as it remembers it. Texts that hold the string of an added token, such as an end
 mark, are encoded whole, since the tokenizer cuts these strings out first.
 """
 
@@ -15,13 +15,14 @@ import os
 import re
 from array import array
 from functools import lru_cache
-from itertools import chain
 from unicodedata import normalize
 
 import numpy as np
 
-#: Pieces remembered by one worker (about 200 bytes each) before it starts afresh.
-MOST_PIECES = 1_500_000
+#: Pieces remembered by one worker (about 200 bytes each) before it forgets the half that it met least often.
+MOST_PIECES = 600_000
+#: Strings given to the tokenizer at once; its results take some 100 bytes for each token until they are copied.
+_AT_ONCE = 256
 
 
 class _Index(dict):
@@ -68,26 +69,40 @@ class PieceEncoder:
         self._special = ["\0", *[token.content for token in self._tokenizer.get_added_tokens_decoder().values()]]
         self._mark = " " + _MARK
         self._mark_ids = self._whole([self._mark])[0]
-        self._forget()
-
-    def _forget(self) -> None:
         self._index = _Index()
         self._ids = np.zeros(1 << 20, np.uint32)
-        self._start, self._length = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64)
+        self._start, self._length, self._met = np.zeros(1 << 16, np.int32), np.zeros(1 << 16, np.int32), np.zeros(1 << 16, np.int32)
         self._used = 0
         self._loose: set[int] = set()  # pieces that end in white space, so the next space is not a boundary
 
-    def _whole(self, texts: list[str]) -> list[list[int]]:
+    def _forget_rare(self) -> None:
+        """Keep the half of the pieces that texts held most often, later counts weighing more."""
+        met = self._met[:len(self._index)]
+        kept = np.sort(np.argsort(-met, kind="stable")[:len(met) // 2])
+        ids, ends = self._laid_out(kept)
+        index, number = _Index(), dict(zip(kept.tolist(), range(len(kept))))
+        index.update((piece, number[row]) for piece, row in self._index.items() if row in number)
+        self._index, self._loose = index, {number[row] for row in self._loose if row in number}
+        self._ids[:len(ids)], self._used = ids, len(ids)
+        self._start[:len(kept)], self._length[:len(kept)] = ends[:-1], np.diff(ends)
+        met[:len(kept)], met[len(kept):] = met[kept] // 2, 0
+
+    def _whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the texts, end to end, and how many each one has."""
         encode = getattr(self._tokenizer, "encode_batch_fast", self._tokenizer.encode_batch)
-        return [e.ids for e in encode(texts, add_special_tokens=False)]
+        ids, lengths = array("I"), []
+        for at in range(0, len(texts), _AT_ONCE):
+            for found in encode(texts[at:at + _AT_ONCE], add_special_tokens=False):
+                ids.extend(found.ids)
+                lengths.append(len(found))
+        return np.frombuffer(ids, np.uint32) if ids else np.zeros(0, np.uint32), np.asarray(lengths, np.int64)
 
     def _store(self, rows: list[int], ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> None:
         """Keep ids, of which the piece in rows[k] has lengths[k] from starts[k] on."""
         while self._used + len(ids) > len(self._ids):
             self._ids = np.concatenate([self._ids, np.zeros_like(self._ids)])
         while len(self._index) > len(self._start):
-            self._start = np.concatenate([self._start, np.zeros_like(self._start)])
-            self._length = np.concatenate([self._length, np.zeros_like(self._length)])
+            self._start, self._length, self._met = (np.concatenate([x, np.zeros_like(x)]) for x in (self._start, self._length, self._met))
         self._ids[self._used:self._used + len(ids)] = ids
         self._start[rows], self._length[rows] = starts + self._used, lengths
         self._used += len(ids)
@@ -117,14 +132,12 @@ class PieceEncoder:
         index.new = []
         if simple:
             groups = [" " + f"{self._mark} ".join(simple[at:at + 64]) + self._mark for at in range(0, len(simple), 64)]
-            ids = np.frombuffer(array("I", chain.from_iterable(self._whole(groups))), np.uint32)
+            ids, _ = self._whole(groups)
             ends = np.flatnonzero(ids == self._mark_ids[-1]) + 1
             starts = np.concatenate([[0], ends[:-1]])
             self._store([index[p] for p in simple], ids, starts, ends - starts - len(self._mark_ids))
         if alone:
-            found = self._whole([p[1:] if p[:1] == "\0" else " " + p for p in alone])
-            lengths = np.fromiter(map(len, found), np.int64, len(found))
-            ids = np.asarray([i for f in found for i in f], np.uint32)
+            ids, lengths = self._whole([p[1:] if p[:1] == "\0" else " " + p for p in alone])
             self._store([index[p] for p in alone], ids, np.cumsum(lengths) - lengths, lengths)
         for length in sorted(compound):  # halves are shorter than what they are halves of
             rows, left, right = np.asarray(compound[length]).T
@@ -137,7 +150,7 @@ class PieceEncoder:
         ``end`` is appended to every text's ids, if given.
         """
         if len(self._index) > MOST_PIECES:
-            self._forget()
+            self._forget_rare()
         index, rows, counts = self._index, [], []
         redo: list[int] = []  # texts to encode whole
         for i, text in enumerate(texts):
@@ -153,6 +166,8 @@ class PieceEncoder:
             counts.append(len(pieces))
         self._learn()
         at = np.asarray(rows, np.int64)
+        if len(at):
+            self._met[:len(index)] += np.bincount(at, minlength=len(index)).astype(np.int32)
         bounds = np.concatenate([[0], np.cumsum(np.asarray(counts, np.int64))])
         ids, ends = self._laid_out(at)
         offsets = ends[bounds]
@@ -160,8 +175,9 @@ class PieceEncoder:
             loose[bounds[1:][np.diff(bounds) > 0] - 1] = False  # a last piece may end in white space
             redo += np.unique(np.searchsorted(bounds, np.flatnonzero(loose), "right") - 1).tolist()
         if redo:
-            whole = dict(zip(redo, self._whole([texts[i] for i in redo])))
-            each = [np.asarray(whole[i], np.uint32) if i in whole else ids[offsets[i]:offsets[i + 1]]
+            found, lengths = self._whole([texts[i] for i in redo])
+            whole = dict(zip(redo, np.split(found, np.cumsum(lengths)[:-1])))
+            each = [whole[i] if i in whole else ids[offsets[i]:offsets[i + 1]]
                     for i in range(len(texts))]
             ids, offsets = np.concatenate(each), np.concatenate([[0], np.cumsum([len(x) for x in each])])
         if end is not None:

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from feedwatch.llm import tokens
 from feedwatch.llm.packing import best_fit_decreasing, least_bins, pack_documents, pack_sequences, token_pieces
 from feedwatch.llm.token_files import read_token_files, token_checksums, write_token_files
 from feedwatch.llm.tokens import PieceEncoder, tokenizer_file
@@ -41,6 +42,18 @@ def test_random_texts_give_the_tokenizers_ids(file):
         assert ids[a:b].tolist() == ids_of(text), repr(text)
 
 
+def test_a_full_memory_keeps_frequent_pieces(monkeypatch):
+    monkeypatch.setattr(tokens, "MOST_PIECES", 100)
+    encoder, ids_of = PieceEncoder(tokenizer_file(FILES[0])), reference(FILES[0])
+    for n in range(20):
+        texts = [f"often met {n}x{k} a\t b" for k in range(30)]
+        ids, offsets = encoder.encode(texts)
+        assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [ids_of(t) for t in texts]
+        assert len(encoder._index) <= 250
+    encoder._forget_rare()
+    assert "met" in encoder._index and "0x0" not in encoder._index
+
+
 def documents(spark):
     return spark.createDataFrame([(i * 7 % 23, t, "x") for i, t in enumerate(TEXTS)], "doc_id long, text string, start string")
 
