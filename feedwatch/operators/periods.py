@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwatch.operators.freshness import roster_ids
@@ -21,18 +21,22 @@ _SCHEMA = ("block long, distributor_id string, tax_id string, files long, last_i
            "total_rows long, size int")
 
 
+def _sums() -> list[Column]:
+    return [F.sum("files").alias("files"), F.max("last_invoice_date").alias("last_invoice_date"),
+            F.max("last_file_date").alias("last_file_date"), F.sum("total_rows").alias("total_rows")]
+
+
 def store_blocks(deliveries: DataFrame, path: str) -> None:
     """Write the partial results to the new folder ``path``; rows without a file date lie in no period."""
     keys = ["distributor_id", "tax_id"]
-    days = (deliveries.where("file_date is not null").groupBy("file_date", *keys)
-            .agg(F.count("*").alias("files"), F.max("invoice_date").alias("last_invoice_date"), F.sum("row_count").cast("long").alias("total_rows"))
-            .withColumn("last_file_date", F.col("file_date")))
-    size = F.explode(F.sequence(F.lit(0), F.lit(SIZES - 1))).alias("size")
-    blocks = days.select("*", size).withColumn("block", F.expr("shiftright(cast(unix_date(file_date) as bigint), size)"))
-    (blocks.groupBy("size", "block", *keys)
-     .agg(F.sum("files").alias("files"), F.max("last_invoice_date").alias("last_invoice_date"), F.max("last_file_date").alias("last_file_date"),
-          F.sum("total_rows").alias("total_rows"))
-     .sortWithinPartitions("size", "block").write.partitionBy("size").parquet(path))
+    blocks = (deliveries.where("file_date is not null").groupBy(F.unix_date("file_date").cast("long").alias("block"), *keys)
+              .agg(F.count("*").alias("files"), F.max("invoice_date").alias("last_invoice_date"), F.max("file_date").alias("last_file_date"),
+                   F.sum("row_count").cast("long").alias("total_rows")))
+    for size in range(SIZES):
+        if size:  # from the blocks half as long, of which there are fewer each time
+            blocks = (deliveries.sparkSession.read.schema(_SCHEMA).parquet(f"{path}/size={size - 1}")
+                      .groupBy(F.shiftright("block", 1).alias("block"), *keys).agg(*_sums()))
+        blocks.sortWithinPartitions("block").write.parquet(f"{path}/size={size}")
 
 
 def blocks_of(start: dt.date, end: dt.date) -> list[tuple[int, int]]:
@@ -57,7 +61,6 @@ def rollup_for_periods(spark: SparkSession, path: str, roster: DataFrame, period
     # About 30 rows for each period that the caller lists.
     return (spark.read.schema(_SCHEMA).parquet(path).join(F.broadcast(wanted), ["size", "block"])
             .groupBy("from", "to", "distributor_id", "tax_id")
-            .agg(F.sum("files").alias("files"), F.max("last_invoice_date").alias("last_invoice_date"),
-                 F.max("last_file_date").alias("last_file_date"), F.sum("total_rows").alias("total_rows"))
+            .agg(*_sums())
             .join(roster_ids(roster), "distributor_id", "left_semi")
             .select("from", "to", "distributor_id", "tax_id", "files", "last_invoice_date", "last_file_date", "total_rows"))
