@@ -10,6 +10,7 @@ from feedwatch.plans import landing
 from feedwatch.policy import Policy
 from feedwatch.sources import published
 from tests.helpers import delivery_rows, exemption_rows, roster_rows, rows
+from tests.test_plan_guards import physical_plan
 
 
 def june(day: int) -> dt.date:
@@ -54,6 +55,17 @@ def test_reminders_are_judged_by_what_was_known(spark):
     assert {r.cutoff for r in found} == {june(11)} and len(found) == 7
 
 
+def test_files_are_added_up_before_they_meet_reminders(spark, sf001):
+    """So a distributor with many files brings one row for each date to the join."""
+    tables = [spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("dispatch_log", "feed_deliveries", "sla_exemptions")]
+    plan = physical_plan(justification.reminder_justification(*tables)).splitlines()
+    scans = [at for at, line in enumerate(plan) if "FileScan" in line and "file_date" in line]
+    assert scans
+    for at in scans:
+        above = next(line for line in reversed(plan[:at]) if "Join" in line or "Aggregate" in line)
+        assert "Aggregate" in above
+
+
 def test_repaired_log_ignores_copies_padding_and_dates_ahead(spark):
     sent = {"distributor_id": "A", "file_name": "a", "file_date": june(5), "row_count": 5}
     again = sent | {"distributor_id": "A ", "row_count": 7, "loaded_at": dt.datetime(2024, 6, 6)}
