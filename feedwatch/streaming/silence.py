@@ -10,7 +10,8 @@ arrivals are settled once the stream is a day past them.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,10 +48,21 @@ def tick(spark: SparkSession, folder: str, at: dt.datetime) -> None:
 def newest_only(rows: pd.DataFrame) -> pd.DataFrame:
     """The arrivals that brought their distributor a newer file date than all before them."""
     rows = rows.sort_values(["at", "day"], ascending=[True, False], kind="stable")
-    before = rows.groupby("distributor_id", dropna=False)["day"].transform(lambda days: days.cummax().shift())
+    ids = pd.factorize(rows["distributor_id"], use_na_sentinel=False)[0]
+    before = rows["day"].groupby(ids).cummax().groupby(ids).shift()
     return rows[before.isna() | (rows["day"] > before)]
 
 
+def newest_of_one(arrivals: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The same for the arrivals (time, file's day) of one distributor, of which there are too few for a data frame."""
+    kept: list[tuple[int, int]] = []
+    for at, day in sorted(arrivals, key=lambda arrival: (arrival[0], -arrival[1])):
+        if not kept or day > kept[-1][1]:
+            kept.append((at, day))
+    return kept
+
+
+@lru_cache(maxsize=100_000)
 def deadline(day: int, sla_days: int) -> int:
     """The midnight from which a distributor whose latest file is of ``day`` is overdue, in microseconds."""
     return (python_silent_from(_EPOCH + dt.timedelta(days=day), sla_days) - _EPOCH).days * _DAY
@@ -84,11 +96,10 @@ def settle(state: tuple, arrivals: list[tuple[int, int]], until: int, sla_days:
 def _follow(sla_days: int):
     def follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         *known, arrived, days = state.get if state.exists else (None, None, None, [], [])
-        waiting = pd.DataFrame({"distributor_id": key[0], "at": list(arrived), "day": list(days)})
+        waiting = [(int(a), int(d)) for a, d in zip(arrived, days)]
         for batch in batches:
-            waiting = newest_only(pd.concat([waiting, batch[["distributor_id", "at", "day"]]]))
+            waiting = newest_of_one([*waiting, *zip(batch["at"].tolist(), batch["day"].tolist())])
         settled_to = state.getCurrentWatermarkMs() * 1000
-        waiting = [(int(a), int(d)) for a, d in zip(waiting["at"], waiting["day"])]
         known, changes = settle(tuple(known), [w for w in waiting if w[0] < settled_to], settled_to, sla_days)
         waiting = [w for w in waiting if w[0] >= settled_to]
         state.update((*known, [a for a, _ in waiting], [d for _, d in waiting]))

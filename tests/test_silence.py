@@ -2,11 +2,12 @@
 
 import datetime as dt
 import random
+import time
 
 import pandas as pd
 
 from feedwatch.functions.dates import python_cutoff, python_silent_from
-from feedwatch.streaming.silence import newest_only, settle
+from feedwatch.streaming.silence import newest_of_one, newest_only, settle
 
 DAY = 86_400_000_000
 EPOCH = dt.date(1970, 1, 1)
@@ -53,3 +54,18 @@ def test_first_silent_day_has_its_cutoff_after_the_last_file():
 def test_only_newer_files_are_kept():
     rows = pd.DataFrame([("A", 2, 5), ("A", 1, 5), ("A", 3, 4), ("A", 4, 6), ("A", 4, 7), ("B", 9, 1), (None, 9, 0)], columns=["distributor_id", "at", "day"])
     assert [tuple(r)[1:] for r in newest_only(rows).itertuples(index=False)] == [(1, 5), (4, 7), (9, 1), (9, 0)]
+
+
+def test_one_distributors_files_are_kept_alike():
+    rng = random.Random(6)
+    for _ in range(50):
+        arrivals = [(rng.randrange(9), rng.randrange(9)) for _ in range(rng.randrange(1, 20))]
+        rows = newest_only(pd.DataFrame([("A", *a) for a in arrivals], columns=["distributor_id", "at", "day"]))
+        assert newest_of_one(arrivals) == list(zip(rows["at"], rows["day"]))
+
+
+def test_many_distributors_take_no_longer_than_one():
+    rows = pd.DataFrame({"distributor_id": [str(n) for n in range(50_000)], "at": 1, "day": 1})
+    began = time.process_time()
+    assert len(newest_only(rows)) == 50_000
+    assert time.process_time() - began < 2  # a call for each distributor takes over 5 s
