@@ -55,10 +55,12 @@ def test_reminders_are_judged_by_what_was_known(spark):
     assert {r.cutoff for r in found} == {june(11)} and len(found) == 7
 
 
-def test_files_are_added_up_before_they_meet_reminders(spark, sf001):
+def test_files_are_added_up_before_they_meet_reminders(spark, scratch):
     """So a distributor with many files brings one row for each date to the join."""
-    tables = [spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("dispatch_log", "feed_deliveries", "sla_exemptions")]
-    plan = physical_plan(justification.reminder_justification(*tables)).splitlines()
+    delivery_rows(spark, [{"distributor_id": "A", "file_date": june(day)} for day in (4, 5)]).write.parquet(f"{scratch}/files")
+    log = spark.createDataFrame([("run", "A", None, None, "x", "sent", None, dt.datetime(2024, 6, 14, 7))], schemas.AUDIT_ENTRY)
+    found = justification.reminder_justification(log, spark.read.parquet(f"{scratch}/files"), exemption_rows(spark, []))
+    plan = physical_plan(found).splitlines()
     scans = [at for at, line in enumerate(plan) if "FileScan" in line and "file_date" in line]
     assert scans
     for at in scans:
