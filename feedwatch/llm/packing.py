@@ -38,7 +38,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, end: int, capacity: int)
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in parts(batch):
-                ids, offsets = encoder(tokenizer).encode(part.column("text").to_pylist(), end)
+                ids, offsets = encoder(tokenizer).encode(part.column("text"), end)
                 total = np.diff(offsets)
                 count = -(-total // capacity)
                 row = np.repeat(np.arange(len(total)), count)

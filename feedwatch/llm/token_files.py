@@ -42,7 +42,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end: int)
         seen = 0
         for batch in batches:
             for part in parts(batch):
-                ids, offsets = encoder(tokenizer).encode(part.column("text").to_pylist(), end)
+                ids, offsets = encoder(tokenizer).encode(part.column("text"), end)
                 lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids.view(np.int32)))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("part"), part.column("doc_id"), pa.array(offsets[:-1] + seen),

@@ -2,11 +2,15 @@
 
 Most words of a corpus repeat, but a tokenizer splits and merges each of them
 anew. Both supported kinds of tokenizer (byte-level BPE, whose words take one
-space before them along, and word BPE, which drops white space) never join a
-character before a space with the space. So a text's ids are the ids of its
-pieces between such spaces, laid end to end, and a worker encodes a piece once, as
-long as it remembers it. Texts that hold the string of an added token, such as an end
-mark, are encoded whole, since the tokenizer cuts these strings out first.
+space before them along, and word BPE, which drops white space) cut texts before
+white space, and between letters, digits and punctuation. So a text's ids are the
+ids of the pieces between such places, laid end to end, and a worker encodes a
+piece once, as long as it remembers it. Texts that hold the string of an added token,
+such as an end mark, are encoded whole, since the tokenizer cuts these strings out first.
+
+Most new pieces are words of letters only. The tokenizer's model merges these
+directly, which spares them the normalising and splitting that cost a tokenizer
+more time than the merges.
 """
 
 from __future__ import annotations
@@ -15,18 +19,26 @@ import os
 import re
 from array import array
 from functools import lru_cache
-from unicodedata import normalize
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from feedwatch.llm.words import text_bytes
 
 #: Pieces remembered by one worker (about 200 bytes each) before it forgets the half that it met least often.
 MOST_PIECES = 600_000
 #: Strings given to the tokenizer at once; its results take some 100 bytes for each token until they are copied.
 _AT_ONCE = 256
+#: Kinds of characters. Texts are cut where one of the last three kinds meets another.
+_SPACE, _OTHER, _LETTER, _DIGIT, _PUNCTUATION = range(5)
 
 
 class _Index(dict):
-    """Numbers the keys it is asked for, and lists the new ones."""
+    """Numbers the pieces it is asked for, and lists the new ones.
+
+    A piece is kept without the space before it; one without a space begins with a zero character.
+    """
 
     def __init__(self) -> None:
         self.new: list[str] = []
@@ -37,27 +49,6 @@ class _Index(dict):
         return number
 
 
-#: A character that texts hardly ever hold; between pieces, it shows where the ids of each one end.
-_MARK = "\x01"
-#: Letters, then ASCII punctuation other than an apostrophe, which may start a word ending such as 's.
-_WORD_AND_REST = re.compile(r"(\0?\n?[^\W\d_]+)([!-&(-/:-@\[-`{-~]\S*)")
-
-
-def _halves(piece: str) -> tuple[str, str] | None:
-    """Split a piece where every supported tokenizer splits it too: before a line break, or after a word.
-
-    Like all pieces, the halves follow a space in the text, unless they begin with a zero character.
-    """
-    line = piece.rfind("\n")
-    if (piece[:1] == "\0") < line < len(piece) - 1 and not piece[line - 1].isspace() and not piece[line + 1].isspace():
-        return piece[:line], "\0" + piece[line:]
-    found = _WORD_AND_REST.fullmatch(piece)
-    # Some letters, such as a capital I with a dot, are normalised to a letter and an accent, which joins the punctuation.
-    if found and (piece.isascii() or normalize("NFC", found[1][-1]).lower()[-1].isalnum()):
-        return found[1], "\0" + found[2]
-    return None
-
-
 class PieceEncoder:
     """Encodes texts exactly as the tokenizer in one file does, without adding special tokens."""
 
@@ -67,13 +58,57 @@ class PieceEncoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._special = ["\0", *[token.content for token in self._tokenizer.get_added_tokens_decoder().values()]]
-        self._mark = " " + _MARK
-        self._mark_ids = self._whole([self._mark])[0]
+        self._spelling = self._spelled_letters()
+        self._word = re.compile(f"\0?[{''.join(map(chr, self._spelling))}]+")
+        self._spelling[ord(" ")] = self._spelled(" a")[:-1]
+        self._first_kind, self._last_kind = self._kinds()
         self._index = _Index()
         self._ids = np.zeros(1 << 20, np.uint32)
         self._start, self._length, self._met = np.zeros(1 << 16, np.int32), np.zeros(1 << 16, np.int32), np.zeros(1 << 16, np.int32)
         self._used = 0
-        self._loose: set[int] = set()  # pieces that end in white space, so the next space is not a boundary
+
+    def _spelled(self, text: str) -> str | None:
+        """What the tokenizer's model is given for a text, if that is one word."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        words = splitter.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)
+        return words[0][0] if len(words) == 1 else None
+
+    def _spelled_letters(self) -> dict[int, str]:
+        """How the model is given each Latin, Greek and Cyrillic letter within a word.
+
+        None of these letters changes with its neighbours when it is normalised. Letters that
+        become more than letters, such as a capital I with a dot, are left out.
+        """
+        spelled = {c: self._spelled("a" + chr(c)) for c in range(0x530) if chr(c).isalpha()}
+        return {c: word[1:] for c, word in spelled.items() if word}
+
+    def _kinds(self) -> tuple[np.ndarray, np.ndarray]:
+        """The kind of the character that two bytes begin with, and of the one that they end with."""
+        first, last = np.full((256, 256), _OTHER, np.uint8), np.full((256, 256), _OTHER, np.uint8)
+        for c in range(0x3001):  # no white space comes after this
+            char = chr(c)
+            kind = (_SPACE if char.isspace() else _LETTER if c in self._spelling else _OTHER if c > 126 or c < 32 or char == "'"
+                    else _DIGIT if char.isdigit() else _PUNCTUATION)
+            raw = char.encode()
+            if len(raw) == 1:
+                first[raw[0]], last[:, raw[0]] = kind, kind
+            elif len(raw) == 2:
+                first[raw[0], raw[1]] = last[raw[0], raw[1]] = kind
+            elif kind == _SPACE:  # other characters may end alike, and count as white space too
+                last[raw[1], raw[2]] = kind
+        return first.ravel(), last.ravel()
+
+    def _cuts(self, raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Where pieces start: places at which every supported tokenizer cuts the texts, whatever surrounds them."""
+        padded = np.concatenate([np.zeros(2, np.uint8), raw, np.zeros(1, np.uint8)])
+        pairs = padded[:-1].astype(np.uint16) << 8 | padded[1:]
+        first, last = self._first_kind[pairs[2:]], self._last_kind[pairs[:-2]]  # of the characters after and before each place
+        line = raw == 10
+        cut = (first != last) & (first >= _LETTER) & (last >= _LETTER) | ((raw == 32) | line) & (last != _SPACE)
+        # A line break between two words is a piece, but further white space would stay with it.
+        cut[1:] |= line[:-1] & (last[:-1] != _SPACE) & (first[1:] >= _LETTER)
+        cut[offsets[:-1][np.diff(offsets) > 0]] = True
+        return np.flatnonzero(cut)
 
     def _forget_rare(self) -> None:
         """Keep the half of the pieces that texts held most often, later counts weighing more."""
@@ -82,7 +117,7 @@ class PieceEncoder:
         ids, ends = self._laid_out(kept)
         index, number = _Index(), dict(zip(kept.tolist(), range(len(kept))))
         index.update((piece, number[row]) for piece, row in self._index.items() if row in number)
-        self._index, self._loose = index, {number[row] for row in self._loose if row in number}
+        self._index = index
         self._ids[:len(ids)], self._used = ids, len(ids)
         self._start[:len(kept)], self._length[:len(kept)] = ends[:-1], np.diff(ends)
         met[:len(kept)], met[len(kept):] = met[kept] // 2, 0
@@ -97,15 +132,34 @@ class PieceEncoder:
                 lengths.append(len(found))
         return np.frombuffer(ids, np.uint32) if ids else np.zeros(0, np.uint32), np.asarray(lengths, np.int64)
 
-    def _store(self, rows: list[int], ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> None:
-        """Keep ids, of which the piece in rows[k] has lengths[k] from starts[k] on."""
-        while self._used + len(ids) > len(self._ids):
-            self._ids = np.concatenate([self._ids, np.zeros_like(self._ids)])
-        while len(self._index) > len(self._start):
+    def _merged(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words of known letters, which may follow a space."""
+        merge, ids, lengths = self._tokenizer.model.tokenize, array("I"), []
+        for word in "\n".join(words).translate(self._spelling).split("\n"):
+            found = merge(word)
+            ids.extend([token.id for token in found])
+            lengths.append(len(found))
+        return np.frombuffer(ids, np.uint32), np.asarray(lengths, np.int64)
+
+    def _learn(self) -> None:
+        """Encode the pieces met for the first time."""
+        index, is_word = self._index, self._word.fullmatch
+        words, others = [], []
+        for piece in index.new:
+            (words if is_word(piece) else others).append(piece)
+        index.new = []
+        while len(index) > len(self._start):
             self._start, self._length, self._met = (np.concatenate([x, np.zeros_like(x)]) for x in (self._start, self._length, self._met))
-        self._ids[self._used:self._used + len(ids)] = ids
-        self._start[rows], self._length[rows] = starts + self._used, lengths
-        self._used += len(ids)
+        for pieces, encode in ((words, self._merged), (others, self._whole)):
+            if not pieces:
+                continue
+            ids, lengths = encode([piece[1:] if piece[:1] == "\0" else " " + piece for piece in pieces])
+            while self._used + len(ids) > len(self._ids):
+                self._ids = np.concatenate([self._ids, np.zeros_like(self._ids)])
+            rows = [index[piece] for piece in pieces]
+            self._ids[self._used:self._used + len(ids)] = ids
+            self._start[rows], self._length[rows] = np.cumsum(lengths) - lengths + self._used, lengths
+            self._used += len(ids)
 
     def _laid_out(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the pieces in these rows, end to end, and the offsets between them."""
@@ -113,72 +167,32 @@ class PieceEncoder:
         ends = np.concatenate([[0], np.cumsum(lengths)])
         return self._ids[np.repeat(self._start[rows] - ends[:-1], lengths) + np.arange(ends[-1])], ends
 
-    def _learn(self) -> None:
-        """Encode the pieces met for the first time, many in one call."""
-        index = self._index
-        compound: dict[int, list[tuple[int, int, int]]] = {}
-        simple, alone = [], []
-        for p in index.new:  # grows while the halves of compound pieces are added
-            if p.isalpha():
-                simple.append(p)
-            elif halves := _halves(p):
-                compound.setdefault(len(p) - (p[0] == "\0"), []).append((index[p], index[halves[0]], index[halves[1]]))
-            elif not p.strip("\0") or p[-1].isspace():
-                if p != "\0":
-                    self._loose.add(index[p])
-                alone.append(p)
-            else:
-                (alone if p[0] == "\0" or _MARK in p else simple).append(p)
-        index.new = []
-        if simple:
-            groups = [" " + f"{self._mark} ".join(simple[at:at + 64]) + self._mark for at in range(0, len(simple), 64)]
-            ids, _ = self._whole(groups)
-            ends = np.flatnonzero(ids == self._mark_ids[-1]) + 1
-            starts = np.concatenate([[0], ends[:-1]])
-            self._store([index[p] for p in simple], ids, starts, ends - starts - len(self._mark_ids))
-        if alone:
-            ids, lengths = self._whole([p[1:] if p[:1] == "\0" else " " + p for p in alone])
-            self._store([index[p] for p in alone], ids, np.cumsum(lengths) - lengths, lengths)
-        for length in sorted(compound):  # halves are shorter than what they are halves of
-            rows, left, right = np.asarray(compound[length]).T
-            ids, ends = self._laid_out(np.stack([left, right], axis=1).ravel())
-            self._store(rows, ids, ends[:-1:2], np.diff(ends[::2]))
-
-    def encode(self, texts: list[str | None], end: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array | list[str | None], end: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """All ids laid end to end, and the n + 1 offsets between texts; null is an empty text.
 
         ``end`` is appended to every text's ids, if given.
         """
         if len(self._index) > MOST_PIECES:
             self._forget_rare()
-        index, rows, counts = self._index, [], []
-        redo: list[int] = []  # texts to encode whole
-        for i, text in enumerate(texts):
-            if text and any(string in text for string in self._special):
-                redo.append(i)
-                text = None
-            if not text:
-                counts.append(0)
-                continue
-            pieces = text.split(" ")
-            pieces[0] = "\0" + pieces[0]
-            rows += map(index.__getitem__, pieces)
-            counts.append(len(pieces))
+        if isinstance(texts, list):
+            texts = pa.array(texts, pa.string())
+        raw, places = text_bytes(texts)
+        cuts = self._cuts(raw, places)
+        pieces = pa.LargeStringArray.from_buffers(len(cuts), pa.py_buffer(np.append(cuts, len(raw))), pa.py_buffer(raw)).dictionary_encode()
+        # Python looks up a piece once, however often these texts hold it.
+        distinct = [piece[1:] if piece[0] == " " else "\0" + piece for piece in pieces.dictionary.to_numpy(zero_copy_only=False)]
+        at = np.fromiter(map(self._index.__getitem__, distinct), np.int64, len(distinct))
         self._learn()
-        at = np.asarray(rows, np.int64)
-        if len(at):
-            self._met[:len(index)] += np.bincount(at, minlength=len(index)).astype(np.int32)
-        bounds = np.concatenate([[0], np.cumsum(np.asarray(counts, np.int64))])
-        ids, ends = self._laid_out(at)
-        offsets = ends[bounds]
-        if self._loose and (loose := np.isin(at, np.fromiter(self._loose, np.int64, len(self._loose)))).any():
-            loose[bounds[1:][np.diff(bounds) > 0] - 1] = False  # a last piece may end in white space
-            redo += np.unique(np.searchsorted(bounds, np.flatnonzero(loose), "right") - 1).tolist()
-        if redo:
-            found, lengths = self._whole([texts[i] for i in redo])
-            whole = dict(zip(redo, np.split(found, np.cumsum(lengths)[:-1])))
-            each = [whole[i] if i in whole else ids[offsets[i]:offsets[i + 1]]
-                    for i in range(len(texts))]
+        self._met[at] += np.bincount(pieces.indices, minlength=len(at)).astype(np.int32)
+        ids, ends = self._laid_out(at[pieces.indices])
+        offsets = ends[np.searchsorted(cuts, places)]
+        special = np.zeros(len(texts), bool)
+        for string in self._special:
+            special |= pc.fill_null(pc.match_substring(texts, string), False).to_numpy(zero_copy_only=False)
+        if special.any():
+            found, lengths = self._whole(texts.filter(pa.array(special)).to_pylist())
+            whole = dict(zip(np.flatnonzero(special).tolist(), np.split(found, np.cumsum(lengths)[:-1])))
+            each = [whole[i] if i in whole else ids[offsets[i]:offsets[i + 1]] for i in range(len(texts))]
             ids, offsets = np.concatenate(each), np.concatenate([[0], np.cumsum([len(x) for x in each])])
         if end is not None:
             ids = np.insert(ids, offsets[1:], end)

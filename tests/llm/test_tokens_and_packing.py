@@ -2,6 +2,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -42,6 +43,30 @@ def test_random_texts_give_the_tokenizers_ids(file):
         assert ids[a:b].tolist() == ids_of(text), repr(text)
 
 
+def test_a_word_is_encoded_once_whatever_stands_around_it():
+    encoder, ids_of = PieceEncoder(tokenizer_file(FILES[1])), reference(FILES[1])
+    words = ["alpha", "béta", "гамма"]
+    texts = [f"x {word}{after}" for word in words for after in ("", ".", ",", "!?", "***", ".\nx", "\nx", " x", "7", "; x")]
+    ids, offsets = encoder.encode(texts)
+    assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [ids_of(t) for t in texts]
+    assert [sum(word in piece for piece in encoder._index) for word in words] == [1, 1, 1]
+
+
+@pytest.mark.parametrize("file", FILES)
+def test_slices_of_texts_in_many_scripts_give_the_tokenizers_ids(file):
+    """Characters of several alphabets, white space and punctuation in random order, with nulls between the texts."""
+    rng, encoder, ids_of = random.Random(11), PieceEncoder(tokenizer_file(file)), reference(file)
+    parts = [" ", " ", " ", "\n", "\n", "\r\n", "\u2003", "\u3000", "\x85", "“", "”", "—", "…", "'", "'s", "'LL", "’", ".", "(", "5", "٣", "²", "ß", "ﬁ", "Ǆ", "ª", "×",
+             "Ω", "ς", "Ї", "й", "и\u0306", "א", "م", "ह", "ि", "字", "退", "가", "ᄀ", "ᅡ", "\u200b", "\U0001f600", "Ab", "c", "\x7f"]
+    texts = [rng.choice([None, ""]) if rng.random() < 0.1 else "".join(rng.choices(parts, k=rng.randint(1, 9))) for _ in range(20_000)]
+    texts += [f"{a}{b}{c}" for a in ("a", " ", ".") for b in map(chr, range(1, 0x530)) for c in ("a", " ", ".")]
+    column = pa.array(texts)
+    for at in range(0, len(texts), 5_000):
+        ids, offsets = encoder.encode(column[at:at + 5_000])
+        for text, a, b in zip(texts[at:], offsets, offsets[1:]):
+            assert ids[a:b].tolist() == ids_of(text), repr(text)
+
+
 def test_a_full_memory_keeps_frequent_pieces(monkeypatch):
     monkeypatch.setattr(tokens, "MOST_PIECES", 100)
     encoder, ids_of = PieceEncoder(tokenizer_file(FILES[0])), reference(FILES[0])
